@@ -10,13 +10,19 @@ table read back; the others return their result lazily.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketlens.operators import approx as X
 from marketlens.operators import apps as A
+from marketlens.operators import clusters as C
 from marketlens.operators import marts as M
+from marketlens.operators import merge as G
+from marketlens.operators import quality as Q
 from marketlens.operators import reports as R
 from marketlens.operators import reviews as V
 from marketlens.operators import trends as T
-from marketlens.sources import tables
+from marketlens.plans import pipeline as P
+from marketlens.sources import jdbc, landing, tables
 from marketlens.sources.store import TableStore
 
 
@@ -285,3 +291,112 @@ def report_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_polarity_subjectivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.report_polarity_subjectivity(M.user_sentiment(built_linked(spark, data_dir)))
+
+
+def top_apps_per_category(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return M.top_apps_per_category(built_apps(spark, data_dir), k)
+
+
+# ---- whole-batch plans ----
+
+def raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land app_listings and user_reviews unchanged as ``apps_raw`` and ``reviews_raw``."""
+    return landing.land(
+        _store(spark, data_dir),
+        {"apps_raw": tables.listings(spark, data_dir), "reviews_raw": tables.reviews(spark, data_dir)},
+    )
+
+
+def layered_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all ten tables (raw, clean, marts) and return their stored row counts."""
+    return P.layered_load(_store(spark, data_dir), tables.listings(spark, data_dir), tables.reviews(spark, data_dir))
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the marts and write all fourteen dashboard panels; one row per panel."""
+    return P.dashboard_refresh(_store(spark, data_dir), tables.listings(spark, data_dir), tables.reviews(spark, data_dir))
+
+
+# ---- sinks ----
+
+def typed_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean app table under SQL-safe names (``typed/apps_clean``) and read it back."""
+    store = _store(spark, data_dir)
+    return landing.typed_table_load(store, built_apps(spark, data_dir), "typed/apps_clean")
+
+
+def jdbc_overwrite(spark: SparkSession, data_dir: str, url: str | None = None, properties: dict | None = None) -> DataFrame:
+    """Replace database table ``category_analysis`` with the category mart and read it back.
+
+    ``url`` names the database; without one, an embedded Derby database in
+    the store folder is used, which only works in local mode (on a cluster
+    each executor JVM would open its own copy).
+    """
+    if url is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("pass the JDBC url of a database server on a cluster")
+        url = jdbc.embedded_derby_url(_store(spark, data_dir).path("derby"))
+    mart = M.category_analysis(built_apps(spark, data_dir))
+    return jdbc.jdbc_replace(mart, url, "category_analysis", properties)
+
+
+def append_load(spark: SparkSession, data_dir: str, cutoff: str = "2018-01-01 00:00:00") -> DataFrame:
+    """History loaded before ``cutoff`` as the existing table, then the rest appended as one batch."""
+    return G.append_history(_store(spark, data_dir), tables.history(spark, data_dir), cutoff)
+
+
+def upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all listing re-scrapes into the clean app table; written as ``merged/apps_clean``."""
+    merged = G.upsert_listings(built_apps(spark, data_dir), tables.listing_updates(spark, data_dir))
+    return _store(spark, data_dir).replace(merged, "merged/apps_clean")
+
+
+# ---- load checks ----
+
+def _checked(spark: SparkSession, data_dir: str, tagged: DataFrame, name: str) -> DataFrame:
+    """Write valid rows to ``<name>_checked`` and invalid ones to ``<name>_quarantine``; return both."""
+    store = _store(spark, data_dir)
+    valid, invalid = Q.split_checked(tagged)
+    checked = store.replace(valid, f"{name}_checked")
+    held = store.replace(invalid, f"{name}_quarantine")
+    empty = F.array().cast("array<string>")
+    return checked.withColumn("reasons", empty).unionByName(held)
+
+
+def listing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _checked(spark, data_dir, Q.listing_quarantine(tables.listings(spark, data_dir)), "listings")
+
+
+def review_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _checked(spark, data_dir, Q.review_quarantine(tables.reviews(spark, data_dir)), "reviews")
+
+
+def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.data_quality_summary(tables.listings(spark, data_dir), tables.reviews(spark, data_dir))
+
+
+def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.layer_row_counts(tables.listings(spark, data_dir), tables.reviews(spark, data_dir))
+
+
+# ---- approximate summaries and name clusters ----
+
+def approx_distinct_apps_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.approx_distinct_apps_by_category(tables.listings(spark, data_dir))
+
+
+def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.approx_rating_quantiles(built_apps(spark, data_dir))
+
+
+def approx_top_reviewed_apps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.approx_top_reviewed_apps(tables.reviews(spark, data_dir))
+
+
+def approx_distinct_reviews_per_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.approx_distinct_reviews_per_app(tables.reviews(spark, data_dir))
+
+
+def app_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    nodes = C.name_nodes(tables.listings(spark, data_dir), tables.reviews(spark, data_dir))
+    return C.app_name_clusters(nodes)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import alnum_key, normalize_name
+from marketlens.sources.store import shared_dir
 
 
 def name_nodes(*names: DataFrame) -> DataFrame:
@@ -29,6 +30,7 @@ def name_nodes(*names: DataFrame) -> DataFrame:
 
 def app_name_clusters(nodes: DataFrame, max_rounds: int = 50) -> DataFrame:
     """One row per node: ``app``, its component's smallest name ``Cluster`` and the component ``Size``."""
+    shared_dir(nodes.sparkSession)
     keyed = nodes.select(
         "app", normalize_name(F.col("app")).alias("_k1"), alnum_key(F.col("app")).alias("_k2")
     ).checkpoint(eager=True)

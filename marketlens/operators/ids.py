@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.sources.store import shared_dir
+
 
 def _range_count(df: DataFrame, ranges: int | None) -> int:
     if ranges:
@@ -35,6 +37,7 @@ def dense_ids(
     to be reproducible. ``start`` may be a literal or a one-row column
     expression such as a scalar subquery result already joined in.
     """
+    shared_dir(df.sparkSession)
     n = _range_count(df, ranges)
     bucketed = (
         df.repartitionByRange(n, *order)

@@ -211,3 +211,28 @@ CATEGORY_SENTIMENT_SHARE_SQL = f"""WITH {_linked_cte()}, pairs AS (
   FROM reviews_linked l JOIN apps_clean a USING (App_id) GROUP BY 1, 2)
   SELECT Category, Sentiment, Review_Rows,
     Review_Rows / sum(Review_Rows) OVER (PARTITION BY Category) AS Share FROM pairs"""
+
+
+def top_apps_per_category(apps: DataFrame, k: int = 10, salts: int = 32) -> DataFrame:
+    """The ``k`` most-installed apps of each non-empty category, by installs then reviews.
+
+    Ranked in two stages so that a category holding most apps never lands in
+    one task: first the top ``k`` within each (category, id-hash salt) slice,
+    then the top ``k`` among those at most ``k * salts`` candidates. Any row
+    of the final top ``k`` is in the top ``k`` of its own slice, so the
+    result is exact.
+    """
+    named = apps.where(F.col("Category").isNotNull() & (F.col("Category") != ""))
+    order = [
+        F.col("Installs").desc_nulls_last(),
+        F.col("Reviews").desc_nulls_last(),
+        F.col("App_id").asc(),
+    ]
+    salt = F.pmod(F.xxhash64("App_id"), F.lit(salts))
+    slice_rank = F.row_number().over(Window.partitionBy("Category", salt).orderBy(*order))
+    candidates = named.select(
+        "Category", "App_id", "App", "Installs", "Reviews", slice_rank.alias("_slice_rank")
+    ).where(F.col("_slice_rank") <= k)
+    rank = F.row_number().over(Window.partitionBy("Category").orderBy(*order))
+    ranked = candidates.select("Category", rank.cast("int").alias("Rank"), "App_id", "App", "Installs", "Reviews")
+    return ranked.where(F.col("Rank") <= k)
