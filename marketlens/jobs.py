@@ -400,3 +400,30 @@ def approx_distinct_reviews_per_app(spark: SparkSession, data_dir: str) -> DataF
 def app_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     nodes = C.name_nodes(tables.listings(spark, data_dir), tables.reviews(spark, data_dir))
     return C.app_name_clusters(nodes)
+
+
+# ---- learned models ----
+
+def sentiment_label_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted sentiment label of every distinct eligible review text; written as ``sentiment_predictions``."""
+    from marketlens.operators import models
+
+    result = models.sentiment_label_model(tables.reviews(spark, data_dir))
+    return _store(spark, data_dir).replace(result, "sentiment_predictions")
+
+
+def polarity_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted polarity of every distinct eligible review text; written as ``polarity_predictions``."""
+    from marketlens.operators import models
+
+    result = models.polarity_regression(tables.reviews(spark, data_dir))
+    return _store(spark, data_dir).replace(result, "polarity_predictions")
+
+
+def rating_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted ratings of held-out and unrated apps, from the app feature table."""
+    from marketlens.operators import models
+
+    apps = built_apps(spark, data_dir)
+    features = M.app_feature_table(apps, built_linked(spark, data_dir, apps))
+    return _store(spark, data_dir).replace(models.rating_imputation(features), "rating_predictions")
