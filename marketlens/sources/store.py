@@ -63,6 +63,10 @@ class TableStore:
         base = root or f"{shared_dir(spark)}/marketlens-warehouse"
         return cls(spark, f"{base.rstrip('/')}/{source_key(data_dir)}")
 
+    def child(self, name: str) -> "TableStore":
+        """A store of its own in sub-folder ``name``."""
+        return TableStore(self.spark, self.path(name))
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
