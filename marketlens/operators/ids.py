@@ -2,8 +2,9 @@
 
 A global ``row_number()`` over an unpartitioned window moves every row into
 one task. Instead the rows are range-partitioned on the key, each range is
-numbered on its own, and a tiny table of per-range offsets (one row per
-range, so its size is bounded by the partition count) is broadcast back.
+sorted and numbered inside its own partition (no further shuffle), and a
+tiny table of per-range offsets (one row per range, so its size is bounded
+by the partition count) is broadcast back.
 The ranges are materialised once with a reliable checkpoint, so the counts
 and the numbering see the same split even if the range sample would differ
 on a second evaluation. The ids depend only on the key order, never on the
@@ -47,9 +48,14 @@ def dense_ids(
     sizes = bucketed.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_range").orderBy(*order)
+    # The checkpoint keeps one range per partition, so a local sort orders each
+    # range, and a row's position in its partition is its rank in the range:
+    # the partition index sits in the upper bits of monotonically_increasing_id.
+    ranked = bucketed.sortWithinPartitions(*order).withColumn(
+        "_position", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    )
     first = start if isinstance(start, Column) else F.lit(start)
-    numbered = bucketed.join(F.broadcast(offsets), "_range").withColumn(
-        id_col, (first + F.col("_offset") + F.row_number().over(within) - 1).cast("bigint")
+    numbered = ranked.join(F.broadcast(offsets), "_range").withColumn(
+        id_col, (first + F.col("_offset") + F.col("_position")).cast("bigint")
     )
-    return numbered.drop("_range", "_offset")
+    return numbered.drop("_range", "_offset", "_position")
