@@ -76,3 +76,20 @@ def rounded_mean(x: str, scale: int = 6) -> str:
         f"(CASE WHEN {n} = 0 THEN NULL ELSE "
         f"(sign({t}) * ((2 * abs({t}) * 100 + {n} * {unit}) // (2 * {n} * {unit})))::DOUBLE / 100 END)"
     )
+
+
+def missing_text(x: str) -> str:
+    """NULL, empty or a ``nan`` placeholder."""
+    return f"({x} IS NULL OR {x} = '' OR lower({strip(x)}) = 'nan')"
+
+
+def score_value(x: str) -> str:
+    """A score as double without rounding; 'nan' in any case gives NaN."""
+    t = strip(x)
+    return f"(CASE WHEN lower({t}) = 'nan' THEN 'NaN'::DOUBLE ELSE TRY_CAST({t} AS DOUBLE) END)"
+
+
+def reasons(rules: list[tuple[str, str]]) -> str:
+    """Sorted list of the names whose condition holds (NULL counts as not holding)."""
+    tags = ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for name, cond in rules)
+    return f"list_sort(list_filter([{tags}], lambda x: x IS NOT NULL))"

@@ -102,3 +102,27 @@ def dashboard_refresh(store: TableStore, listings: DataFrame, reviews: DataFrame
         )
         out = one if out is None else out.unionByName(one)
     return out
+
+
+# ---- reference SQL (DuckDB) over the raw tables, stating the same results ----
+
+def _layered_sql() -> str:
+    from marketlens.operators import marts as sql_marts
+    from marketlens.operators.apps import CLEAN_APPS_SQL
+    from marketlens.operators.reviews import CLEAN_REVIEWS_SQL, LINK_REVIEWS_SQL
+
+    defining = {
+        "apps_raw": "SELECT * FROM app_listings",
+        "reviews_raw": "SELECT * FROM user_reviews",
+        "apps_clean": CLEAN_APPS_SQL,
+        "reviews_clean": CLEAN_REVIEWS_SQL,
+        "reviews_linked": LINK_REVIEWS_SQL,
+        **{name: getattr(sql_marts, name.upper() + "_SQL") for name in MART_TABLES},
+    }
+    return "\nUNION ALL ".join(
+        f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql}))::BIGINT AS row_count"
+        for name, sql in defining.items()
+    )
+
+
+LAYERED_LOAD_SQL = _layered_sql()
