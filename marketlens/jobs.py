@@ -223,6 +223,14 @@ def new_apps_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.new_apps_by_month(tables.history(spark, data_dir))
 
 
+def history_late_arrivals(spark: SparkSession, data_dir: str, lateness_days: int = 30) -> DataFrame:
+    return T.history_late_arrivals(tables.history(spark, data_dir), lateness_days)
+
+
+def category_install_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.category_install_growth(tables.history(spark, data_dir), built_apps(spark, data_dir))
+
+
 # ---- dashboard panels ----
 
 def _performance(spark, data_dir):

@@ -105,6 +105,47 @@ def new_apps_by_month(history: DataFrame) -> DataFrame:
     )
 
 
+def history_late_arrivals(history: DataFrame, lateness_days: int = 30) -> DataFrame:
+    """Per month of ``last_updated``: rows delivered, rows delivered late and the late share.
+
+    A row is late when loaded after its month closed: after the first
+    instant of the next month plus ``lateness_days``. The share shows how
+    much history an event-time allowance of that size would drop.
+    """
+    month = F.trunc(F.col("last_updated"), "month")
+    deadline = F.to_timestamp(F.add_months(month, 1)) + F.make_dt_interval(F.lit(lateness_days))
+    late = F.col("loaded_at") > deadline
+    grouped = history.groupBy(month.alias("Month")).agg(
+        F.count(F.lit(1)).alias("Rows"), F.count(F.when(late, 1)).alias("Late_Rows")
+    )
+    return grouped.select("Month", "Rows", "Late_Rows", (F.col("Late_Rows") / F.col("Rows")).alias("Late_Share"))
+
+
+def name_categories(apps: DataFrame) -> DataFrame:
+    """One category per normalised app name: that of the name's smallest ``App_id``."""
+    best = apps.groupBy("App").agg(F.min(F.struct("App_id", "Category")).alias("_first"))
+    return best.select("App", F.col("_first.Category").alias("Category"))
+
+
+def category_install_growth(history: DataFrame, apps: DataFrame) -> DataFrame:
+    """Per listing category and observed month: installs gained and growth on the previous month.
+
+    History is first summed per (name, month), so the join to the one-row-
+    per-name category table moves one row per app and month whatever the
+    raw volume; names without a listing drop out. Growth is (this month -
+    previous observed month) / previous, NULL without a previous month or
+    when it is 0 or NULL.
+    """
+    months = monthly_totals(history)
+    joined = months.join(name_categories(apps), "App", "inner")
+    per_category = joined.groupBy("Category", "MonthYear").agg(F.sum("_installs").alias("Installs"))
+    by_category = Window.partitionBy("Category").orderBy("MonthYear")
+    return per_category.select(
+        "Category", "MonthYear", "Installs",
+        _growth(F.col("Installs"), F.lag("Installs").over(by_category)).alias("Install_Growth"),
+    )
+
+
 # ---- reference SQL (DuckDB) over the raw tables, stating the same results ----
 
 _MONTHLY_CTE = """distinct_history AS (SELECT DISTINCT app, last_updated, installs, reviews, loaded_at FROM app_history),
@@ -135,3 +176,28 @@ TRENDING_APPS_SQL = f"""WITH {_MONTHLY_CTE} SELECT App, Install_Growth, Review_G
   WHERE MonthYear = '2018-06' ORDER BY Install_Growth DESC NULLS LAST, Review_Growth DESC NULLS LAST, App"""
 NEW_APPS_BY_MONTH_SQL = """SELECT strftime(first, '%Y-%m') AS MonthYear, count(*)::BIGINT AS New_Apps
   FROM (SELECT trim(lower(app), ' ') AS App, min(last_updated) AS first FROM app_history GROUP BY 1) GROUP BY 1"""
+
+HISTORY_LATE_ARRIVALS_SQL = """SELECT date_trunc('month', last_updated)::DATE AS Month, count(*)::BIGINT AS Rows,
+  count(*) FILTER (WHERE loaded_at::TIMESTAMP > (date_trunc('month', last_updated) + INTERVAL 1 MONTH)::TIMESTAMP
+    + INTERVAL 30 DAY)::BIGINT AS Late_Rows,
+  count(*) FILTER (WHERE loaded_at::TIMESTAMP > (date_trunc('month', last_updated) + INTERVAL 1 MONTH)::TIMESTAMP
+    + INTERVAL 30 DAY) / count(*) AS Late_Share
+FROM app_history GROUP BY 1"""
+
+
+def _category_growth_sql() -> str:
+    from marketlens.operators.apps import APPS_CLEAN_CTE
+
+    return f"""WITH {APPS_CLEAN_CTE}, {_MONTHLY_CTE}, name_category AS (
+  SELECT App, arg_min_null(Category, App_id) AS Category FROM apps_clean GROUP BY App
+), per_category AS (
+  SELECT c.Category, m.MonthYear, sum(m.i)::BIGINT AS Installs FROM months m JOIN name_category c USING (App)
+  GROUP BY 1, 2
+)
+SELECT Category, MonthYear, Installs,
+  CASE WHEN lag(Installs) OVER w <> 0 THEN (Installs - lag(Installs) OVER w)::DOUBLE / lag(Installs) OVER w END
+    AS Install_Growth
+FROM per_category WINDOW w AS (PARTITION BY Category ORDER BY MonthYear)"""
+
+
+CATEGORY_INSTALL_GROWTH_SQL = _category_growth_sql()
