@@ -43,7 +43,8 @@ def built_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def built_linked(spark: SparkSession, data_dir: str, apps: DataFrame | None = None) -> DataFrame:
     apps = apps if apps is not None else built_apps(spark, data_dir)
-    return V.link_reviews(built_reviews(spark, data_dir), apps)
+    hot = V.hot_review_names(tables.reviews(spark, data_dir))
+    return V.link_reviews(built_reviews(spark, data_dir), apps, hot=hot)
 
 
 # ---- clean layer ----

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import duckdb_sql as D
 from marketlens.functions import normalize_name, sentiment_score, strip_spaces
+from marketlens.operators.joins import split_hot_join
 from marketlens.sources.tables import REVIEW_COLUMNS
 
 CLEAN_REVIEW_COLUMNS = [
@@ -76,21 +77,37 @@ def drop_missing(clean: DataFrame, columns: list[str] | tuple[str, ...] = tuple(
     return clean.where(cond)
 
 
-def link_reviews(clean: DataFrame, apps: DataFrame, drop: bool = True) -> DataFrame:
+def link_reviews(
+    clean: DataFrame, apps: DataFrame, drop: bool = True, hot_rows: int = 100_000, hot: DataFrame | None = None
+) -> DataFrame:
     """Attach ``App_id`` to clean reviews by exact normalised name, then drop unscored rows.
 
     A review whose name matches k app rows (surviving case variants) appears k
-    times. The score filter runs before the join so fewer rows shuffle. The
-    join strategy is Spark's: a broadcast when the app side's size estimate is
-    under the broadcast threshold, otherwise a sort-merge join whose hot app
-    partitions adaptive execution splits.
+    times. The score filter runs before the join so fewer rows shuffle. Names
+    with more than ``hot_rows`` reviews join a broadcast table of their few
+    ids, so one very popular app never lands in a single task; the rest join
+    as Spark chooses (see :func:`marketlens.operators.joins.split_hot_join`).
+    ``hot`` may give the hot names (column ``App``) directly, as
+    :func:`hot_review_names` counts them on the raw table.
     """
     scored = drop_missing(clean) if drop else clean
-    ids = apps.select("App_id", F.col("App").alias("_app"))
-    joined = scored.join(ids, scored["App"] == ids["_app"], "inner")
+    ids = apps.select("App", "App_id")
+    joined = split_hot_join(scored, ids, "App", hot_rows, hot)
     return joined.select("App_id", *CLEAN_REVIEW_COLUMNS)
 
 
+def hot_review_names(reviews: DataFrame, hot_rows: int = 100_000) -> DataFrame:
+    """Normalised names with more than ``hot_rows`` raw review rows.
+
+    Raw rows include repeats, so this is a superset of the names that are hot
+    after cleaning; counting them needs only a partial aggregate of the raw
+    scan instead of the full deduplication.
+    """
+    from marketlens.operators.joins import hot_keys
+
+    return hot_keys(reviews.select(normalize_name(F.col("app")).alias("App")), "App", hot_rows)
+
+
 def flag_outliers(clean: DataFrame) -> DataFrame:
     """Flag scores outside [-1, 1] (polarity) or [0, 1] (subjectivity); missing is not an outlier."""
 

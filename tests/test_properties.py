@@ -261,3 +261,17 @@ def test_jdbc_overwrite_twice_same_table(spark, data_root):
 def test_sql_safe_names(spark):
     df = spark.createDataFrame([(1, "x")], "`Content Rating` bigint, `Last Updated Day` string")
     assert landing.sql_safe_names(df).columns == ["Content_Rating", "Last_Updated_Day"]
+
+
+@pytest.mark.parametrize("hot_rows", [0, 5, 50])
+def test_link_reviews_same_with_hot_names_split(spark, data_root, hot_rows):
+    from marketlens.operators import reviews as V
+
+    d = f"{data_root}/odd"
+    apps = jobs.built_apps(spark, d)
+    clean = jobs.built_reviews(spark, d)
+    plain = clean.join(apps.select(F.col("App").alias("_a"), "App_id"), F.col("App") == F.col("_a")).where(
+        F.col("Sentiment_Polarity").isNotNull() & ~F.isnan("Sentiment_Polarity")
+        & F.col("Sentiment_Subjectivity").isNotNull() & ~F.isnan("Sentiment_Subjectivity")
+    ).select("App_id", *V.CLEAN_REVIEW_COLUMNS)
+    assert _bag(V.link_reviews(clean, apps, hot_rows=hot_rows)) == _bag(plain)
