@@ -31,7 +31,8 @@ def build_clean_layer(store: TableStore, listings: DataFrame, reviews: DataFrame
     """Write the three clean tables; the linked table joins the two stored clean tables."""
     apps = store.replace(A.clean_apps(listings), "apps_clean")
     clean = store.replace(V.clean_reviews(reviews), "reviews_clean")
-    linked = store.replace(V.link_reviews(clean, apps), "reviews_linked")
+    hot = V.hot_review_names(reviews)
+    linked = store.replace(V.link_reviews(clean, apps, hot=hot), "reviews_linked")
     return {"apps_clean": apps, "reviews_clean": clean, "reviews_linked": linked}
 
 

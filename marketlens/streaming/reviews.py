@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.reviews import clean_review_columns, drop_missing
+from marketlens.sources.store import shared_dir
 from marketlens.sources.tables import REVIEW_COLUMNS, REVIEW_SCHEMA
 
 
@@ -69,7 +70,10 @@ def sentiment_counts(stream: DataFrame, apps: DataFrame, table_dir: str, checkpo
     current counts, so replaying a batch rewrites the same table.
     """
     linked = drop_missing(distinct_reviews(stream).select(*clean_review_columns()))
-    ids = apps.select(F.col("App").alias("_app"), "App_id")
+    # The app table is fixed for the run: materialise it so the streaming plan
+    # holds only its rows, not the batch plan that numbered them.
+    shared_dir(apps.sparkSession)
+    ids = apps.select(F.col("App").alias("_app"), "App_id").checkpoint(eager=True)
     joined = linked.join(ids, linked["App"] == ids["_app"], "inner")
     counts = joined.groupBy("App", "Sentiment").agg(F.count(F.lit(1)).alias("Total_Sentiment"))
 
