@@ -83,10 +83,14 @@ def price_numeric(c: Column) -> Column:
     return F.when(kept.rlike(r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), kept.try_cast("double"))
 
 
-def rating_value(c: Column) -> Column:
-    """Rating text as double; ``NaN``, junk and NULL give NULL."""
+def rating_value(c: Column, nan_as_null: bool = True) -> Column:
+    """Rating text as double; junk and NULL give NULL, and so does ``NaN`` unless ``nan_as_null=False``.
+
+    Keeping NaN reproduces a listing table whose ratings were never cleaned:
+    one NaN then turns its group's mean into NaN.
+    """
     d = c.try_cast("double")
-    return F.when(~F.isnan(d), d)
+    return F.when(~F.isnan(d), d) if nan_as_null else d
 
 
 def sentiment_score(c: Column, places: int | None = 2) -> Column:

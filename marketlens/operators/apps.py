@@ -54,13 +54,18 @@ def preference_key(extra_first: list[Column] | None = None) -> Column:
     return F.struct(*fields)
 
 
-def dedup_apps(listings: DataFrame) -> DataFrame:
+def dedup_apps(listings: DataFrame, normalize_first: bool = False) -> DataFrame:
     """One raw listing per distinct raw ``app`` value (byte for byte), preferring the latest scrape.
 
     Expressed as ``min`` over a preference struct, so the map side keeps one
     candidate per app before the shuffle: an app listed millions of times
-    costs one row per map partition, not one hot task.
+    costs one row per map partition, not one hot task. With
+    ``normalize_first=True`` case and padding variants count as one app (the
+    key is the normalised name) and the preferred row keeps its raw name.
     """
+    if normalize_first:
+        best = listings.groupBy(normalize_name(F.col("app")).alias("_key")).agg(F.min(preference_key()).alias("_best"))
+        return best.select(*[F.col(f"_best.{c}").alias(c) for c in LISTING_COLUMNS])
     others = [c for c in LISTING_COLUMNS if c != "app"]
     best = listings.groupBy("app").agg(F.min(preference_key()).alias("_best"))
     return best.select("app", *[F.col(f"_best.{c}").alias(c) for c in others])
@@ -76,12 +81,12 @@ def standardize_columns(with_ids: DataFrame) -> DataFrame:
     return with_ids.select("App_id", *[F.col(raw).alias(clean) for raw, clean in _RENAMES])
 
 
-def typed_listing_columns() -> list[Column]:
+def typed_listing_columns(nan_as_null: bool = True) -> list[Column]:
     """Clean-table expressions over raw listing columns (everything but App_id)."""
     return [
         normalize_name(F.col("app")).alias("App"),
         F.col("category").alias("Category"),
-        rating_value(F.col("rating")).alias("Rating"),
+        rating_value(F.col("rating"), nan_as_null).alias("Rating"),
         review_count(F.col("reviews")).alias("Reviews"),
         size_bytes(F.col("size")).alias("Size"),
         install_count(F.col("installs")).alias("Installs"),
@@ -95,14 +100,23 @@ def typed_listing_columns() -> list[Column]:
     ]
 
 
-def clean_apps(listings: DataFrame, ranges: int | None = None) -> DataFrame:
+def clean_apps(
+    listings: DataFrame, ranges: int | None = None, normalize_first: bool = False, nan_as_null: bool = True
+) -> DataFrame:
     """The clean app table: dedup by raw name, dense ids, parsed and typed columns.
 
     Names are lower-cased and stripped after dedup, so case or padding
-    variants of one app survive under separate ids with the same ``App``.
+    variants of one app survive under separate ids with the same ``App``;
+    ``normalize_first=True`` merges them into one row, numbered in order of
+    the normalised name. ``nan_as_null=False`` keeps a ``NaN`` rating as NaN.
     """
-    with_ids = assign_app_id(dedup_apps(listings), ranges)
-    return with_ids.select("App_id", *typed_listing_columns())
+    deduped = dedup_apps(listings, normalize_first)
+    if normalize_first:
+        keyed = deduped.withColumn("_key", normalize_name(F.col("app")))
+        with_ids = dense_ids(keyed, [F.col("_key").asc_nulls_last()], "App_id", 1, ranges)
+    else:
+        with_ids = assign_app_id(deduped, ranges)
+    return with_ids.select("App_id", *typed_listing_columns(nan_as_null))
 
 
 def install_tiers(apps: DataFrame, low: int = 10_000, high: int = 1_000_000) -> DataFrame:

@@ -43,11 +43,17 @@ def sentiment_distribution(linked: DataFrame) -> DataFrame:
     return linked.groupBy("App", "Sentiment").agg(F.count(F.lit(1)).alias("Total_Sentiment"))
 
 
-def category_analysis(apps: DataFrame) -> DataFrame:
-    """Per raw category: app count and rounded mean rating, size and numeric price."""
+def category_analysis(apps: DataFrame, nan_as_null: bool = True) -> DataFrame:
+    """Per raw category: app count and rounded mean rating, size and numeric price.
+
+    With ``nan_as_null=False`` (ratings that may hold NaN), the rating mean is
+    the plain double mean rounded to 2 places, so one NaN makes it NaN;
+    decimals cannot hold NaN.
+    """
+    rating = rounded_mean(F.col("Rating")) if nan_as_null else F.round(F.avg("Rating"), 2)
     return apps.groupBy("Category").agg(
         F.count("App").alias("Total_Apps"),
-        rounded_mean(F.col("Rating")).alias("Average_Rating"),
+        rating.alias("Average_Rating"),
         rounded_mean(F.col("Size")).alias("Average_Size"),
         rounded_mean(price_numeric(F.col("Price"))).alias("Average_Price"),
     )

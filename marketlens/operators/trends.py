@@ -25,12 +25,6 @@ def month_bucket(history: DataFrame) -> DataFrame:
     return history.select(*HISTORY_COLUMNS, month_label(F.col("last_updated")).alias("MonthYear"))
 
 
-def _null_skipping_sum(a: Column, b: Column) -> Column:
-    return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(
-        F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
-    ).cast("bigint")
-
-
 def monthly_totals(history: DataFrame) -> DataFrame:
     """Distinct history rows summed per (normalised name, month); NULL when all terms are NULL."""
     distinct = history.select(*HISTORY_COLUMNS).dropDuplicates(HISTORY_COLUMNS)
@@ -40,15 +34,19 @@ def monthly_totals(history: DataFrame) -> DataFrame:
     ).agg(F.sum("installs").alias("_installs"), F.sum("reviews").alias("_reviews"))
 
 
-def rolling_monthly_totals(history: DataFrame) -> DataFrame:
-    """Per app and observed month: this month's plus the previous observed month's totals."""
+def rolling_monthly_totals(history: DataFrame, window_rows: int = 2) -> DataFrame:
+    """Per app and observed month: totals over this and the previous ``window_rows - 1`` observed months.
+
+    NULL terms are skipped and a window of only NULLs gives NULL;
+    ``window_rows=1`` gives each month's own totals.
+    """
     months = monthly_totals(history)
-    by_app = Window.partitionBy("App").orderBy("MonthYear")
+    frame = Window.partitionBy("App").orderBy("MonthYear").rowsBetween(-(window_rows - 1), 0)
     return months.select(
         "App",
         "MonthYear",
-        _null_skipping_sum(F.col("_installs"), F.lag("_installs").over(by_app)).alias("Monthly_Installs"),
-        _null_skipping_sum(F.col("_reviews"), F.lag("_reviews").over(by_app)).alias("Monthly_Reviews"),
+        F.sum("_installs").over(frame).cast("bigint").alias("Monthly_Installs"),
+        F.sum("_reviews").over(frame).cast("bigint").alias("Monthly_Reviews"),
     )
 
 
@@ -77,17 +75,17 @@ def _with_growth(rolling: DataFrame) -> DataFrame:
     )
 
 
-def trending_apps_all_months(history: DataFrame) -> DataFrame:
-    """Two-month totals and their growth for every app and observed month."""
-    return _with_growth(rolling_monthly_totals(history))
+def trending_apps_all_months(history: DataFrame, window_rows: int = 2) -> DataFrame:
+    """Rolling totals (two months by default) and their growth for every app and observed month."""
+    return _with_growth(rolling_monthly_totals(history, window_rows))
 
 
-def trending_apps(history: DataFrame, month: str = "2018-06") -> DataFrame:
+def trending_apps(history: DataFrame, month: str = "2018-06", window_rows: int = 2) -> DataFrame:
     """Apps with history in ``month`` ranked by install growth, then review growth (NULLs last)."""
     # Later months cannot change a month's growth, so they are pruned at the scan.
     month_end = F.add_months(F.to_date(F.lit(month + "-01")), 1)
     earlier = history.where(F.col("last_updated") < month_end)
-    growth = trending_apps_all_months(earlier).where(F.col("MonthYear") == month)
+    growth = trending_apps_all_months(earlier, window_rows).where(F.col("MonthYear") == month)
     return growth.select("App", "Install_Growth", "Review_Growth", "MonthYear").orderBy(
         F.col("Install_Growth").desc_nulls_last(),
         F.col("Review_Growth").desc_nulls_last(),

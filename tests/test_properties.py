@@ -275,3 +275,47 @@ def test_link_reviews_same_with_hot_names_split(spark, data_root, hot_rows):
         & F.col("Sentiment_Subjectivity").isNotNull() & ~F.isnan("Sentiment_Subjectivity")
     ).select("App_id", *V.CLEAN_REVIEW_COLUMNS)
     assert _bag(V.link_reviews(clean, apps, hot_rows=hot_rows)) == _bag(plain)
+
+
+def test_normalize_first_merges_variants(spark, data_root):
+    d = f"{data_root}/odd"
+    merged = A.clean_apps(tables.listings(spark, d), normalize_first=True)
+    rows = merged.select("App_id", "App").collect()
+    names = [r["App"] for r in rows]
+    assert len(names) == len(set(names))
+    assert sorted(names, key=lambda s: s.encode("utf-8")) == [r["App"] for r in sorted(rows, key=lambda r: r["App_id"])]
+    assert sorted(r["App_id"] for r in rows) == list(range(1, len(rows) + 1))
+    distinct = tables.listings(spark, d).select(normalize_name(F.col("app"))).distinct().count()
+    assert len(rows) == distinct
+
+
+def test_nan_ratings_kept_make_group_mean_nan(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    apps = A.clean_apps(tables.listings(spark, d), nan_as_null=False)
+    nan_groups = {r["Category"] for r in apps.where(F.isnan("Rating")).select("Category").distinct().collect()}
+    assert nan_groups
+    for r in marts.category_analysis(apps, nan_as_null=False).collect():
+        assert (r["Average_Rating"] is not None and math.isnan(r["Average_Rating"])) == (r["Category"] in nan_groups)
+
+
+def test_one_month_window_gives_plain_growth(spark, data_root):
+    from marketlens.operators import trends
+
+    d = f"{data_root}/odd"
+    h = tables.history(spark, d)
+    totals = {(r["App"], r["MonthYear"]): (r["_installs"], r["_reviews"]) for r in trends.monthly_totals(h).collect()}
+    rolled = trends.rolling_monthly_totals(h, window_rows=1).collect()
+    assert {(r["App"], r["MonthYear"]): (r["Monthly_Installs"], r["Monthly_Reviews"]) for r in rolled} == totals
+    by_app = defaultdict(list)
+    for (app, month), (i, _) in totals.items():
+        by_app[app].append((month, i))
+    want = {}
+    for app, months in by_app.items():
+        months.sort()
+        for k, (month, i) in enumerate(months):
+            prev = months[k - 1][1] if k else None
+            want[(app, month)] = None if (prev in (None, 0) or i is None) else (i - prev) / prev
+    got = {(r["App"], r["MonthYear"]): r["Install_Growth"] for r in trends.trending_apps_all_months(h, 1).collect()}
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert (got[k] is None and v is None) or abs(got[k] - v) < 1e-9
