@@ -328,10 +328,17 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- sinks ----
 
-def typed_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the clean app table under SQL-safe names (``typed/apps_clean``) and read it back."""
-    store = _store(spark, data_dir)
-    return landing.typed_table_load(store, built_apps(spark, data_dir), "typed/apps_clean")
+def typed_table_load(spark: SparkSession, data_dir: str, url: str | None = None, properties: dict | None = None) -> DataFrame:
+    """Write the clean app table under SQL-safe names and read it back.
+
+    Without ``url`` the target is the Parquet table ``typed/apps_clean`` of
+    the store; with a JDBC ``url`` it is the database table ``apps_clean``,
+    with column types mapped by the database's dialect.
+    """
+    apps = landing.sql_safe_names(built_apps(spark, data_dir))
+    if url is not None:
+        return jdbc.jdbc_replace(apps, url, "apps_clean", properties)
+    return landing.typed_table_load(_store(spark, data_dir), apps, "typed/apps_clean")
 
 
 def jdbc_overwrite(spark: SparkSession, data_dir: str, url: str | None = None, properties: dict | None = None) -> DataFrame:

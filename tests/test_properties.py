@@ -319,3 +319,16 @@ def test_one_month_window_gives_plain_growth(spark, data_root):
     assert got.keys() == want.keys()
     for k, v in want.items():
         assert (got[k] is None and v is None) or abs(got[k] - v) < 1e-9
+
+
+def test_typed_load_into_database_keeps_rows(spark, data_root):
+    from marketlens.sources import jdbc
+
+    d = f"{data_root}/odd"
+    url = jdbc.embedded_derby_url(TableStore.for_source(spark, d).path("derby-typed"))
+    got = jobs.typed_table_load(spark, d, url=url)
+    want = jobs.built_apps(spark, d)
+    assert got.columns == want.columns
+    assert _bag(got) == _bag(want)
+    again = jdbc.jdbc_replace(want, url, "apps_clean", truncate=True)
+    assert _bag(again) == _bag(want)
