@@ -50,3 +50,18 @@ def app_name_clusters(nodes: DataFrame, max_rounds: int = 50) -> DataFrame:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("Size"))
     return labels.join(sizes, "label").select("app", F.col("label").alias("Cluster"), "Size")
+
+
+# ---- reference SQL (DuckDB) over the raw tables, stating the same results ----
+
+APP_NAME_CLUSTERS_SQL = """WITH RECURSIVE nodes AS (
+  SELECT DISTINCT app FROM (SELECT app FROM app_listings UNION ALL SELECT app FROM user_reviews) WHERE app IS NOT NULL
+), keyed AS (
+  SELECT app, trim(lower(app), ' ') AS k1, regexp_replace(lower(app), '[^\\p{L}\\p{Nd}]', '', 'g') AS k2 FROM nodes
+), edges AS (
+  SELECT a.app AS s, b.app AS t FROM keyed a JOIN keyed b ON a.k1 = b.k1
+  UNION SELECT a.app, b.app FROM keyed a JOIN keyed b ON a.k2 = b.k2
+), reach(s, t) AS (
+  SELECT s, t FROM edges UNION SELECT r.s, e.t FROM reach r JOIN edges e ON r.t = e.s
+)
+SELECT s AS app, min(t) AS Cluster, count(DISTINCT t)::BIGINT AS Size FROM reach GROUP BY s"""

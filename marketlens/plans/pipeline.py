@@ -127,3 +127,16 @@ def _layered_sql() -> str:
 
 
 LAYERED_LOAD_SQL = _layered_sql()
+
+
+def _dashboard_sql() -> str:
+    from marketlens.operators import reports as sql_reports
+
+    return "\nUNION ALL ".join(
+        f"SELECT {position} AS Position, '{panel}' AS Panel, '{mart}' AS Mart, "
+        f"(SELECT count(*) FROM ({getattr(sql_reports, panel.upper() + '_SQL')}))::BIGINT AS Rows"
+        for position, (panel, (mart, _)) in enumerate(PANELS.items(), start=1)
+    )
+
+
+DASHBOARD_REFRESH_SQL = _dashboard_sql()
