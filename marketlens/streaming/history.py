@@ -11,7 +11,8 @@ stream has moved past them. Totals are kept in Spark state per (app, month)
 and emitted in update mode; each micro-batch merges its changed months into
 a month-partitioned table, rewriting only those month partitions. Values
 are absolute totals, so replaying a batch after a restart leaves the same
-table.
+table. A month whose allowance has passed (the stream has seen an arrival
+after its deadline) is copied once into a closed-months table.
 """
 
 from __future__ import annotations
@@ -23,6 +24,12 @@ from marketlens.functions import normalize_name
 from marketlens.sources.tables import HISTORY_COLUMNS, HISTORY_SCHEMA
 from marketlens.streaming.reviews import row_digest
 
+# Layout of the monthly-totals state and tables. A checkpoint holds the state
+# schema of the query that wrote it, so callers put this in their checkpoint
+# and table paths: a new layout starts a fresh checkpoint instead of failing
+# on an old one.
+STATE_LAYOUT = "v2"
+
 
 def history_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = 1) -> DataFrame:
     reader = spark.readStream.schema(HISTORY_SCHEMA)
@@ -59,22 +66,60 @@ def late_rows(stream: DataFrame, sink_dir: str, checkpoint_dir: str, lateness_da
     )
 
 
-def _merge_months(table_dir: str):
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        df = spark.read.parquet(path)
+        df.schema
+        return df
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+
+
+def _close_months(spark: SparkSession, table_dir: str, seen, lateness_days: int) -> None:
+    """Copy months whose lateness passed since the last recorded progress into ``<table>_closed``.
+
+    The copy is written before the new progress is recorded, so a batch
+    replayed after a stop in between copies the same months again.
+    """
+    progress_dir = f"{table_dir}_progress"
+    previous = _read_or_none(spark, progress_dir)
+    before = previous.first()["seen"] if previous is not None else None
+    if before is not None and seen is not None and seen <= before:
+        return
+    deadline = F.to_timestamp(F.add_months(F.col("Month"), 1)) + F.make_dt_interval(F.lit(lateness_days))
+    newly = deadline < F.lit(seen)
+    if before is not None:
+        newly = newly & (deadline >= F.lit(before))
+    table = spark.read.parquet(table_dir)
+    closed = table.where(newly)
+    (
+        closed.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("Month")
+        .parquet(f"{table_dir}_closed")
+    )
+    spark.createDataFrame([(seen,)], "seen timestamp").write.mode("overwrite").parquet(progress_dir)
+
+
+def _merge_months(table_dir: str, lateness_days: int):
     """A foreachBatch sink replacing the changed (App, Month) rows in a month-partitioned table."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         changed = batch.checkpoint(eager=True)
-        months = [r["Month"] for r in changed.select("Month").distinct().collect()]
+        facts = changed.agg(F.max("_seen").alias("seen"), F.collect_set("Month").alias("months")).first()
+        months = facts["months"]
         if not months:
             return
-        try:
-            current = spark.read.parquet(table_dir).where(F.col("Month").isin(months))
+        changed = changed.drop("_seen")
+        current = _read_or_none(spark, table_dir)
+        if current is not None:
+            current = current.where(F.col("Month").isin(months))
             kept = current.join(changed.select("App", "Month"), ["App", "Month"], "left_anti")
             merged = kept.unionByName(changed.select(*kept.columns)).checkpoint(eager=True)
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-                raise
+        else:
             merged = changed
         (
             merged.write.mode("overwrite")
@@ -82,12 +127,18 @@ def _merge_months(table_dir: str):
             .partitionBy("Month")
             .parquet(table_dir)
         )
+        _close_months(spark, table_dir, facts["seen"], lateness_days)
 
     return merge
 
 
 def monthly_totals(stream: DataFrame, table_dir: str, checkpoint_dir: str, lateness_days: int = 30) -> None:
-    """Keep per (App, Month) totals of distinct on-time rows current in ``table_dir``."""
+    """Keep per (App, Month) totals of distinct on-time rows current in ``table_dir``.
+
+    Months whose lateness allowance has passed, judged by the latest arrival
+    time seen, are also emitted once to ``<table_dir>_closed``; those rows no
+    longer change.
+    """
     on_time = stream.select(*HISTORY_COLUMNS).where(~is_late(lateness_days))
     distinct = (
         on_time.withWatermark("loaded_at", f"{lateness_days} days")
@@ -100,10 +151,11 @@ def monthly_totals(stream: DataFrame, table_dir: str, checkpoint_dir: str, laten
         F.sum("installs").alias("Installs"),
         F.sum("reviews").alias("Reviews"),
         F.count(F.lit(1)).alias("Rows"),
+        F.max("loaded_at").alias("_seen"),
     )
     (
         totals.writeStream.outputMode("update")
-        .foreachBatch(_merge_months(table_dir))
+        .foreachBatch(_merge_months(table_dir, lateness_days))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

@@ -116,3 +116,22 @@ def test_listing_upserts_survive_restart_and_redelivery(spark, data_root, scratc
     values = [c for c in want.columns if c != "App_id"]
     assert _bag(got, values) == _bag(want, values)
     assert got.select("App_id").distinct().count() == got.count()
+
+
+def test_closed_months_are_final_and_only_past_deadline(spark, data_root, scratch):
+    d = f"{data_root}/odd"
+    h = tables.history(spark, d)
+    month = F.date_format("loaded_at", "yyyy-MM")
+    months = sorted(r[0] for r in h.select(month).distinct().collect())
+    files = _cut(h, month, months, scratch)
+    _deliver(files, scratch, [f"m{i:04d}" for i in range(len(files))])
+    table = f"{scratch}/monthly"
+    H.monthly_totals(H.history_stream(spark, f"{scratch}/in/*", 3), table, f"{scratch}/ck")
+    closed = spark.read.parquet(f"{table}_closed")
+    final = spark.read.parquet(table)
+    cols = ["App", "Month", "Installs", "Reviews", "Rows"]
+    assert closed.count() > 0
+    assert not (_bag(closed, cols) - _bag(final, cols))
+    seen = h.agg(F.max("loaded_at")).first()[0]
+    deadline = F.to_timestamp(F.add_months(F.col("Month"), 1)) + F.make_dt_interval(F.lit(30))
+    assert closed.where(deadline >= F.lit(seen)).count() == 0
