@@ -72,3 +72,14 @@ def test_table_name_of_drops_only_the_last_extension():
     assert landing.table_name_of("/data/in/googleplaystore.csv") == "googleplaystore"
     assert landing.table_name_of("/data/in/user_reviews.v2.csv") == "user_reviews.v2"
     assert landing.table_name_of("/data/in/app_listings.parquet/") == "app_listings"
+
+
+def test_land_files_names_tables_after_files(spark, data_root):
+    from marketlens.sources.store import TableStore
+
+    d = f"{data_root}/odd"
+    store = TableStore.for_source(spark, d).child("landed-files")
+    paths = [tables.table_path(d, "app_listings"), tables.table_path(d, "user_reviews")]
+    counts = {r["table_name"]: r["row_count"] for r in landing.land_files(store, paths).collect()}
+    assert counts == {"app_listings": tables.listings(spark, d).count(), "user_reviews": tables.reviews(spark, d).count()}
+    assert _bag(store.read("app_listings")) == _bag(tables.listings(spark, d))
