@@ -69,7 +69,7 @@ def test_empty_inputs_give_empty_tables(spark):
 
 
 def test_table_name_of_drops_only_the_last_extension():
-    assert landing.table_name_of("/data/in/googleplaystore.csv") == "googleplaystore"
+    assert landing.table_name_of("/data/in/store_listings.csv") == "store_listings"
     assert landing.table_name_of("/data/in/user_reviews.v2.csv") == "user_reviews.v2"
     assert landing.table_name_of("/data/in/app_listings.parquet/") == "app_listings"
 
