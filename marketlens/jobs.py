@@ -27,6 +27,7 @@ from marketlens.sources.store import TableStore
 
 
 def _store(spark: SparkSession, data_dir: str) -> TableStore:
+    """The table store of a source folder, under the session's shared folder."""
     return TableStore.for_source(spark, data_dir)
 
 
@@ -38,10 +39,12 @@ def built_apps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def built_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """clean_reviews over the folder's raw reviews (not written)."""
     return V.clean_reviews(tables.reviews(spark, data_dir))
 
 
 def built_linked(spark: SparkSession, data_dir: str, apps: DataFrame | None = None) -> DataFrame:
+    """link_reviews over the folder's reviews and apps (not written); hot names counted on the raw table."""
     apps = apps if apps is not None else built_apps(spark, data_dir)
     hot = V.hot_review_names(tables.reviews(spark, data_dir))
     return V.link_reviews(built_reviews(spark, data_dir), apps, hot=hot)
@@ -65,54 +68,67 @@ def link_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's review count text with its whole-number value."""
     return A.parse_review_counts(tables.listings(spark, data_dir))
 
 
 def parse_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's size text with its value in bytes."""
     return A.parse_sizes(tables.listings(spark, data_dir))
 
 
 def parse_installs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's install bucket with its whole-number value."""
     return A.parse_installs(tables.listings(spark, data_dir))
 
 
 def parse_update_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's last-updated text with its date."""
     return A.parse_update_dates(tables.listings(spark, data_dir))
 
 
 def parse_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's price text with its numeric value."""
     return A.parse_prices(tables.listings(spark, data_dir))
 
 
 def dedup_apps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One raw listing per raw app name, the preferred scrape kept."""
     return A.dedup_apps(tables.listings(spark, data_dir))
 
 
 def assign_app_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense ids 1..n for the deduplicated listings, in byte order of raw name."""
     return A.assign_app_id(A.dedup_apps(tables.listings(spark, data_dir))).select("App_id", "app")
 
 
 def standardize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated listings with ids under the clean column names, values still text."""
     return A.standardize_columns(A.assign_app_id(A.dedup_apps(tables.listings(spark, data_dir))))
 
 
 def dedup_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw reviews without exact repeats."""
     return V.dedup_reviews(tables.reviews(spark, data_dir))
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw reviews with normalised names and stripped text."""
     return V.normalize_text(tables.reviews(spark, data_dir))
 
 
 def round_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both raw score texts with their typed, rounded values."""
     return V.round_sentiment_scores(tables.reviews(spark, data_dir))
 
 
 def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean reviews whose two scores are both present."""
     return V.drop_missing(built_reviews(spark, data_dir))
 
 
 def flag_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean reviews flagged where a score lies outside its range."""
     return V.flag_outliers(built_reviews(spark, data_dir))
 
 
@@ -123,73 +139,89 @@ def unmatched_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def install_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean app with its low, medium or high install tier."""
     return A.install_tiers(built_apps(spark, data_dir))
 
 
 def filter_category_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean apps in the default categories and price range."""
     return A.filter_category_price(built_apps(spark, data_dir))
 
 
 def name_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised names kept under several ids, with their raw spellings."""
     return A.name_variant_groups(A.assign_app_id(A.dedup_apps(tables.listings(spark, data_dir))))
 
 
 # ---- marts ----
 
 def app_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write the per-app performance mart."""
     return _store(spark, data_dir).replace(M.app_performance(built_apps(spark, data_dir)), "app_performance")
 
 
 def user_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write the per-app sentiment mart."""
     return _store(spark, data_dir).replace(M.user_sentiment(built_linked(spark, data_dir)), "user_sentiment")
 
 
 def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write linked-review counts per app name and label."""
     result = M.sentiment_distribution(built_linked(spark, data_dir))
     return _store(spark, data_dir).replace(result, "sentiment_distribution")
 
 
 def category_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write the per-category mart (the flagship query)."""
     result = M.category_analysis(built_apps(spark, data_dir))
     return _store(spark, data_dir).replace(result, "category_analysis")
 
 
 def market_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write the per-day market trends mart."""
     return _store(spark, data_dir).replace(M.market_trends(built_apps(spark, data_dir)), "market_trends")
 
 
 def market_trends_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market trends per calendar month of last update."""
     return M.market_trends_monthly(built_apps(spark, data_dir))
 
 
 def category_review_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total reviews per category."""
     return M.category_review_totals(built_apps(spark, data_dir))
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of headline figures over all clean apps."""
     return M.overview_kpis(built_apps(spark, data_dir))
 
 
 def filtered_overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures over the apps passing the default category and price filter."""
     return M.overview_kpis(A.filter_category_price(built_apps(spark, data_dir)))
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apps per category and half-point rating band."""
     return M.rating_distribution(built_apps(spark, data_dir))
 
 
 def app_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write one feature row per clean app (``app_features``)."""
     apps = built_apps(spark, data_dir)
     result = M.app_feature_table(apps, built_linked(spark, data_dir, apps))
     return _store(spark, data_dir).replace(result, "app_features")
 
 
 def sentiment_by_install_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review sentiment per install tier, over linked rows."""
     apps = built_apps(spark, data_dir)
     return M.sentiment_by_install_tier(apps, built_linked(spark, data_dir, apps))
 
 
 def category_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linked reviews per category and label with their share of the category."""
     apps = built_apps(spark, data_dir)
     return M.category_sentiment_share(apps, built_linked(spark, data_dir, apps))
 
@@ -197,18 +229,22 @@ def category_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- history trends ----
 
 def month_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History rows with their ``yyyy-MM`` month."""
     return T.month_bucket(tables.history(spark, data_dir))
 
 
 def rolling_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-month rolling install and review totals per app and observed month."""
     return T.rolling_monthly_totals(tables.history(spark, data_dir))
 
 
 def growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth of the two-month totals on the previous observed month."""
     return T.growth_rates(T.rolling_monthly_totals(tables.history(spark, data_dir)))
 
 
 def trending_apps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apps ranked by growth in June 2018; written as ``trending_apps``."""
     result = T.trending_apps(tables.history(spark, data_dir))
     written = _store(spark, data_dir).replace(result, "trending_apps")
     return written.orderBy(
@@ -217,92 +253,114 @@ def trending_apps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trending_apps_all_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling totals and growth for every app and observed month."""
     return T.trending_apps_all_months(tables.history(spark, data_dir))
 
 
 def new_apps_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apps counted by the month of their first history row."""
     return T.new_apps_by_month(tables.history(spark, data_dir))
 
 
 def history_late_arrivals(spark: SparkSession, data_dir: str, lateness_days: int = 30) -> DataFrame:
+    """Per month, history rows delivered after the lateness allowance and their share."""
     return T.history_late_arrivals(tables.history(spark, data_dir), lateness_days)
 
 
 def category_install_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Installs gained per category and month, with growth on the previous month."""
     return T.category_install_growth(tables.history(spark, data_dir), built_apps(spark, data_dir))
 
 
 # ---- dashboard panels ----
 
 def _performance(spark, data_dir):
+    """The performance mart, built lazily for the panels."""
     return M.app_performance(built_apps(spark, data_dir))
 
 
 def _categories(spark, data_dir):
+    """The category mart, built lazily for the panels."""
     return M.category_analysis(built_apps(spark, data_dir))
 
 
 def _trends(spark, data_dir):
+    """The market trends mart, built lazily for the panels."""
     return M.market_trends(built_apps(spark, data_dir))
 
 
 def report_category_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel: dollar mean price and app count per named category."""
     return R.report_category_price_summary(_performance(spark, data_dir))
 
 
 def report_top_installed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel: the 50 most-installed apps."""
     return R.report_top_installed(_performance(spark, data_dir))
 
 
 def report_top_reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel: the five most-reviewed apps."""
     return R.report_top_reviewed(_performance(spark, data_dir))
 
 
 def report_category_app_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel: app count per category."""
     return R.report_category_app_counts(_categories(spark, data_dir))
 
 
 def report_category_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel: mean rating per category."""
     return R.report_category_ratings(_categories(spark, data_dir))
 
 
 def report_category_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel: mean size label per category."""
     return R.report_category_sizes(_categories(spark, data_dir))
 
 
 def report_category_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel: mean price label per category."""
     return R.report_category_prices(_categories(spark, data_dir))
 
 
 def report_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel: daily mean-rating series."""
     return R.report_rating_trend(_trends(spark, data_dir))
 
 
 def report_install_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel: daily total-installs series."""
     return R.report_install_trend(_trends(spark, data_dir))
 
 
 def report_review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel: daily total-reviews series."""
     return R.report_review_trend(_trends(spark, data_dir))
 
 
 def report_app_sentiments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel: every app name and label with its review count."""
     return R.report_app_sentiments(M.sentiment_distribution(built_linked(spark, data_dir)))
 
 
 def report_app_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel: app id to name lookup."""
     return R.report_app_directory(_performance(spark, data_dir))
 
 
 def report_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel: app names per sentiment label."""
     return R.report_sentiment_share(M.sentiment_distribution(built_linked(spark, data_dir)))
 
 
 def report_polarity_subjectivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel: mean scores of up to fifty apps."""
     return R.report_polarity_subjectivity(M.user_sentiment(built_linked(spark, data_dir)))
 
 
 def top_apps_per_category(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most-installed clean apps of each named category."""
     return M.top_apps_per_category(built_apps(spark, data_dir), k)
 
 
@@ -380,40 +438,49 @@ def _checked(spark: SparkSession, data_dir: str, tagged: DataFrame, name: str) -
 
 
 def listing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag raw listings with broken rules; write checked and quarantined tables."""
     return _checked(spark, data_dir, Q.listing_quarantine(tables.listings(spark, data_dir)), "listings")
 
 
 def review_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag raw reviews with broken rules; write checked and quarantined tables."""
     return _checked(spark, data_dir, Q.review_quarantine(tables.reviews(spark, data_dir)), "reviews")
 
 
 def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw column of listings and reviews: row, NULL, empty, nan and distinct counts."""
     return Q.data_quality_summary(tables.listings(spark, data_dir), tables.reviews(spark, data_dir))
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of each stage from raw listings and reviews to linked reviews."""
     return Q.layer_row_counts(tables.listings(spark, data_dir), tables.reviews(spark, data_dir))
 
 
 # ---- approximate summaries and name clusters ----
 
 def approx_distinct_apps_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct app names per raw category."""
     return X.approx_distinct_apps_by_category(tables.listings(spark, data_dir))
 
 
 def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile rating per category."""
     return X.approx_rating_quantiles(built_apps(spark, data_dir))
 
 
 def approx_top_reviewed_apps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty names with the most raw review rows."""
     return X.approx_top_reviewed_apps(tables.reviews(spark, data_dir))
 
 
 def approx_distinct_reviews_per_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct review texts per app name."""
     return X.approx_distinct_reviews_per_app(tables.reviews(spark, data_dir))
 
 
 def app_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of app-name spellings across listings and reviews."""
     nodes = C.name_nodes(tables.listings(spark, data_dir), tables.reviews(spark, data_dir))
     return C.app_name_clusters(nodes)
 
