@@ -13,14 +13,17 @@ _DATE_RE = "(" + "|".join(MONTH_NAMES) + ") [0-9]{1,2}, [0-9]{4}"
 
 
 def strip(x: str) -> str:
+    """Remove leading and trailing U+0020 spaces."""
     return f"trim({x}, ' ')"
 
 
 def norm_name(x: str) -> str:
+    """Lower-case, then strip outer spaces: the app-name join key."""
     return f"trim(lower({x}), ' ')"
 
 
 def whole_number(x: str) -> str:
+    """Integer part of a decimal written as text; junk gives NULL."""
     t = strip(x)
     sign = f"regexp_extract({t}, '^([+-]?)', 1)"
     digits = f"regexp_extract({t}, '^[+-]?([0-9]*)', 1)"
@@ -31,6 +34,7 @@ def whole_number(x: str) -> str:
 
 
 def size_bytes(x: str) -> str:
+    """Size text to bytes, as the Spark size parser."""
     return (
         f"(CASE WHEN {x} = 'Varies with device' THEN NULL "
         f"WHEN suffix({x}, 'M') THEN {whole_number(f"replace({x}, 'M', '')")} * 1000000 "
@@ -40,25 +44,30 @@ def size_bytes(x: str) -> str:
 
 
 def install_count(x: str) -> str:
+    """Install bucket to a whole number, as the Spark install parser."""
     no_commas = f"replace({x}, ',', '')"
     return whole_number(f"regexp_replace({no_commas}, '\\+$', '')")
 
 
 def update_date(x: str) -> str:
+    """``January 7, 2018`` text to a date; anything else gives NULL."""
     return f"(CASE WHEN regexp_full_match({x}, '{_DATE_RE}') THEN TRY_CAST(try_strptime({x}, '%B %d, %Y') AS DATE) END)"
 
 
 def price_numeric(x: str) -> str:
+    """Price with only digits and dots kept, as double."""
     kept = f"regexp_replace({x}, '[^0-9.]', '', 'g')"
     return f"(CASE WHEN regexp_full_match({kept}, '([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN TRY_CAST({kept} AS DOUBLE) END)"
 
 
 def rating_value(x: str) -> str:
+    """Rating text as double; NaN and junk give NULL."""
     d = f"TRY_CAST({x} AS DOUBLE)"
     return f"(CASE WHEN NOT isnan({d}) THEN {d} END)"
 
 
 def sentiment_score(x: str) -> str:
+    """Score text rounded half away from zero to 2 places on its decimal value."""
     t = strip(x)
     return (
         f"(CASE WHEN lower({t}) = 'nan' THEN 'NaN'::DOUBLE "

@@ -125,6 +125,7 @@ def install_tiers(apps: DataFrame, low: int = 10_000, high: int = 1_000_000) ->
 
 
 def install_tier(installs: Column, low: int = 10_000, high: int = 1_000_000) -> Column:
+    """``low``, ``medium`` or ``high`` from an install count; NULL stays NULL."""
     return (
         F.when(installs < low, "low")
         .when(installs < high, "medium")
@@ -158,22 +159,27 @@ def name_variant_groups(with_ids: DataFrame) -> DataFrame:
 
 
 def parse_review_counts(listings: DataFrame) -> DataFrame:
+    """Listings' app, raw review text and parsed ``Reviews``."""
     return listings.select("app", "reviews", review_count(F.col("reviews")).alias("Reviews"))
 
 
 def parse_sizes(listings: DataFrame, exact: bool = False) -> DataFrame:
+    """Listings' app, raw size text and ``Size`` in bytes."""
     return listings.select("app", "size", size_bytes(F.col("size"), exact).alias("Size"))
 
 
 def parse_installs(listings: DataFrame) -> DataFrame:
+    """Listings' app, raw install text and parsed ``Installs``."""
     return listings.select("app", "installs", install_count(F.col("installs")).alias("Installs"))
 
 
 def parse_update_dates(listings: DataFrame) -> DataFrame:
+    """Listings' app, raw date text and parsed ``Last_updated``."""
     return listings.select("app", "last_updated", update_date(F.col("last_updated")).alias("Last_updated"))
 
 
 def parse_prices(listings: DataFrame) -> DataFrame:
+    """Listings' app, raw price text and ``Price_Numeric``."""
     return listings.select("app", "price", price_numeric(F.col("price")).alias("Price_Numeric"))
 
 

@@ -79,6 +79,7 @@ def market_trends_monthly(apps: DataFrame) -> DataFrame:
 
 
 def category_review_totals(apps: DataFrame) -> DataFrame:
+    """Sum of non-NULL review counts per raw category."""
     return apps.groupBy("Category").agg(F.sum("Reviews").alias("Total_Reviews"))
 
 

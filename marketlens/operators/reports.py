@@ -64,12 +64,14 @@ def _named(categories: DataFrame) -> DataFrame:
 
 
 def report_category_app_counts(categories: DataFrame) -> DataFrame:
+    """App count per non-NULL category, largest first."""
     return _named(categories).select("Category", F.col("Total_Apps").alias("Total_Application")).orderBy(
         F.col("Total_Application").desc_nulls_first(), F.col("Category").asc()
     )
 
 
 def report_category_ratings(categories: DataFrame, nulls_last: bool = False) -> DataFrame:
+    """Mean rating per non-NULL category, highest first (NULL first unless ``nulls_last``)."""
     return _named(categories).select("Category", "Average_Rating").orderBy(
         _ranked(categories, "Average_Rating", nulls_last), F.col("Category").asc()
     )
@@ -112,14 +114,17 @@ def _as_date(value) -> _dt.date:
 
 
 def report_rating_trend(trends: DataFrame, start=None, end=None) -> DataFrame:
+    """Daily mean-rating series, optionally limited to [start, end]."""
     return _series(trends, "Average_Rating", start, end)
 
 
 def report_install_trend(trends: DataFrame, start=None, end=None) -> DataFrame:
+    """Daily total-installs series, optionally limited to [start, end]."""
     return _series(trends, "Total_Installs", start, end)
 
 
 def report_review_trend(trends: DataFrame, start=None, end=None) -> DataFrame:
+    """Daily total-reviews series, optionally limited to [start, end]."""
     return _series(trends, "Total_Reviews", start, end)
 
 
@@ -133,6 +138,7 @@ def report_app_sentiments(distribution: DataFrame) -> DataFrame:
 
 
 def report_app_directory(performance: DataFrame) -> DataFrame:
+    """App id to name lookup."""
     return performance.select(F.col("App_id").alias("Application_id"), F.col("App").alias("Application_name"))
 
 

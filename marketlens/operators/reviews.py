@@ -47,6 +47,7 @@ def round_sentiment_scores(reviews: DataFrame, places: int = 2) -> DataFrame:
 
 
 def clean_review_columns(places: int = 2):
+    """Clean-table expressions over the raw review columns."""
     return [
         normalize_name(F.col("app")).alias("App"),
         strip_spaces(F.col("translated_review")).alias("Translated_Review"),
@@ -65,6 +66,7 @@ def clean_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def has_score(col: str):
+    """True when the score column is neither NULL nor NaN."""
     c = F.col(col)
     return c.isNotNull() & ~F.isnan(c)
 

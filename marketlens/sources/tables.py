@@ -56,16 +56,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw store listings of a data folder."""
     return read_table(spark, data_dir, "app_listings")
 
 
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw user reviews of a data folder."""
     return read_table(spark, data_dir, "user_reviews")
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The install and review history of a data folder."""
     return read_table(spark, data_dir, "app_history")
 
 
 def listing_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing re-scrapes of a data folder."""
     return read_table(spark, data_dir, "listing_updates")

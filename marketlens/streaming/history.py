@@ -32,6 +32,7 @@ STATE_LAYOUT = "v2"
 
 
 def history_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+    """History increments read as a stream from the Parquet files of ``source_dir``."""
     reader = spark.readStream.schema(HISTORY_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -39,6 +40,7 @@ def history_stream(spark: SparkSession, source_dir: str, files_per_batch: int |
 
 
 def month_start(c: Column) -> Column:
+    """First day of a date's month."""
     return F.trunc(c, "month")
 
 
@@ -49,6 +51,7 @@ def month_deadline(last_updated: Column, lateness_days: int) -> Column:
 
 
 def is_late(lateness_days: int) -> Column:
+    """True for a history row loaded after its month's deadline."""
     return F.col("loaded_at") > month_deadline(F.col("last_updated"), lateness_days)
 
 

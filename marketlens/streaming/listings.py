@@ -27,6 +27,7 @@ def update_stream(spark: SparkSession, source_dir: str, files_per_batch: int | N
 
 
 def version_name(table: str, batch_id: int) -> str:
+    """Folder of the table version written by micro-batch ``batch_id``."""
     return f"{table}/version={batch_id}"
 
 
