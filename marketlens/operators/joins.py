@@ -1,36 +1,57 @@
 """Equi-joins that stay balanced when a few keys hold a large share of rows.
 
-The large side is split by key heat. Keys with more than ``hot_rows`` rows
-on the large side are few by construction (at most ``rows / hot_rows`` of
-them), so their rows on the small side form a table whose size is bounded
-by that count: it is broadcast, and the hot rows of the large side join it
-in place, spread over all their map partitions. All other keys join the
-small side by Spark's usual choice (broadcast or sort-merge), where no key
-is large. The two parts are disjoint by key, so their union is the join.
+The large side is split by key heat. A key is hot when it holds more than
+``max(min_rows, rows / max_keys)`` rows of the large side, so at most
+``max_keys`` keys can be hot whatever the data size: their rows on the small
+side form a table whose size is bounded by that count. It is broadcast, and
+the hot rows of the large side join it in place, spread over all their map
+partitions. All other keys join the small side by Spark's usual choice
+(broadcast or sort-merge), where no key is large. The two parts are disjoint
+by key, so their union is the join.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# At most this many keys take the broadcast path, at any data size.
+MAX_HOT_KEYS = 10_000
+# Below this many rows a key is never hot: splitting it would not pay.
+MIN_HOT_ROWS = 10_000
+
 
-def hot_keys(large: DataFrame, key: str, hot_rows: int) -> DataFrame:
-    """Keys holding more than ``hot_rows`` rows of ``large`` (at most ``rows / hot_rows`` keys)."""
+def hot_keys(large: DataFrame, key: str, max_keys: int = MAX_HOT_KEYS, min_rows: int = MIN_HOT_ROWS) -> DataFrame:
+    """Keys holding more than ``max(min_rows, rows / max_keys)`` rows of ``large``.
+
+    Fewer than ``max_keys`` keys can pass, since together they would hold
+    more than all rows otherwise. The row count is one scalar job (on a
+    Parquet scan Spark answers it from file footers).
+    """
+    total = large.count()
+    threshold = max(min_rows, math.ceil(total / max_keys)) if max_keys else min_rows
     counts = large.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") > hot_rows).select(key)
+    return counts.where(F.col("_rows") > F.lit(threshold)).select(key)
 
 
 def split_hot_join(
-    large: DataFrame, small: DataFrame, key: str, hot_rows: int = 100_000, hot: DataFrame | None = None
+    large: DataFrame,
+    small: DataFrame,
+    key: str,
+    hot: DataFrame | None = None,
+    max_keys: int = MAX_HOT_KEYS,
+    min_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """Inner join of ``large`` and ``small`` on column ``key`` (NULL keys never match).
 
     ``hot`` may name the hot keys up front, for instance counted on a cheaper
     source that holds at least as many rows per key; any key set gives the
-    same join, it only decides which keys take the broadcast path.
+    same join, it only decides which keys take the broadcast path, and it
+    must respect the same size bound.
     """
-    hot = F.broadcast(hot if hot is not None else hot_keys(large, key, hot_rows))
+    hot = F.broadcast(hot if hot is not None else hot_keys(large, key, max_keys, min_rows))
     hot_small = F.broadcast(small.join(hot, key, "left_semi"))
     hot_part = large.join(hot, key, "left_semi").join(hot_small, key, "inner")
     cold_part = large.join(hot, key, "left_anti").join(small.join(hot, key, "left_anti"), key, "inner")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import duckdb_sql as D
 from marketlens.functions import normalize_name, sentiment_score, strip_spaces
-from marketlens.operators.joins import split_hot_join
+from marketlens.operators.joins import MAX_HOT_KEYS, MIN_HOT_ROWS, hot_keys, split_hot_join
 from marketlens.sources.tables import REVIEW_COLUMNS
 
 CLEAN_REVIEW_COLUMNS = [
@@ -80,34 +80,39 @@ def drop_missing(clean: DataFrame, columns: list[str] | tuple[str, ...] = tuple(
 
 
 def link_reviews(
-    clean: DataFrame, apps: DataFrame, drop: bool = True, hot_rows: int = 100_000, hot: DataFrame | None = None
+    clean: DataFrame,
+    apps: DataFrame,
+    drop: bool = True,
+    hot: DataFrame | None = None,
+    max_hot: int = MAX_HOT_KEYS,
+    min_hot_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """Attach ``App_id`` to clean reviews by exact normalised name, then drop unscored rows.
 
     A review whose name matches k app rows (surviving case variants) appears k
-    times. The score filter runs before the join so fewer rows shuffle. Names
-    with more than ``hot_rows`` reviews join a broadcast table of their few
-    ids, so one very popular app never lands in a single task; the rest join
-    as Spark chooses (see :func:`marketlens.operators.joins.split_hot_join`).
-    ``hot`` may give the hot names (column ``App``) directly, as
-    :func:`hot_review_names` counts them on the raw table.
+    times. The score filter runs before the join so fewer rows shuffle. The
+    few names holding a large share of reviews (at most ``max_hot``) join a
+    broadcast table of their ids, so one very popular app never lands in a
+    single task; the rest join as Spark chooses (see
+    :func:`marketlens.operators.joins.split_hot_join`). ``hot`` may give the
+    hot names (column ``App``) directly, as :func:`hot_review_names` counts
+    them on the raw table; otherwise they are counted on ``clean``.
     """
     scored = drop_missing(clean) if drop else clean
     ids = apps.select("App", "App_id")
-    joined = split_hot_join(scored, ids, "App", hot_rows, hot)
+    joined = split_hot_join(scored, ids, "App", hot, max_hot, min_hot_rows)
     return joined.select("App_id", *CLEAN_REVIEW_COLUMNS)
 
 
-def hot_review_names(reviews: DataFrame, hot_rows: int = 100_000) -> DataFrame:
-    """Normalised names with more than ``hot_rows`` raw review rows.
+def hot_review_names(reviews: DataFrame, max_hot: int = MAX_HOT_KEYS, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
+    """Normalised names holding a large share of the raw review rows (at most ``max_hot`` names).
 
-    Raw rows include repeats, so this is a superset of the names that are hot
-    after cleaning; counting them needs only a partial aggregate of the raw
-    scan instead of the full deduplication.
+    Raw rows include repeats, so a name hot after cleaning is hot here too;
+    counting them needs only a partial aggregate of the raw scan instead of
+    the full deduplication.
     """
-    from marketlens.operators.joins import hot_keys
-
-    return hot_keys(reviews.select(normalize_name(F.col("app")).alias("App")), "App", hot_rows)
+    names = reviews.select(normalize_name(F.col("app")).alias("App"))
+    return hot_keys(names, "App", max_hot, min_hot_rows)
 
 
 def flag_outliers(clean: DataFrame) -> DataFrame:
