@@ -12,8 +12,6 @@ by key, so their union is the join.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,13 +25,15 @@ def hot_keys(large: DataFrame, key: str, max_keys: int = MAX_HOT_KEYS, min_rows:
     """Keys holding more than ``max(min_rows, rows / max_keys)`` rows of ``large``.
 
     Fewer than ``max_keys`` keys can pass, since together they would hold
-    more than all rows otherwise. The row count is one scalar job (on a
-    Parquet scan Spark answers it from file footers).
+    more than all rows otherwise. The row count enters the plan as a scalar
+    subquery, so no separate job runs on the driver.
     """
-    total = large.count()
-    threshold = max(min_rows, math.ceil(total / max_keys)) if max_keys else min_rows
     counts = large.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") > F.lit(threshold)).select(key)
+    threshold = F.lit(min_rows)
+    if max_keys:
+        total = large.select(F.count(F.lit(1))).scalar()
+        threshold = F.greatest(threshold, F.ceil(total / F.lit(max_keys)))
+    return counts.where(F.col("_rows") > threshold).select(key)
 
 
 def split_hot_join(
