@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import normalize_name
 from marketlens.sources.tables import HISTORY_COLUMNS, HISTORY_SCHEMA
-from marketlens.streaming.reviews import row_digest
+from marketlens.streaming.reviews import read_or_none, row_digest
 
 # Layout of the monthly-totals state and tables. A checkpoint holds the state
 # schema of the query that wrote it, so callers put this in their checkpoint
@@ -69,17 +69,6 @@ def late_rows(stream: DataFrame, sink_dir: str, checkpoint_dir: str, lateness_da
     )
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-        df.schema
-        return df
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
-
-
 def _close_months(spark: SparkSession, table_dir: str, seen, lateness_days: int) -> None:
     """Copy months whose lateness passed since the last recorded progress into ``<table>_closed``.
 
@@ -87,7 +76,7 @@ def _close_months(spark: SparkSession, table_dir: str, seen, lateness_days: int)
     replayed after a stop in between copies the same months again.
     """
     progress_dir = f"{table_dir}_progress"
-    previous = _read_or_none(spark, progress_dir)
+    previous = read_or_none(spark, progress_dir)
     before = previous.first()["seen"] if previous is not None else None
     if before is not None and seen is not None and seen <= before:
         return
@@ -117,7 +106,7 @@ def _merge_months(table_dir: str, lateness_days: int):
         if not months:
             return
         changed = changed.drop("_seen")
-        current = _read_or_none(spark, table_dir)
+        current = read_or_none(spark, table_dir)
         if current is not None:
             current = current.where(F.col("Month").isin(months))
             kept = current.join(changed.select("App", "Month"), ["App", "Month"], "left_anti")

@@ -60,14 +60,71 @@ def ingest_reviews(stream: DataFrame, sink_dir: str, checkpoint_dir: str) -> Non
     query.awaitTermination()
 
 
-def sentiment_counts(stream: DataFrame, apps: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
+# Layout of the live sentiment-count table and state; callers put it in their
+# table and checkpoint paths so a new layout starts a fresh checkpoint.
+COUNTS_LAYOUT = "v2"
+# Hash buckets of app names in the live count table; a micro-batch rewrites
+# only the buckets holding names it changed.
+COUNT_BUCKETS = 64
+
+
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+    try:
+        df = spark.read.parquet(path)
+        df.schema
+        return df
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+
+
+def read_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The live count table without its bucket column."""
+    return spark.read.parquet(table_dir).drop("_bucket")
+
+
+def _merge_counts(table_dir: str, buckets: int):
+    """A foreachBatch sink replacing the changed (App, Sentiment) rows, bucket by bucket."""
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changed = batch.withColumn("_bucket", F.pmod(F.xxhash64("App"), F.lit(buckets))).checkpoint(eager=True)
+        touched = [r[0] for r in changed.select("_bucket").distinct().collect()]
+        if not touched:
+            return
+        current = read_or_none(spark, table_dir)
+        if current is not None:
+            current = current.where(F.col("_bucket").isin(touched))
+            keys = changed.select(F.col("App").alias("_app"), F.col("Sentiment").alias("_label"))
+            same = (current["App"] == keys["_app"]) & current["Sentiment"].eqNullSafe(keys["_label"])
+            kept = current.join(keys, same, "left_anti")
+            merged = kept.unionByName(changed.select(*kept.columns)).checkpoint(eager=True)
+        else:
+            merged = changed
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_bucket")
+            .parquet(table_dir)
+        )
+
+    return merge
+
+
+def sentiment_counts(
+    stream: DataFrame, apps: DataFrame, table_dir: str, checkpoint_dir: str, buckets: int = COUNT_BUCKETS
+) -> None:
     """Keep ``(App, Sentiment) -> Total_Sentiment`` over linked reviews current in ``table_dir``.
 
     Each arriving row is deduplicated, cleaned, filtered to scored rows and
     joined to the fixed app table (a stream-static join, so a name matching
     k app ids counts k times). The running counts are Spark state, one row
-    per (name, label); every micro-batch replaces the table with the full
-    current counts, so replaying a batch rewrites the same table.
+    per (name, label), emitted in update mode: each micro-batch replaces only
+    the rows it changed, rewriting just the hash buckets of those names.
+    Counts are absolute, so replaying a batch leaves the same table. Read it
+    with :func:`read_counts`.
     """
     linked = drop_missing(distinct_reviews(stream).select(*clean_review_columns()))
     # The app table is fixed for the run: materialise it so the streaming plan
@@ -76,13 +133,9 @@ def sentiment_counts(stream: DataFrame, apps: DataFrame, table_dir: str, checkpo
     ids = apps.select(F.col("App").alias("_app"), "App_id").checkpoint(eager=True)
     joined = linked.join(ids, linked["App"] == ids["_app"], "inner")
     counts = joined.groupBy("App", "Sentiment").agg(F.count(F.lit(1)).alias("Total_Sentiment"))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_dir)
-
     query = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(publish)
+        counts.writeStream.outputMode("update")
+        .foreachBatch(_merge_counts(table_dir, buckets))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

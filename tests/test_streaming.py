@@ -66,7 +66,7 @@ def test_review_ingest_and_counts_survive_restart(spark, data_root, scratch):
     want = jobs.built_reviews(spark, d)
     assert _bag(spark.read.parquet(sink), want.columns) == _bag(want, want.columns)
     dist = marts.sentiment_distribution(jobs.built_linked(spark, d, apps))
-    assert _bag(spark.read.parquet(counts), dist.columns) == _bag(dist, dist.columns)
+    assert _bag(S.read_counts(spark, counts), dist.columns) == _bag(dist, dist.columns)
 
 
 def test_history_monthly_survives_restart(spark, data_root, scratch):
