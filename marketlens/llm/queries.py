@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import byte_bpe, exact_dedup, secret_scan
+from marketlens.llm import byte_bpe, exact_dedup, jaccard_join, secret_scan
 
 #: Rank file of the byte-level vocabulary, inside the tokenizer folder.
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -58,3 +58,8 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(spans_text(base), 256).alias("base_sha256"),
         spans_text(F.col("found")).alias("spans"),
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of similar documents that each document belongs to."""
+    return jaccard_join.similar_documents(documents(spark, data_dir)).withColumnRenamed("id", "doc_id")
