@@ -223,7 +223,7 @@ class Encoder:
         self.transducer = Transducer(ranks)
         self._find_pieces = regex.compile(SPLIT_PATTERN).findall
         self._pieces = Memo(self._encode_piece, max_pieces)
-        self._words = Memo(lambda word: self._encode_span(" " + word), max_pieces)
+        self._words = Memo(self._encode_word, max_pieces)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
@@ -235,8 +235,14 @@ class Encoder:
         first, *words = text.split(" ")
         return self._encode_span(first) + b"".join(map(self._words.__getitem__, words))
 
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of a word and the space before it; letters alone are one piece."""
+        return self._encode_piece(" " + word) if word.isalpha() else self._encode_span(" " + word)
+
     def _encode_span(self, span: str) -> bytes:
-        return b"".join([self._pieces[piece] for piece in self._find_pieces(span)])
+        return b"".join(
+            [self._words[piece[1:]] if piece[0] == " " and piece[1:].isalpha() else self._pieces[piece] for piece in self._find_pieces(span)]
+        )
 
     def _encode_piece(self, piece: str) -> bytes:
         ids = self.transducer.encode(piece.encode("utf-8"))

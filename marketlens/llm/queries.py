@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import byte_bpe, exact_dedup, jaccard_join, secret_scan
+from marketlens.llm import byte_bpe, decontaminate, exact_dedup, jaccard_join, quality, secret_scan
 
 #: Rank file of the byte-level vocabulary, inside the tokenizer folder.
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -63,3 +63,22 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of similar documents that each document belongs to."""
     return jaccard_join.similar_documents(documents(spark, data_dir)).withColumnRenamed("id", "doc_id")
+
+
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test items as ``item_id``, ``question`` and ``answer``."""
+    question, answer = decontaminate.question_and_answer(F.coalesce("text", F.lit("")))
+    items = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
+    return items.select("item_id", question.alias("question"), answer.alias("answer"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every test item found in a document, with how much of it was found."""
+    return decontaminate.find_leaks(documents(spark, data_dir), benchmark_items(spark, data_dir))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score of every document and whether it is good enough to keep."""
+    docs = documents(spark, data_dir)
+    scored = docs.select("doc_id", quality.quality_scores(docs).alias("score"))
+    return scored.withColumn("kept", F.col("score") >= quality.KEEP_FROM)
