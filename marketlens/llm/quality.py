@@ -36,7 +36,7 @@ STEP = 0.5
 #: Neutral features added to each text, so that a few words decide little.
 SMOOTH = 40
 
-LABELLERS = ["symbols", "capitals", "repetition", "function_words", "sentences", "word_length"]
+LABELLERS = ["symbols", "capitals", "repetition", "function_words", "sentences", "variety"]
 
 #: The most frequent function words of English, German, French and Spanish.
 FUNCTION_WORDS = frozenset(
@@ -98,7 +98,7 @@ def votes(text: str | None) -> str:
             _bad_from((facts[1:] == facts[:-1]).mean(), 0.2),
             "+" if functional >= 0.12 else _bad_from(-functional, -0.02),
             _bad_from(ends, 0.5),
-            _bad_from(abs(size / len(facts) - 6), 6),
+            _bad_from(1 - len(np.unique(facts)) / len(facts) if len(facts) >= 20 else 0.0, 0.85),
         ]
     )
 
@@ -112,19 +112,21 @@ def estimate(counts: dict[str, int], rounds: int = 200) -> dict[str, float]:
 
     Heuristics are taken as independent given the quality. Each one's chances
     to vote good, bad or nothing on good and on bad texts are re-estimated until
-    they settle, starting from the belief that it seldom calls a good text bad.
+    they settle. The belief that a heuristic seldom calls a good text bad weighs
+    as much as the whole corpus, so a rare kind of bad text that only one of them
+    sees isn't taken for good.
     """
     patterns = sorted(counts)
     weight = np.array([counts[p] for p in patterns], dtype=float)
     seen = np.array([[["+-0".index(vote) == k for k in range(3)] for vote in p] for p in patterns], dtype=float)
-    chance = np.empty((2, seen.shape[1], 3))
-    chance[1], chance[0] = (0.5, 0.01, 0.49), (0.2, 0.4, 0.4)
+    belief = np.array([(0.2, 0.4, 0.4), (0.5, 0.002, 0.498)])  # of votes +, -, 0 on bad and on good texts
+    chance = np.repeat(belief[:, None, :], seen.shape[1], axis=1)
     share = 0.8
     for _ in range(rounds):
         good, bad = (np.log(p) + np.einsum("plk,lk->p", seen, np.log(chance[q])) for p, q in ((share, 1), (1 - share, 0)))
         likely = 1 / (1 + np.exp(np.clip(bad - good, -500, 500)))
         for q, of in ((1, likely), (0, 1 - likely)):
-            votes_cast = np.einsum("p,plk->lk", weight * of, seen) + 1.0
+            votes_cast = np.einsum("p,plk->lk", weight * of, seen) + belief[q] * ((weight @ of) + 1)
             chance[q] = votes_cast / votes_cast.sum(axis=1, keepdims=True)
         share = float(np.clip((weight @ likely + 1) / (weight.sum() + 2), 1e-6, 1 - 1e-6))
     return dict(zip(patterns, likely.tolist()))
