@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import byte_bpe, decontaminate, exact_dedup, jaccard_join, quality, secret_scan
+from marketlens.llm import byte_bpe, decontaminate, exact_dedup, jaccard_join, quality, sanitize, secret_scan
 
 #: Rank file of the byte-level vocabulary, inside the tokenizer folder.
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -82,3 +82,17 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     scored = docs.select("doc_id", quality.quality_scores(docs).alias("score"))
     return scored.withColumn("kept", F.col("score") >= quality.KEEP_FROM)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, and nearby words that reveal it."""
+    found = sanitize.find_personal_data(documents(spark, data_dir))
+    named = F.transform("spans", lambda s: F.struct(F.element_at(F.array(*map(F.lit, sanitize.KINDS)), s["kind"] + 1).alias("kind"), s["start"], s["end"]))
+    named = found.select("doc_id", named.alias("spans"))
+    base = F.filter("spans", lambda s: s["kind"].isin(*sanitize.PATTERNS))
+    return named.select(
+        "doc_id",
+        *[count_kind(F.col("spans"), kind).alias(f"n_{kind}") for kind in sanitize.PATTERNS],
+        F.sha2(spans_text(base), 256).alias("base_sha256"),
+        spans_text(F.col("spans")).alias("spans"),
+    )
