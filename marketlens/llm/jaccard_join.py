@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import link_by_keys
+from marketlens.llm.node_filter import broadcast_nodes, may_contain
 from marketlens.llm.workspace import Workspace
 
 SHINGLE_WORDS = 5
@@ -40,7 +41,6 @@ SIMILAR = 80
 FREQUENT_ONE_IN = 2000
 
 _CHUNK_SHINGLES = 1 << 22
-_FILTER_BITS = 26
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -135,27 +135,18 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _full_sets(docs: DataFrame, text_col: str, wanted: DataFrame) -> DataFrame:
     """``(node, shingles)`` of the wanted nodes and few others.
 
-    A bitmap of fixed size picks the documents while they are read, so only
-    their sets are shuffled. When it fills up, more sets pass; none is lost.
+    Documents are picked while they are read, so only their sets are shuffled.
     """
-    slot = F.col("node").bitwiseAND((1 << _FILTER_BITS) - 1)
-    words = wanted.groupBy(F.shiftright(slot, 6).alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))).alias("bits")
-    )
-    rows = words.toArrow()
-    bitmap = np.zeros(1 << (_FILTER_BITS - 6), dtype=np.int64)
-    bitmap[rows["word"].to_numpy()] = rows["bits"].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+    shared = broadcast_nodes(wanted)
 
     def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap, done = shared.value.view(np.uint64), set()
+        done = set()
         for batch in batches:
             nodes, sets = [], []
             for text in batch.column(0):
                 found = shingles(text.as_py())
                 node = xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63)
-                slot = node & ((1 << _FILTER_BITS) - 1)
-                if len(found) and int(bitmap[slot >> 6]) >> (slot & 63) & 1 and node not in done:
+                if len(found) and node not in done and may_contain(shared.value, node):
                     done.add(node)
                     nodes.append(node)
                     sets.append(found.tobytes())
