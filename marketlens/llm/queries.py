@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import byte_bpe, decontaminate, exact_dedup, jaccard_join, line_dedup, quality, sanitize, secret_scan
+from marketlens.llm import byte_bpe, decontaminate, exact_dedup, jaccard_join, license_scan, line_dedup, quality, sanitize, secret_scan
 
 #: Rank file of the byte-level vocabulary, inside the tokenizer folder.
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -101,3 +101,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that repeats an earlier one, exactly or nearly, and the line that stays."""
     return line_dedup.repeated_lines(documents(spark, data_dir))
+
+
+def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document or line that is a known licence text or notice."""
+    return license_scan.find_licenses(documents(spark, data_dir))
