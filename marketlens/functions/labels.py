@@ -20,7 +20,7 @@ def install_label(c: Column) -> Column:
     """Short install label: ``5M+`` from 5,000,000, ``1k+`` from 1,500, ``500`` below 1,000."""
 
     def unit(divisor: int, suffix: str) -> Column:
-        return F.concat((c / F.lit(divisor)).cast("bigint").cast("string"), F.lit(suffix))
+        return F.concat(F.call_function("div", c, F.lit(divisor)).cast("string"), F.lit(suffix))
 
     return (
         F.when(c >= 1_000_000_000, unit(1_000_000_000, "B+"))

@@ -11,15 +11,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A whole number as text: optional sign, digits, optional fraction, or a bare fraction.
-_NUMBER = r"^([+-]?)([0-9]*)(\.[0-9]+)?$"
-_HAS_DIGITS = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)$"
+_NUMBER = r"^([+-]?)([0-9]*)(\.[0-9]+)?\z"
+_HAS_DIGITS = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)\z"
+# A decimal number, possibly with an exponent as scraped scores have it.
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # English month names, as written in the store's "January 7, 2018" dates.
 MONTH_NAMES = (
     "January", "February", "March", "April", "May", "June",
     "July", "August", "September", "October", "November", "December",
 )
-_DATE_TEXT = r"^(" + "|".join(MONTH_NAMES) + r") [0-9]{1,2}, [0-9]{4}$"
+_DATE_TEXT = r"^(" + "|".join(MONTH_NAMES) + r") [0-9]{1,2}, [0-9]{4}\z"
 
 
 def whole_number(c: Column) -> Column:
@@ -69,7 +71,7 @@ def size_bytes(c: Column, exact: bool = False) -> Column:
 def install_count(c: Column) -> Column:
     """Install bucket ``10,000+`` to 10000: drop commas, then one trailing ``+``."""
     no_commas = F.regexp_replace(c, ",", "")
-    return whole_number(F.regexp_replace(no_commas, r"\+$", ""))
+    return whole_number(F.regexp_replace(no_commas, r"\+\z", ""))
 
 
 def update_date(c: Column) -> Column:
@@ -89,8 +91,8 @@ def rating_value(c: Column, nan_as_null: bool = True) -> Column:
     Keeping NaN reproduces a listing table whose ratings were never cleaned:
     one NaN then turns its group's mean into NaN.
     """
-    d = c.try_cast("double")
-    return F.when(~F.isnan(d), d) if nan_as_null else d
+    number = F.when(F.trim(c).rlike(_DECIMAL), c.try_cast("double"))
+    return number if nan_as_null else F.when(F.lower(F.trim(c)) == "nan", F.lit(float("nan"))).otherwise(number)
 
 
 def sentiment_score(c: Column, places: int | None = 2) -> Column:
@@ -107,4 +109,4 @@ def sentiment_score(c: Column, places: int | None = 2) -> Column:
         value = wide
     else:
         value = F.coalesce(F.round(fine, places).cast("double"), F.round(wide, places))
-    return F.when(F.lower(t) == "nan", F.lit(float("nan"))).otherwise(value)
+    return F.when(F.lower(t) == "nan", F.lit(float("nan"))).when(t.rlike(_DECIMAL), value)

@@ -43,11 +43,19 @@ def built_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.clean_reviews(tables.reviews(spark, data_dir))
 
 
+def built_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean app rows without ids, for jobs that don't show them (not written)."""
+    return A.app_values(tables.listings(spark, data_dir))
+
+
 def built_linked(spark: SparkSession, data_dir: str, apps: DataFrame | None = None) -> DataFrame:
-    """link_reviews over the folder's reviews and apps (not written); hot names counted on the raw table."""
-    apps = apps if apps is not None else built_apps(spark, data_dir)
-    hot = V.hot_review_names(tables.reviews(spark, data_dir))
-    return V.link_reviews(built_reviews(spark, data_dir), apps, hot=hot)
+    """link_reviews over the folder's reviews and apps (not written)."""
+    return V.link_reviews(built_reviews(spark, data_dir), apps if apps is not None else built_apps(spark, data_dir))
+
+
+def built_sums(spark: SparkSession, data_dir: str, apps: DataFrame | None = None) -> DataFrame:
+    """Linked reviews summed per app id, name and label (not written)."""
+    return V.linked_sums(built_reviews(spark, data_dir), apps if apps is not None else built_apps(spark, data_dir))
 
 
 # ---- clean layer ----
@@ -134,7 +142,7 @@ def flag_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphan review names; written as ``unmatched_reviews`` for follow-up."""
-    result = V.unmatched_reviews(built_reviews(spark, data_dir), built_apps(spark, data_dir))
+    result = V.unmatched_reviews(built_reviews(spark, data_dir), built_values(spark, data_dir))
     return _store(spark, data_dir).replace(result, "unmatched_reviews")
 
 
@@ -162,68 +170,68 @@ def app_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the per-app sentiment mart."""
-    return _store(spark, data_dir).replace(M.user_sentiment(built_linked(spark, data_dir)), "user_sentiment")
+    return _store(spark, data_dir).replace(M.user_sentiment(built_sums(spark, data_dir)), "user_sentiment")
 
 
 def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write linked-review counts per app name and label."""
-    result = M.sentiment_distribution(built_linked(spark, data_dir))
+    result = M.sentiment_distribution(built_sums(spark, data_dir))
     return _store(spark, data_dir).replace(result, "sentiment_distribution")
 
 
 def category_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the per-category mart (the flagship query)."""
-    result = M.category_analysis(built_apps(spark, data_dir))
+    result = M.category_analysis(built_values(spark, data_dir))
     return _store(spark, data_dir).replace(result, "category_analysis")
 
 
 def market_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the per-day market trends mart."""
-    return _store(spark, data_dir).replace(M.market_trends(built_apps(spark, data_dir)), "market_trends")
+    return _store(spark, data_dir).replace(M.market_trends(built_values(spark, data_dir)), "market_trends")
 
 
 def market_trends_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market trends per calendar month of last update."""
-    return M.market_trends_monthly(built_apps(spark, data_dir))
+    return M.market_trends_monthly(built_values(spark, data_dir))
 
 
 def category_review_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total reviews per category."""
-    return M.category_review_totals(built_apps(spark, data_dir))
+    return M.category_review_totals(built_values(spark, data_dir))
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of headline figures over all clean apps."""
-    return M.overview_kpis(built_apps(spark, data_dir))
+    return M.overview_kpis(built_values(spark, data_dir))
 
 
 def filtered_overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures over the apps passing the default category and price filter."""
-    return M.overview_kpis(A.filter_category_price(built_apps(spark, data_dir)))
+    return M.overview_kpis(A.filter_category_price(built_values(spark, data_dir)))
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apps per category and half-point rating band."""
-    return M.rating_distribution(built_apps(spark, data_dir))
+    return M.rating_distribution(built_values(spark, data_dir))
 
 
 def app_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write one feature row per clean app (``app_features``)."""
     apps = built_apps(spark, data_dir)
-    result = M.app_feature_table(apps, built_linked(spark, data_dir, apps))
+    result = M.app_feature_table(apps, built_sums(spark, data_dir, apps))
     return _store(spark, data_dir).replace(result, "app_features")
 
 
 def sentiment_by_install_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review sentiment per install tier, over linked rows."""
     apps = built_apps(spark, data_dir)
-    return M.sentiment_by_install_tier(apps, built_linked(spark, data_dir, apps))
+    return M.sentiment_by_install_tier(apps, built_sums(spark, data_dir, apps))
 
 
 def category_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linked reviews per category and label with their share of the category."""
     apps = built_apps(spark, data_dir)
-    return M.category_sentiment_share(apps, built_linked(spark, data_dir, apps))
+    return M.category_sentiment_share(apps, built_sums(spark, data_dir, apps))
 
 
 # ---- history trends ----
@@ -281,17 +289,17 @@ def _performance(spark, data_dir):
 
 def _categories(spark, data_dir):
     """The category mart, built lazily for the panels."""
-    return M.category_analysis(built_apps(spark, data_dir))
+    return M.category_analysis(built_values(spark, data_dir))
 
 
 def _trends(spark, data_dir):
     """The market trends mart, built lazily for the panels."""
-    return M.market_trends(built_apps(spark, data_dir))
+    return M.market_trends(built_values(spark, data_dir))
 
 
 def report_category_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel: dollar mean price and app count per named category."""
-    return R.report_category_price_summary(_performance(spark, data_dir))
+    return R.report_category_price_summary(built_values(spark, data_dir))
 
 
 def report_top_installed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,7 +349,7 @@ def report_review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_app_sentiments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel: every app name and label with its review count."""
-    return R.report_app_sentiments(M.sentiment_distribution(built_linked(spark, data_dir)))
+    return R.report_app_sentiments(M.sentiment_distribution(built_sums(spark, data_dir)))
 
 
 def report_app_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,12 +359,12 @@ def report_app_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel: app names per sentiment label."""
-    return R.report_sentiment_share(M.sentiment_distribution(built_linked(spark, data_dir)))
+    return R.report_sentiment_share(M.sentiment_distribution(built_sums(spark, data_dir)))
 
 
 def report_polarity_subjectivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel: mean scores of up to fifty apps."""
-    return R.report_polarity_subjectivity(M.user_sentiment(built_linked(spark, data_dir)))
+    return R.report_polarity_subjectivity(M.user_sentiment(built_sums(spark, data_dir)))
 
 
 def top_apps_per_category(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -410,7 +418,7 @@ def jdbc_overwrite(spark: SparkSession, data_dir: str, url: str | None = None, p
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("pass the JDBC url of a database server on a cluster")
         url = jdbc.embedded_derby_url(_store(spark, data_dir).path("derby"))
-    mart = M.category_analysis(built_apps(spark, data_dir))
+    mart = M.category_analysis(built_values(spark, data_dir))
     return jdbc.jdbc_replace(mart, url, "category_analysis", properties)
 
 
@@ -466,7 +474,7 @@ def approx_distinct_apps_by_category(spark: SparkSession, data_dir: str) -> Data
 
 def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile rating per category."""
-    return X.approx_rating_quantiles(built_apps(spark, data_dir))
+    return X.approx_rating_quantiles(built_values(spark, data_dir))
 
 
 def approx_top_reviewed_apps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -508,5 +516,5 @@ def rating_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     from marketlens.operators import models
 
     apps = built_apps(spark, data_dir)
-    features = M.app_feature_table(apps, built_linked(spark, data_dir, apps))
+    features = M.app_feature_table(apps, built_sums(spark, data_dir, apps))
     return _store(spark, data_dir).replace(models.rating_imputation(features), "rating_predictions")

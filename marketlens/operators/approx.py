@@ -14,6 +14,8 @@ from marketlens.functions import normalize_name, strip_spaces
 
 # Relative standard deviation of the distinct-count sketches: 1% keeps a 5% bound at five sigma.
 DISTINCT_RSD = 0.01
+# Bits of the per-app sketches: 2^14 registers keep a 5% bound at six sigma.
+SPARSE_PRECISION = 14
 # Quantile accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
@@ -51,10 +53,14 @@ def approx_top_reviewed_apps(reviews: DataFrame, k: int = 20) -> DataFrame:
     return top.select("App", rank.cast("int").alias("Rank"), "Approx_Rows")
 
 
-def approx_distinct_reviews_per_app(reviews: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct review texts per normalised name, skipping empty and ``nan`` texts."""
+def approx_distinct_reviews_per_app(reviews: DataFrame, precision: int = SPARSE_PRECISION) -> DataFrame:
+    """Estimated distinct review texts per normalised name, skipping empty and ``nan`` texts.
+
+    Most names have few texts, so their sketches list the hashes seen and stay
+    small; only busy names get a full one.
+    """
     text = strip_spaces(F.col("translated_review"))
     kept = reviews.select(normalize_name(F.col("app")).alias("App"), text.alias("_text")).where(
         F.col("_text").isNotNull() & (F.col("_text") != "") & (F.lower(F.col("_text")) != "nan")
     )
-    return kept.groupBy("App").agg(F.approx_count_distinct("_text", rsd).alias("Approx_Texts"))
+    return kept.groupBy("App").agg(F.hll_sketch_estimate(F.hll_sketch_agg("_text", precision)).alias("Approx_Texts"))

@@ -119,6 +119,15 @@ def clean_apps(
     return with_ids.select("App_id", *typed_listing_columns(nan_as_null))
 
 
+def app_values(listings: DataFrame) -> DataFrame:
+    """The clean app table without ids, for results that don't show them.
+
+    Numbering needs all names in order; without it the rows stay in one
+    aggregate over the listings.
+    """
+    return dedup_apps(listings).select(*typed_listing_columns())
+
+
 def install_tiers(apps: DataFrame, low: int = 10_000, high: int = 1_000_000) -> DataFrame:
     """Label each app ``low`` (< low), ``medium`` (< high) or ``high``; NULL installs stay NULL."""
     return apps.select("App_id", "App", "Installs", install_tier(F.col("Installs"), low, high).alias("Install_Tier"))
@@ -159,23 +168,23 @@ def name_variant_groups(with_ids: DataFrame) -> DataFrame:
 
 
 def parse_review_counts(listings: DataFrame) -> DataFrame:
-    """Listings' app, raw review text and parsed ``Reviews``."""
-    return listings.select("app", "reviews", review_count(F.col("reviews")).alias("Reviews"))
+    """Listings' app, raw review text and ``Reviews_Parsed``."""
+    return listings.select("app", "reviews", review_count(F.col("reviews")).alias("Reviews_Parsed"))
 
 
 def parse_sizes(listings: DataFrame, exact: bool = False) -> DataFrame:
-    """Listings' app, raw size text and ``Size`` in bytes."""
-    return listings.select("app", "size", size_bytes(F.col("size"), exact).alias("Size"))
+    """Listings' app, raw size text and ``Size_Parsed`` in bytes."""
+    return listings.select("app", "size", size_bytes(F.col("size"), exact).alias("Size_Parsed"))
 
 
 def parse_installs(listings: DataFrame) -> DataFrame:
-    """Listings' app, raw install text and parsed ``Installs``."""
-    return listings.select("app", "installs", install_count(F.col("installs")).alias("Installs"))
+    """Listings' app, raw install text and ``Installs_Parsed``."""
+    return listings.select("app", "installs", install_count(F.col("installs")).alias("Installs_Parsed"))
 
 
 def parse_update_dates(listings: DataFrame) -> DataFrame:
-    """Listings' app, raw date text and parsed ``Last_updated``."""
-    return listings.select("app", "last_updated", update_date(F.col("last_updated")).alias("Last_updated"))
+    """Listings' app, raw date text and ``Last_updated_Parsed``."""
+    return listings.select("app", "last_updated", update_date(F.col("last_updated")).alias("Last_updated_Parsed"))
 
 
 def parse_prices(listings: DataFrame) -> DataFrame:
@@ -222,8 +231,8 @@ FILTER_CATEGORY_PRICE_SQL = f"""WITH {APPS_CLEAN_CTE} SELECT * FROM apps_clean
 NAME_VARIANT_GROUPS_SQL = f"""WITH {DEDUP_APPS_CTE} SELECT {D.norm_name('app')} AS App, count(*)::BIGINT AS Ids,
   list_sort(list(app)) AS Raw_Names, min(App_id)::BIGINT AS Min_Id
   FROM listings_with_ids GROUP BY 1 HAVING count(*) >= 2"""
-PARSE_REVIEW_COUNTS_SQL = f"SELECT app, reviews, {D.whole_number('reviews')} AS Reviews FROM app_listings"
-PARSE_SIZES_SQL = f"SELECT app, size, {D.size_bytes('size')} AS Size FROM app_listings"
-PARSE_INSTALLS_SQL = f"SELECT app, installs, {D.install_count('installs')} AS Installs FROM app_listings"
-PARSE_UPDATE_DATES_SQL = f"SELECT app, last_updated, {D.update_date('last_updated')} AS Last_updated FROM app_listings"
+PARSE_REVIEW_COUNTS_SQL = f"SELECT app, reviews, {D.whole_number('reviews')} AS Reviews_Parsed FROM app_listings"
+PARSE_SIZES_SQL = f"SELECT app, size, {D.size_bytes('size')} AS Size_Parsed FROM app_listings"
+PARSE_INSTALLS_SQL = f"SELECT app, installs, {D.install_count('installs')} AS Installs_Parsed FROM app_listings"
+PARSE_UPDATE_DATES_SQL = f"SELECT app, last_updated, {D.update_date('last_updated')} AS Last_updated_Parsed FROM app_listings"
 PARSE_PRICES_SQL = f"SELECT app, price, {D.price_numeric('price')} AS Price_Numeric FROM app_listings"

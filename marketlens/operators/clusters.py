@@ -1,13 +1,9 @@
-"""Connected components of app-name spellings.
+"""Clusters of app-name spellings that denote one app.
 
 Two spellings are linked when they agree after lower-casing and stripping
 outer spaces, or after lower-casing and dropping everything but letters and
-digits. Components are found by min-label propagation over the bipartite
-graph of names and their two keys: each round every key takes the smallest
-label among its names and every name the smaller label of its two keys.
-Each round is a pair of partial aggregates and joins; labels are
-checkpointed per round so the lineage stays short, and the loop ends when no
-label changes (at most the component diameter).
+digits. The first implies the second, so the letters and digits alone tell the
+clusters apart.
 """
 
 from __future__ import annotations
@@ -15,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions import alnum_key, normalize_name
-from marketlens.sources.store import shared_dir
+from marketlens.functions import alnum_key
 
 
 def name_nodes(*names: DataFrame) -> DataFrame:
@@ -28,28 +23,11 @@ def name_nodes(*names: DataFrame) -> DataFrame:
     return nodes.where(F.col("app").isNotNull()).distinct()
 
 
-def app_name_clusters(nodes: DataFrame, max_rounds: int = 50) -> DataFrame:
-    """One row per node: ``app``, its component's smallest name ``Cluster`` and the component ``Size``."""
-    shared_dir(nodes.sparkSession)
-    keyed = nodes.select(
-        "app", normalize_name(F.col("app")).alias("_k1"), alnum_key(F.col("app")).alias("_k2")
-    ).checkpoint(eager=True)
-    labels = keyed.select("app", "_k1", "_k2", F.col("app").alias("label"))
-    for _ in range(max_rounds):
-        by_k1 = labels.groupBy("_k1").agg(F.min("label").alias("_l1"))
-        by_k2 = labels.groupBy("_k2").agg(F.min("label").alias("_l2"))
-        nxt = (
-            labels.join(by_k1, "_k1")
-            .join(by_k2, "_k2")
-            .select("app", "_k1", "_k2", F.least("label", "_l1", "_l2").alias("label"), F.col("label").alias("_old"))
-            .checkpoint(eager=True)
-        )
-        changed = nxt.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = nxt.drop("_old")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("Size"))
-    return labels.join(sizes, "label").select("app", F.col("label").alias("Cluster"), "Size")
+def app_name_clusters(nodes: DataFrame) -> DataFrame:
+    """One row per node: ``app``, its cluster's smallest name ``Cluster`` and the cluster ``Size``."""
+    keyed = nodes.select("app", alnum_key(F.col("app")).alias("_key"))
+    clusters = keyed.groupBy("_key").agg(F.min("app").alias("Cluster"), F.count(F.lit(1)).alias("Size"))
+    return keyed.join(clusters, "_key").select("app", "Cluster", "Size")
 
 
 # ---- reference SQL (DuckDB) over the raw tables, stating the same results ----

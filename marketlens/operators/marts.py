@@ -9,38 +9,51 @@ never depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import duckdb_sql as D
 from marketlens.functions import price_numeric, rounded_mean
 from marketlens.operators.apps import install_tier
+from marketlens.operators.reviews import review_sums
 
 
 def app_performance(apps: DataFrame) -> DataFrame:
-    """Per app id: unrounded mean rating and total installs and reviews."""
-    return apps.groupBy("App_id").agg(
-        F.any_value("App").alias("App"),
-        F.any_value("Category").alias("Category"),
-        F.any_value("Price").alias("Price"),
-        F.avg("Rating").alias("Average_Rating"),
-        F.sum("Installs").alias("Total_Installs"),
-        F.sum("Reviews").alias("Total_Reviews"),
-    ).select("App_id", "App", "Category", "Price", "Average_Rating", "Total_Installs", "Total_Reviews")
+    """Per app id: rating and total installs and reviews. An id is one clean row, so nothing is summed."""
+    return apps.select(
+        "App_id", "App", "Category", "Price",
+        F.col("Rating").alias("Average_Rating"),
+        F.col("Installs").alias("Total_Installs"),
+        F.col("Reviews").alias("Total_Reviews"),
+    )
+
+
+def _summed(linked: DataFrame) -> DataFrame:
+    """Linked reviews as sums per app id, name and label; sums pass through."""
+    return linked if "Review_Rows" in linked.columns else review_sums(linked, "App_id", "App", "Sentiment")
+
+
+def _mean(score: str) -> Column:
+    """Aggregate: mean of a summed score, rounded half away from zero to 2 places."""
+    return F.round(F.sum(f"{score}_Sum") / F.sum(f"{score}_Rows"), 2).cast("double")
 
 
 def user_sentiment(linked: DataFrame) -> DataFrame:
-    """Per app id: labelled review count and mean scores rounded to 2 places."""
-    return linked.groupBy("App_id").agg(
-        F.count("Sentiment").alias("Sentiment_Count"),
-        rounded_mean(F.col("Sentiment_Polarity")).alias("Average_Polarity"),
-        rounded_mean(F.col("Sentiment_Subjectivity")).alias("Average_Subjectivity"),
+    """Per app id: labelled review count and mean scores rounded to 2 places.
+
+    Like all marts on reviews, takes linked reviews or their ``linked_sums``.
+    """
+    labelled = F.when(F.col("Sentiment").isNotNull(), F.col("Review_Rows")).otherwise(0)
+    return _summed(linked).groupBy("App_id").agg(
+        F.sum(labelled).alias("Sentiment_Count"),
+        _mean("Polarity").alias("Average_Polarity"),
+        _mean("Subjectivity").alias("Average_Subjectivity"),
     )
 
 
 def sentiment_distribution(linked: DataFrame) -> DataFrame:
     """Linked review rows per (normalised app name, sentiment label)."""
-    return linked.groupBy("App", "Sentiment").agg(F.count(F.lit(1)).alias("Total_Sentiment"))
+    return _summed(linked).groupBy("App", "Sentiment").agg(F.sum("Review_Rows").alias("Total_Sentiment"))
 
 
 def category_analysis(apps: DataFrame, nan_as_null: bool = True) -> DataFrame:
@@ -100,11 +113,11 @@ def app_feature_table(apps: DataFrame, linked: DataFrame, low: int = 10_000, hig
     Reviews are aggregated per id first, so the join is one row per app on
     both sides.
     """
-    per_app = linked.groupBy("App_id").agg(
-        F.count(F.lit(1)).alias("Review_Rows"),
-        rounded_mean(F.col("Sentiment_Polarity")).alias("Average_Polarity"),
-        rounded_mean(F.col("Sentiment_Subjectivity")).alias("Average_Subjectivity"),
-        F.count(F.when(F.col("Sentiment") == "Positive", 1)).alias("_positive"),
+    per_app = _summed(linked).groupBy("App_id").agg(
+        F.sum("Review_Rows").alias("Review_Rows"),
+        _mean("Polarity").alias("Average_Polarity"),
+        _mean("Subjectivity").alias("Average_Subjectivity"),
+        F.sum(F.when(F.col("Sentiment") == "Positive", F.col("Review_Rows")).otherwise(0)).alias("_positive"),
     )
     base = apps.select(
         "App_id", "App", "Category", "Rating", "Installs", "Reviews",
@@ -121,38 +134,20 @@ def app_feature_table(apps: DataFrame, linked: DataFrame, low: int = 10_000, hig
 
 
 def sentiment_by_install_tier(apps: DataFrame, linked: DataFrame, low: int = 10_000, high: int = 1_000_000) -> DataFrame:
-    """Review sentiment per install tier, over linked rows (not a mean of app means).
-
-    Linked rows are first summed per app id (a partial aggregate absorbs a hot
-    app), then joined to the one-row-per-app tier table and re-aggregated.
-    """
-    per_app = linked.groupBy("App_id").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.sum(F.col("Sentiment_Polarity").try_cast("decimal(38,18)")).alias("_pol"),
-        F.sum(F.col("Sentiment_Subjectivity").try_cast("decimal(38,18)")).alias("_subj"),
-    )
+    """Review sentiment per install tier, over linked rows (not a mean of app means)."""
     tiers = apps.select("App_id", install_tier(F.col("Installs"), low, high).alias("Install_Tier"))
-    joined = per_app.join(tiers, "App_id")
-    grouped = joined.groupBy("Install_Tier").agg(
-        F.count(F.lit(1)).alias("Apps"),
-        F.sum("_rows").alias("Review_Rows"),
-        F.sum("_pol").alias("_pol"),
-        F.sum("_subj").alias("_subj"),
-    )
-    return grouped.select(
-        "Install_Tier",
-        "Apps",
-        "Review_Rows",
-        F.round(F.col("_pol") / F.col("Review_Rows"), 2).cast("double").alias("Average_Polarity"),
-        F.round(F.col("_subj") / F.col("Review_Rows"), 2).cast("double").alias("Average_Subjectivity"),
+    return _summed(linked).join(tiers, "App_id").groupBy("Install_Tier").agg(
+        F.countDistinct("App_id").alias("Apps"),
+        F.sum("Review_Rows").alias("Review_Rows"),
+        _mean("Polarity").alias("Average_Polarity"),
+        _mean("Subjectivity").alias("Average_Subjectivity"),
     )
 
 
 def category_sentiment_share(apps: DataFrame, linked: DataFrame) -> DataFrame:
     """Linked review rows per (category, label) and their share of the category's rows."""
-    per_app = linked.groupBy("App_id", "Sentiment").agg(F.count(F.lit(1)).alias("_rows"))
-    joined = per_app.join(apps.select("App_id", "Category"), "App_id")
-    pairs = joined.groupBy("Category", "Sentiment").agg(F.sum("_rows").alias("Review_Rows"))
+    joined = _summed(linked).join(apps.select("App_id", "Category"), "App_id")
+    pairs = joined.groupBy("Category", "Sentiment").agg(F.sum("Review_Rows").alias("Review_Rows"))
     category = Window.partitionBy("Category")
     return pairs.select(
         "Category", "Sentiment", "Review_Rows",

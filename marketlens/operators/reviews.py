@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import duckdb_sql as D
-from marketlens.functions import normalize_name, sentiment_score, strip_spaces
-from marketlens.operators.joins import MAX_HOT_KEYS, MIN_HOT_ROWS, hot_keys, split_hot_join
+from marketlens.functions import decimal_of, normalize_name, sentiment_score, strip_spaces
 from marketlens.sources.tables import REVIEW_COLUMNS
 
 CLEAN_REVIEW_COLUMNS = [
@@ -41,8 +40,8 @@ def round_sentiment_scores(reviews: DataFrame, places: int = 2) -> DataFrame:
     return reviews.select(
         "sentiment_polarity",
         "sentiment_subjectivity",
-        sentiment_score(F.col("sentiment_polarity"), places).alias("Sentiment_Polarity"),
-        sentiment_score(F.col("sentiment_subjectivity"), places).alias("Sentiment_Subjectivity"),
+        sentiment_score(F.col("sentiment_polarity"), places).alias("Polarity_Parsed"),
+        sentiment_score(F.col("sentiment_subjectivity"), places).alias("Subjectivity_Parsed"),
     )
 
 
@@ -79,40 +78,42 @@ def drop_missing(clean: DataFrame, columns: list[str] | tuple[str, ...] = tuple(
     return clean.where(cond)
 
 
-def link_reviews(
-    clean: DataFrame,
-    apps: DataFrame,
-    drop: bool = True,
-    hot: DataFrame | None = None,
-    max_hot: int = MAX_HOT_KEYS,
-    min_hot_rows: int = MIN_HOT_ROWS,
-) -> DataFrame:
+def link_reviews(clean: DataFrame, apps: DataFrame, drop: bool = True) -> DataFrame:
     """Attach ``App_id`` to clean reviews by exact normalised name, then drop unscored rows.
 
     A review whose name matches k app rows (surviving case variants) appears k
-    times. The score filter runs before the join so fewer rows shuffle. The
-    few names holding a large share of reviews (at most ``max_hot``) join a
-    broadcast table of their ids, so one very popular app never lands in a
-    single task; the rest join as Spark chooses (see
-    :func:`marketlens.operators.joins.split_hot_join`). ``hot`` may give the
-    hot names (column ``App``) directly, as :func:`hot_review_names` counts
-    them on the raw table; otherwise they are counted on ``clean``.
+    times. The score filter runs before the join so fewer rows shuffle. One
+    app can hold a large share of reviews; adaptive execution splits its
+    partition, since the other side holds few rows per name.
     """
     scored = drop_missing(clean) if drop else clean
-    ids = apps.select("App", "App_id")
-    joined = split_hot_join(scored, ids, "App", hot, max_hot, min_hot_rows)
-    return joined.select("App_id", *CLEAN_REVIEW_COLUMNS)
+    return scored.join(apps.select("App", "App_id"), "App").select("App_id", *CLEAN_REVIEW_COLUMNS)
+
+
+#: What is summed of reviews that share a name and label.
+SUMS = ["Review_Rows", "Polarity_Rows", "Polarity_Sum", "Subjectivity_Rows", "Subjectivity_Sum"]
+
+
+def review_sums(reviews: DataFrame, *keys: str) -> DataFrame:
+    """Scored reviews counted and their scores summed per ``keys``."""
+    polarity, subjectivity = decimal_of(F.col("Sentiment_Polarity")), decimal_of(F.col("Sentiment_Subjectivity"))
+    return reviews.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("Review_Rows"),
+        F.count(polarity).alias("Polarity_Rows"),
+        F.sum(polarity).alias("Polarity_Sum"),
+        F.count(subjectivity).alias("Subjectivity_Rows"),
+        F.sum(subjectivity).alias("Subjectivity_Sum"),
+    )
 
 
-def hot_review_names(reviews: DataFrame, max_hot: int = MAX_HOT_KEYS, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
-    """Normalised names holding a large share of the raw review rows (at most ``max_hot`` names).
+def linked_sums(clean: DataFrame, apps: DataFrame) -> DataFrame:
+    """``review_sums`` of the linked reviews per app id, name and label.
 
-    Raw rows include repeats, so a name hot after cleaning is hot here too;
-    counting them needs only a partial aggregate of the raw scan instead of
-    the full deduplication.
+    Reviews are summed per name before they meet the apps, so the join moves
+    one row per name and label instead of every review.
     """
-    names = reviews.select(normalize_name(F.col("app")).alias("App"))
-    return hot_keys(names, "App", max_hot, min_hot_rows)
+    sums = review_sums(drop_missing(clean), "App", "Sentiment")
+    return sums.join(apps.select("App", "App_id"), "App").select("App_id", "App", "Sentiment", *SUMS)
 
 
 def flag_outliers(clean: DataFrame) -> DataFrame:
@@ -172,8 +173,8 @@ NORMALIZE_TEXT_SQL = f"""SELECT {D.norm_name('app')} AS App, {D.strip('translate
   sentiment AS Sentiment, sentiment_polarity AS Sentiment_Polarity, sentiment_subjectivity AS Sentiment_Subjectivity
   FROM user_reviews"""
 ROUND_SENTIMENT_SCORES_SQL = f"""SELECT sentiment_polarity, sentiment_subjectivity,
-  {D.sentiment_score('sentiment_polarity')} AS Sentiment_Polarity,
-  {D.sentiment_score('sentiment_subjectivity')} AS Sentiment_Subjectivity FROM user_reviews"""
+  {D.sentiment_score('sentiment_polarity')} AS Polarity_Parsed,
+  {D.sentiment_score('sentiment_subjectivity')} AS Subjectivity_Parsed FROM user_reviews"""
 CLEAN_REVIEWS_SQL = f"WITH {REVIEWS_CLEAN_CTE} SELECT * FROM reviews_clean"
 DROP_MISSING_SQL = f"WITH {REVIEWS_CLEAN_CTE} SELECT * FROM reviews_clean WHERE {_SCORED_SQL}"
 FLAG_OUTLIERS_SQL = f"""WITH {REVIEWS_CLEAN_CTE} SELECT *,

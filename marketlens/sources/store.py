@@ -14,6 +14,7 @@ import hashlib
 import os
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -50,6 +51,16 @@ def source_key(data_dir: str) -> str:
     return f"{base}-{digest}"
 
 
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 class TableStore:
     """Named Parquet tables under one root folder."""
 
@@ -82,8 +93,5 @@ class TableStore:
         return self.spark.read.parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-        except Exception:
-            return False
-        return True
+        """Whether the table was written; storage faults other than a missing path are raised."""
+        return read_or_none(self.spark, self.path(name)) is not None
