@@ -5,14 +5,13 @@ instant of the month following its ``last_updated`` month plus a lateness
 allowance (30 days by default). Late rows go to a side table; on-time rows
 are deduplicated and summed per (app, month).
 
-Deduplication keeps the row's ``loaded_at`` in its key under a watermark
-of the same allowance, so its state for old rows is dropped once the
-stream has moved past them. Totals are kept in Spark state per (app, month)
-and emitted in update mode; each micro-batch merges its changed months into
-a month-partitioned table, rewriting only those month partitions. Values
-are absolute totals, so replaying a batch after a restart leaves the same
-table. A month whose allowance has passed (the stream has seen an arrival
-after its deadline) is copied once into a closed-months table.
+Deduplication keeps the row's ``loaded_at`` in its key under a watermark of the
+same allowance, so its state for old rows is dropped once the stream has moved
+past them; files may arrive out of order by as much. Totals are kept in Spark
+state per (app, month). Each micro-batch writes the totals that it changed into
+a folder of its own, and readers take the latest of each key, so nothing is
+overwritten in place. A month whose allowance has passed (the stream has seen an
+arrival after its deadline) is copied once into a closed-months table.
 """
 
 from __future__ import annotations
@@ -22,16 +21,9 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import normalize_name
 from marketlens.sources.tables import HISTORY_COLUMNS, HISTORY_SCHEMA
-from marketlens.streaming.reviews import read_or_none, row_digest
+from marketlens.streaming.reviews import latest_rows, row_digest, write_batch
 
-# Layout of the monthly-totals state and tables. A checkpoint holds the state
-# schema of the query that wrote it, so callers put this in their checkpoint
-# and table paths: a new layout starts a fresh checkpoint instead of failing
-# on an old one.
-STATE_LAYOUT = "v2"
-
-
-def history_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+def history_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """History increments read as a stream from the Parquet files of ``source_dir``."""
     reader = spark.readStream.schema(HISTORY_SCHEMA)
     if files_per_batch:
@@ -69,59 +61,32 @@ def late_rows(stream: DataFrame, sink_dir: str, checkpoint_dir: str, lateness_da
     )
 
 
-def _close_months(spark: SparkSession, table_dir: str, seen, lateness_days: int) -> None:
-    """Copy months whose lateness passed since the last recorded progress into ``<table>_closed``.
+def read_totals(spark: SparkSession, table_dir: str, up_to: int | None = None) -> DataFrame:
+    """Current totals per (App, Month), or as they were after micro-batch ``up_to``."""
+    return latest_rows(spark, table_dir, ["App", "Month"], up_to).drop("_seen")
 
-    The copy is written before the new progress is recorded, so a batch
-    replayed after a stop in between copies the same months again.
-    """
-    progress_dir = f"{table_dir}_progress"
-    previous = read_or_none(spark, progress_dir)
-    before = previous.first()["seen"] if previous is not None else None
-    if before is not None and seen is not None and seen <= before:
-        return
-    deadline = F.to_timestamp(F.add_months(F.col("Month"), 1)) + F.make_dt_interval(F.lit(lateness_days))
-    newly = deadline < F.lit(seen)
-    if before is not None:
-        newly = newly & (deadline >= F.lit(before))
-    table = spark.read.parquet(table_dir)
-    closed = table.where(newly)
-    (
-        closed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("Month")
-        .parquet(f"{table_dir}_closed")
-    )
-    spark.createDataFrame([(seen,)], "seen timestamp").write.mode("overwrite").parquet(progress_dir)
 
+def _add_totals(table_dir: str, lateness_days: int):
+    """A foreachBatch sink for changed totals and for the months that close with them.
 
-def _merge_months(table_dir: str, lateness_days: int):
-    """A foreachBatch sink replacing the changed (App, Month) rows in a month-partitioned table."""
+    Months close between the latest arrivals before and after this batch, so a
+    replayed batch closes the same months again, into the same folder.
+    """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = batch.checkpoint(eager=True)
-        facts = changed.agg(F.max("_seen").alias("seen"), F.collect_set("Month").alias("months")).first()
-        months = facts["months"]
-        if not months:
-            return
-        changed = changed.drop("_seen")
-        current = read_or_none(spark, table_dir)
-        if current is not None:
-            current = current.where(F.col("Month").isin(months))
-            kept = current.join(changed.select("App", "Month"), ["App", "Month"], "left_anti")
-            merged = kept.unionByName(changed.select(*kept.columns)).checkpoint(eager=True)
-        else:
-            merged = changed
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("Month")
-            .parquet(table_dir)
-        )
-        _close_months(spark, table_dir, facts["seen"], lateness_days)
-
-    return merge
+        write_batch(batch, table_dir, batch_id)
+        arrivals = spark.read.parquet(table_dir).where(F.col("batch") <= batch_id)
+        seen = arrivals.agg(
+            F.max(F.when(F.col("batch") < batch_id, F.col("_seen"))).alias("before"), F.max("_seen").alias("now")
+        ).first()
+        deadline = F.to_timestamp(F.add_months(F.col("Month"), 1)) + F.make_dt_interval(F.lit(lateness_days))
+        closing = deadline < F.lit(seen["now"])
+        if seen["before"] is not None:
+            closing = closing & (deadline >= F.lit(seen["before"]))
+        write_batch(read_totals(spark, table_dir, batch_id).where(closing), f"{table_dir}_closed", batch_id)
+
+    return add
 
 
 def monthly_totals(stream: DataFrame, table_dir: str, checkpoint_dir: str, lateness_days: int = 30) -> None:
@@ -129,7 +94,7 @@ def monthly_totals(stream: DataFrame, table_dir: str, checkpoint_dir: str, laten
 
     Months whose lateness allowance has passed, judged by the latest arrival
     time seen, are also emitted once to ``<table_dir>_closed``; those rows no
-    longer change.
+    longer change. Read the table with :func:`read_totals`.
     """
     on_time = stream.select(*HISTORY_COLUMNS).where(~is_late(lateness_days))
     distinct = (
@@ -147,7 +112,7 @@ def monthly_totals(stream: DataFrame, table_dir: str, checkpoint_dir: str, laten
     )
     (
         totals.writeStream.outputMode("update")
-        .foreachBatch(_merge_months(table_dir, lateness_days))
+        .foreachBatch(_add_totals(table_dir, lateness_days))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

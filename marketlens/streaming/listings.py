@@ -1,12 +1,10 @@
 """Streaming merge of listing re-scrape batches into the clean app table.
 
-Each micro-batch holds one or more delivered files of re-scrapes. It is
-merged into the table by the batch upsert rules, and the merged table is
-written as a new version named by the micro-batch id: version ``n`` is made
-only from version ``n - 1`` (or the starting table) and batch ``n``. A
-replayed micro-batch therefore rewrites the same version, a repeated
-delivery merges to the same rows, and a restart after a stop at any point
-ends at the same final table.
+Each micro-batch of delivered files is stored in a folder of its own. The
+current table is the starting table merged with all stored re-scrapes by the
+batch upsert rules, which compare rows by their ``batch_date``. So a repeated or
+replayed delivery, one batch date spread over several files, and a stop at any
+point all end at the same table, and ids of new names follow their first batch.
 """
 
 from __future__ import annotations
@@ -16,58 +14,37 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.operators.merge import upsert_listings
 from marketlens.sources.store import TableStore
 from marketlens.sources.tables import LISTING_UPDATE_SCHEMA
+from marketlens.streaming.reviews import write_batch
 
 
-def update_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = 1) -> DataFrame:
-    """Listing re-scrapes read as a stream, in delivery (file) order."""
+def update_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Listing re-scrapes read as a stream."""
     reader = spark.readStream.schema(LISTING_UPDATE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source_dir)
 
 
-def version_name(table: str, batch_id: int) -> str:
-    """Folder of the table version written by micro-batch ``batch_id``."""
-    return f"{table}/version={batch_id}"
+def current_table(store: TableStore, table: str = "apps_clean") -> DataFrame:
+    """The starting table merged with every re-scrape stored so far."""
+    updates = store.read(f"{table}/updates").drop("batch")
+    return upsert_listings(store.read(f"{table}/base"), updates, by_batch=True)
 
 
 def apply_updates(stream: DataFrame, store: TableStore, start: DataFrame, checkpoint_dir: str, table: str = "apps_clean") -> DataFrame:
-    """Merge every delivered batch into ``table``; return its latest version.
+    """Store every delivered batch, merge them into ``table`` and return it.
 
-    ``start`` is the table before the first batch; it is stored once as the
-    base version so later versions never depend on recomputing it.
+    ``start`` is the table before the first batch; it is stored once, so later
+    merges never depend on recomputing it.
     """
-    base = f"{table}/base"
-    if not store.exists(base):
-        store.replace(start, base)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        # Micro-batch ids run 0, 1, 2... and batch n starts only after n - 1 committed.
-        current = store.read(version_name(table, batch_id - 1)) if batch_id > 0 else store.read(base)
-        store.replace(upsert_listings(current, batch), version_name(table, batch_id))
-
+    if not store.exists(f"{table}/base"):
+        store.replace(start, f"{table}/base")
+    updates = store.path(f"{table}/updates")
     query = (
-        stream.writeStream.foreachBatch(merge)
+        stream.writeStream.foreachBatch(lambda batch, batch_id: write_batch(batch, updates, batch_id))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    latest = latest_version(store, table)
-    return store.read(latest) if latest is not None else store.read(base)
-
-
-def latest_version(store: TableStore, table: str) -> str | None:
-    """The newest stored version, found by galloping then bisecting over the contiguous ids."""
-    if not store.exists(version_name(table, 0)):
-        return None
-    low, high = 0, 1
-    while store.exists(version_name(table, high)):
-        low, high = high, high * 2
-    while high - low > 1:
-        mid = (low + high) // 2
-        if store.exists(version_name(table, mid)):
-            low = mid
-        else:
-            high = mid
-    return version_name(table, low)
+    return store.replace(current_table(store, table), f"{table}/current")

@@ -2,7 +2,7 @@
 
 Raw reviews arrive as Parquet files in a folder. Exact repeats are dropped
 across the whole stream by Spark's streaming deduplication, keyed by a
-SHA-256 digest of the five raw columns (a 32-byte state entry per distinct
+SHA-256 digest of the five raw columns (32 bytes of state per distinct
 row instead of the full review text; a collision among distinct rows has
 probability around 2^-128). Progress and state live in the query's
 checkpoint on shared storage, so a restart resumes where the last committed
@@ -17,17 +17,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.reviews import clean_review_columns, drop_missing
-from marketlens.sources.store import shared_dir
 from marketlens.sources.tables import REVIEW_COLUMNS, REVIEW_SCHEMA
 
 
 def row_digest(columns: list[str]) -> Column:
     """SHA-256 of a row's values, NULL-aware: JSON keeps NULL apart from the text ``null``."""
     as_json = F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
-    return F.sha2(as_json, 256)
+    return F.unhex(F.sha2(as_json, 256))
 
 
-def review_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+def review_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw reviews read as a stream from the Parquet files of ``source_dir``."""
     reader = spark.readStream.schema(REVIEW_SCHEMA)
     if files_per_batch:
@@ -60,82 +59,50 @@ def ingest_reviews(stream: DataFrame, sink_dir: str, checkpoint_dir: str) -> Non
     query.awaitTermination()
 
 
-# Layout of the live sentiment-count table and state; callers put it in their
-# table and checkpoint paths so a new layout starts a fresh checkpoint.
-COUNTS_LAYOUT = "v2"
-# Hash buckets of app names in the live count table; a micro-batch rewrites
-# only the buckets holding names it changed.
-COUNT_BUCKETS = 64
+def write_batch(batch: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Write a micro-batch into its own folder of a table.
+
+    No other batch's rows are touched, so a stop at any point loses nothing
+    and a replayed batch only replaces itself.
+    """
+    batch.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
 
 
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been written there yet."""
-    try:
-        df = spark.read.parquet(path)
-        df.schema
-        return df
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
+def latest_rows(spark: SparkSession, table_dir: str, keys: list[str], up_to: int | None = None) -> DataFrame:
+    """For each key the row of the latest micro-batch that changed it."""
+    rows = spark.read.parquet(table_dir)
+    if up_to is not None:
+        rows = rows.where(F.col("batch") <= up_to)
+    values = [c for c in rows.columns if c not in (*keys, "batch")]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_latest"))
+    return latest.select(*keys, "_latest.*")
 
 
 def read_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The live count table without its bucket column."""
-    return spark.read.parquet(table_dir).drop("_bucket")
-
-
-def _merge_counts(table_dir: str, buckets: int):
-    """A foreachBatch sink replacing the changed (App, Sentiment) rows, bucket by bucket."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch.withColumn("_bucket", F.pmod(F.xxhash64("App"), F.lit(buckets))).checkpoint(eager=True)
-        touched = [r[0] for r in changed.select("_bucket").distinct().collect()]
-        if not touched:
-            return
-        current = read_or_none(spark, table_dir)
-        if current is not None:
-            current = current.where(F.col("_bucket").isin(touched))
-            keys = changed.select(F.col("App").alias("_app"), F.col("Sentiment").alias("_label"))
-            same = (current["App"] == keys["_app"]) & current["Sentiment"].eqNullSafe(keys["_label"])
-            kept = current.join(keys, same, "left_anti")
-            merged = kept.unionByName(changed.select(*kept.columns)).checkpoint(eager=True)
-        else:
-            merged = changed
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_bucket")
-            .parquet(table_dir)
-        )
-
-    return merge
-
-
-def sentiment_counts(
-    stream: DataFrame, apps: DataFrame, table_dir: str, checkpoint_dir: str, buckets: int = COUNT_BUCKETS
-) -> None:
+    """The live counts: ``(App, Sentiment) -> Total_Sentiment``."""
+    return latest_rows(spark, table_dir, ["App", "Sentiment"])
+
+
+def sentiment_counts(stream: DataFrame, apps: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
     """Keep ``(App, Sentiment) -> Total_Sentiment`` over linked reviews current in ``table_dir``.
 
-    Each arriving row is deduplicated, cleaned, filtered to scored rows and
-    joined to the fixed app table (a stream-static join, so a name matching
-    k app ids counts k times). The running counts are Spark state, one row
-    per (name, label), emitted in update mode: each micro-batch replaces only
-    the rows it changed, rewriting just the hash buckets of those names.
-    Counts are absolute, so replaying a batch leaves the same table. Read it
-    with :func:`read_counts`.
+    Arriving rows are deduplicated, cleaned, filtered to scored rows and counted
+    per name and label; these running counts are the stream's state. Only the
+    counts that a micro-batch changed then meet the fixed app table ``apps``
+    (best a stored one), where a name with k ids counts k times. Read the
+    table with :func:`read_counts`.
     """
-    linked = drop_missing(distinct_reviews(stream).select(*clean_review_columns()))
-    # The app table is fixed for the run: materialise it so the streaming plan
-    # holds only its rows, not the batch plan that numbered them.
-    shared_dir(apps.sparkSession)
-    ids = apps.select(F.col("App").alias("_app"), "App_id").checkpoint(eager=True)
-    joined = linked.join(ids, linked["App"] == ids["_app"], "inner")
-    counts = joined.groupBy("App", "Sentiment").agg(F.count(F.lit(1)).alias("Total_Sentiment"))
+    scored = drop_missing(distinct_reviews(stream).select(*clean_review_columns()))
+    counts = scored.groupBy("App", "Sentiment").agg(F.count(F.lit(1)).alias("Reviews"))
+    ids = apps.groupBy("App").agg(F.count(F.lit(1)).alias("Ids"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        linked = batch.join(ids, "App").select("App", "Sentiment", (F.col("Reviews") * F.col("Ids")).alias("Total_Sentiment"))
+        write_batch(linked, table_dir, batch_id)
+
     query = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(_merge_counts(table_dir, buckets))
+        .foreachBatch(add)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

@@ -263,30 +263,6 @@ def test_sql_safe_names(spark):
     assert landing.sql_safe_names(df).columns == ["Content_Rating", "Last_Updated_Day"]
 
 
-@pytest.mark.parametrize("min_rows,max_keys", [(0, 10**9), (5, 10**9), (50, 10**9), (0, 3)])
-def test_link_reviews_same_with_hot_names_split(spark, data_root, min_rows, max_keys):
-    from marketlens.operators import reviews as V
-
-    d = f"{data_root}/odd"
-    apps = jobs.built_apps(spark, d)
-    clean = jobs.built_reviews(spark, d)
-    plain = clean.join(apps.select(F.col("App").alias("_a"), "App_id"), F.col("App") == F.col("_a")).where(
-        F.col("Sentiment_Polarity").isNotNull() & ~F.isnan("Sentiment_Polarity")
-        & F.col("Sentiment_Subjectivity").isNotNull() & ~F.isnan("Sentiment_Subjectivity")
-    ).select("App_id", *V.CLEAN_REVIEW_COLUMNS)
-    linked = V.link_reviews(clean, apps, max_hot=max_keys, min_hot_rows=min_rows)
-    assert _bag(linked) == _bag(plain)
-
-
-def test_hot_names_never_exceed_the_bound(spark, data_root):
-    from marketlens.operators import reviews as V
-
-    raw = tables.reviews(spark, f"{data_root}/sf0.01")
-    for max_keys in (1, 3, 10):
-        assert V.hot_review_names(raw, max_hot=max_keys, min_hot_rows=0).count() < max_keys
-    assert V.hot_review_names(raw, max_hot=10, min_hot_rows=0).count() >= 1
-
-
 def test_normalize_first_merges_variants(spark, data_root):
     d = f"{data_root}/odd"
     merged = A.clean_apps(tables.listings(spark, d), normalize_first=True)

@@ -92,7 +92,7 @@ def test_history_monthly_survives_restart(spark, data_root, scratch):
         normalize_name(F.col("app")).alias("App"), F.trunc("last_updated", "month").alias("Month")
     ).agg(F.sum("installs").alias("Installs"), F.sum("reviews").alias("Reviews"), F.count(F.lit(1)).alias("Rows"))
     cols = ["App", "Month", "Installs", "Reviews", "Rows"]
-    assert _bag(spark.read.parquet(table), cols) == _bag(want, cols)
+    assert _bag(H.read_totals(spark, table), cols) == _bag(want, cols)
     assert _bag(spark.read.parquet(late), HISTORY_COLUMNS) == _bag(rows.where(H.is_late(30)), HISTORY_COLUMNS)
 
 
@@ -118,6 +118,33 @@ def test_listing_upserts_survive_restart_and_redelivery(spark, data_root, scratc
     assert got.select("App_id").distinct().count() == got.count()
 
 
+def test_old_batch_again_and_split_batch_change_nothing(spark, data_root, scratch):
+    d = f"{data_root}/odd"
+    updates = tables.listing_updates(spark, d)
+    dates = sorted(r[0] for r in updates.select("batch_date").distinct().collect())
+    files = _cut(updates, F.col("batch_date"), dates, scratch)
+    halves = _cut(updates.where(F.col("batch_date") == dates[-1]), F.pmod(F.xxhash64("app"), F.lit(2)), [0, 1], f"{scratch}/halves")
+    start = jobs.built_apps(spark, d)
+
+    def table(paths, name):
+        _deliver(paths, f"{scratch}/{name}", [f"b{i:04d}" for i in range(len(paths))])
+        store = TableStore(spark, f"{scratch}/{name}/store")
+        stream = L.update_stream(spark, f"{scratch}/{name}/in/*", files_per_batch=1)
+        return L.apply_updates(stream, store, start, f"{scratch}/{name}/ck")
+
+    once = table(files, "once")
+    again = table([*files[:-1], *halves, files[0]], "again")
+    assert _bag(again, once.columns) == _bag(once, once.columns)
+
+
+def test_replayed_micro_batch_keeps_other_rows(spark, scratch):
+    first = spark.createDataFrame([("a", "Positive", 1), ("b", "Positive", 5)], "App string, Sentiment string, Total_Sentiment long")
+    second = spark.createDataFrame([("a", "Positive", 3)], first.schema)
+    for batch, number in [(first, 0), (second, 1), (second, 1)]:
+        S.write_batch(batch, f"{scratch}/counts", number)
+    assert {tuple(r) for r in S.read_counts(spark, f"{scratch}/counts").collect()} == {("a", "Positive", 3), ("b", "Positive", 5)}
+
+
 def test_closed_months_are_final_and_only_past_deadline(spark, data_root, scratch):
     d = f"{data_root}/odd"
     h = tables.history(spark, d)
@@ -128,7 +155,7 @@ def test_closed_months_are_final_and_only_past_deadline(spark, data_root, scratc
     table = f"{scratch}/monthly"
     H.monthly_totals(H.history_stream(spark, f"{scratch}/in/*", 3), table, f"{scratch}/ck")
     closed = spark.read.parquet(f"{table}_closed")
-    final = spark.read.parquet(table)
+    final = H.read_totals(spark, table)
     cols = ["App", "Month", "Installs", "Reviews", "Rows"]
     assert closed.count() > 0
     assert not (_bag(closed, cols) - _bag(final, cols))
