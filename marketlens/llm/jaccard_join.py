@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -40,13 +41,17 @@ SIMILAR = 80
 #: there are at most this many times the mean set size of them.
 FREQUENT_ONE_IN = 2000
 
-_CHUNK_SHINGLES = 1 << 22
+#: Each set also has a bitmap of this many bits, where a shingle flips one bit.
+#: Bitmaps differ in at most as many bits as their sets differ in shingles.
+BITMAP = 1024
+
+_CHUNK_SHINGLES = 1 << 21
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
@@ -108,28 +113,27 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 found = shingles(text.as_py())
                 sizes.append(len(found))
                 nodes.append(xxhash.xxh3_64_intdigest(found.tobytes()) if len(found) else None)
-                bits = np.bincount(found >> np.uint64(56), minlength=256).astype(np.uint8) & 1
-                bitmaps.append(np.packbits(bits).view(np.int64))
+                flips = np.bincount((found >> np.uint64(40)) % BITMAP, minlength=BITMAP)
+                bitmaps.append(np.packbits(flips.astype(np.uint8) & 1).tobytes())
                 if len(common):
                     at = np.minimum(np.searchsorted(common, found), len(common) - 1)
                     found = found[np.argsort(np.where(common[at] == found, weight[at], 0), kind="stable")]
                 prefixes.append(found[: len(found) - (SIMILAR * len(found) + 99) // 100 + 1])
             offsets = np.cumsum([0, *map(len, prefixes)], dtype=np.int32)
             values = np.concatenate([*prefixes, np.empty(0, np.uint64)]).view(np.int64)
-            bits_at = np.arange(0, 4 * len(bitmaps) + 1, 4, dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array([None if node is None else node - (1 << 63) for node in nodes], pa.int64()),
                     pa.array(sizes, pa.int64()),
-                    pa.ListArray.from_arrays(bits_at, np.concatenate([*bitmaps, np.empty(0, np.int64)])),
+                    pa.array(bitmaps, pa.binary()),
                     pa.ListArray.from_arrays(offsets, values),
                 ],
                 ["id", "node", "n", "bits", "prefix"],
             )
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col))
-    return rows.mapInArrow(signed, "id long, node long, n long, bits array<long>, prefix array<long>")
+    return rows.mapInArrow(signed, "id long, node long, n long, bits binary, prefix array<long>")
 
 
 def _full_sets(docs: DataFrame, text_col: str, wanted: DataFrame) -> DataFrame:
@@ -155,6 +159,15 @@ def _full_sets(docs: DataFrame, text_col: str, wanted: DataFrame) -> DataFrame:
     return docs.select(text_col).mapInArrow(picked, "node long, shingles binary").dropDuplicates(["node"])
 
 
+def _differing_bits(one: Column, other: Column) -> Column:
+    @F.pandas_udf("long")
+    def counted(ones, others):
+        x, y = (np.frombuffer(b"".join(side), np.uint64).reshape(len(side), -1) for side in (ones, others))
+        return pd.Series(np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64))
+
+    return counted(one, other)
+
+
 def _shared_shingles(one: Column, other: Column) -> Column:
     @F.pandas_udf("long")
     def counted(ones, others):
@@ -175,15 +188,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     work = Workspace(docs.sparkSession, "jaccard")
     signed = work.keep(_signatures(docs, id_col, text_col))
 
+    # Sizes and positions travel as one number, since most rows here are only counted and dropped.
     indexed = signed.select("node", "n", F.posexplode("prefix").alias("at", "key"))
-    shared_keys = indexed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
-    postings = work.keep(
-        indexed.join(shared_keys, "key").groupBy("key", "node").agg(F.first("n").alias("n"), F.first("at").alias("at"))
-        .select("key", "node", F.struct("n", "at").alias("info"))
-    )
-    nodes = postings.select("node").distinct()
-    sets = work.keep(_full_sets(docs, text_col, nodes))
-    sketches = work.keep(signed.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("n").alias("n"), F.first("bits").alias("bits")))
+    indexed = indexed.select("key", "node", F.shiftleft("n", 32).bitwiseOR(F.col("at")).alias("place"))
+    repeated_keys = indexed.groupBy("key").count().where("count > 1").select("key")
+    place = F.struct(F.shiftright("place", 32).alias("n"), F.col("place").bitwiseAND(0xFFFFFFFF).alias("at"))
+    postings = indexed.join(repeated_keys, "key").groupBy("key", "node").agg(F.first("place").alias("place"))
+    postings = work.keep(postings.select("key", "node", place.alias("info")))
+    sketches = signed.select("node", "n", "bits").dropDuplicates(["node"])
 
     def may_link(x: Column, y: Column) -> Column:
         # The first shingle that two sets share bounds how many they can share.
@@ -195,9 +207,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def verify(pairs: DataFrame) -> DataFrame:
         both = pairs.join(of(sketches, "a"), "a").join(of(sketches, "b"), "b")
-        differ = sum((F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(4)), F.lit(0))
-        total = F.col("n_a") + F.col("n_b")
-        near = both.where((100 + SIMILAR) * differ <= (100 - SIMILAR) * total).select("a", "b", total.alias("total"))
+        both = both.select("a", "b", (F.col("n_a") + F.col("n_b")).alias("total"), _differing_bits(F.col("bits_a"), F.col("bits_b")).alias("differ"))
+        near = work.keep(both.where((100 + SIMILAR) * F.col("differ") <= (100 - SIMILAR) * F.col("total")).select("a", "b", "total"))
+        if near.isEmpty():
+            return near.select("a", "b")
+        sets = work.keep(_full_sets(docs, text_col, near.select(F.explode(F.array("a", "b")).alias("node")).distinct()))
         full = near.join(of(sets, "a"), "a").join(of(sets, "b"), "b")
         overlap = full.select("a", "b", "total", _shared_shingles(F.col("shingles_a"), F.col("shingles_b")).alias("overlap"))
         return overlap.where((100 + SIMILAR) * F.col("overlap") >= SIMILAR * F.col("total")).select("a", "b")
