@@ -24,9 +24,9 @@ import functools
 import gc
 import re
 import struct
+from array import array
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column
@@ -41,6 +41,8 @@ MAX_PIECES = 400_000
 
 _BLOCK_CHARS = 1 << 20
 _BLOCK_BYTES = 1 << 16
+_COLUMNS = 64
+_NEW_ROW = array("i", bytes(4 * _COLUMNS))
 _BLOCK_TOKENS = 1 << 14
 _ROOT = 0
 _INNER_SPACE = re.compile(r"\s \s").search
@@ -58,7 +60,7 @@ class Transducer:
 
     A state is the set of open ways: for each place where the token being
     spelled may have begun, the token before it and the trie node reached.
-    Each step also tells the last token of the text read so far.
+    The state also tells the last token of the text read so far.
     """
 
     def __init__(self, ranks: dict[bytes, int], max_states: int = MAX_STATES):
@@ -89,48 +91,57 @@ class Transducer:
         """Token ids of one piece."""
         if len(self._states) > self.max_states:
             self._reset()
-        steps = self._steps
+        table, column = self._table, self._column
         out: list[int] = []
-        last = [-1]  # the last token of the text up to each byte, from the border emitted so far
+        path = [0]  # the state after each byte, from the border emitted so far
         at = 0
         for start in range(0, len(piece), _BLOCK_BYTES):
             if start:
-                border = self._settled(last, self._states[at])
-                out += self._before(last, border)
-                last = last[border:]
-            for byte in piece[start : start + _BLOCK_BYTES] if len(piece) > _BLOCK_BYTES else piece:
-                at, token = steps.get(at << 8 | byte) or self._step(at, byte)
-                last.append(token)
-        found = self._before(last, len(last) - 1)
+                border = self._settled(path)
+                out += self._before(path, border)
+                path = path[border:]
+            for byte in piece[start : start + _BLOCK_BYTES]:
+                at = table[at * _COLUMNS + column[byte]] or self._step(at, byte)
+                path.append(at)
+        found = self._before(path, len(path) - 1)
         return out + found if out else found
 
-    def _before(self, last: list[int], end: int) -> list[int]:
+    def _before(self, path: list[int], end: int) -> list[int]:
         """The tokens that lead to position ``end``."""
-        found, lengths = [], self._lengths
+        found = []
         while end > 0:
-            token = last[end]
+            token = self._last[path[end]]
             found.append(token)
-            end -= lengths[token]
+            end -= self._lengths[token]
         found.reverse()
         return found
 
-    def _settled(self, last: list[int], ways: tuple[tuple[int, int], ...]) -> int:
+    def _settled(self, path: list[int]) -> int:
         """The latest border that every open way passes: tokens before it are final."""
-        starts = {len(last) - 1 - self._depth[node] for _, node in ways}
+        starts = {len(path) - 1 - self._depth[node] for _, node in self._states[path[-1]]}
         while len(starts) > 1:
             furthest = max(starts)
             starts.remove(furthest)
-            starts.add(furthest - len(self.tokens[last[furthest]]))
+            starts.add(furthest - self._lengths[self._last[path[furthest]]])
         return starts.pop()
 
     def _reset(self) -> None:
         start = ((-1, _ROOT),)
         self._states = [start]
         self._numbers = {start: 0}
-        self._steps: dict[int, tuple[int, int]] = {}
-
-    def _step(self, at: int, byte: int) -> tuple[int, int]:
-        """Work out and remember the state after ``byte`` and the token that ends there."""
+        self._last = [-1]  # by state: the token that ends the text read
+        # Next states: a dense table for the bytes met first, a dictionary for
+        # others. The start is never a next state, so 0 stands for unknown.
+        self._table = array("i", bytes(4 * _COLUMNS))
+        self._column = [0] * 256
+        self._columns_used = 1
+        self._rare: dict[int, int] = {}
+
+    def _step(self, at: int, byte: int) -> int:
+        """Look up, or work out and remember, the state after ``byte``."""
+        known = self._rare.get(at << 8 | byte)
+        if known:
+            return known
         ways, found = [], -1
         for before, node in self._states[at]:
             node = self._children[node].get(byte)
@@ -145,8 +156,16 @@ class Transducer:
         number = self._numbers.setdefault(state, len(self._states))
         if number == len(self._states):
             self._states.append(state)
-        self._steps[at << 8 | byte] = number, found
-        return number, found
+            self._last.append(found)
+            self._table.extend(_NEW_ROW)
+        if not self._column[byte] and self._columns_used < _COLUMNS:
+            self._column[byte] = self._columns_used
+            self._columns_used += 1
+        if self._column[byte]:
+            self._table[at * _COLUMNS + self._column[byte]] = number
+        else:
+            self._rare[at << 8 | byte] = number
+        return number
 
     def _split(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge made ``token``; None for a single byte."""
@@ -258,11 +277,11 @@ def _blocks(text: str) -> Iterator[str]:
     yield text[start:]
 
 
-def decode_stream(tokens: list[bytes], ids: Iterable[np.ndarray]) -> Iterator[str]:
+def decode_stream(tokens: list[bytes], ids: Iterable[Iterable[int]]) -> Iterator[str]:
     """Text of a stream of id blocks, as soon as its characters are complete."""
     decoder = codecs.getincrementaldecoder("utf-8")(errors="replace")
     for block in ids:
-        yield decoder.decode(b"".join([tokens[i] for i in block.tolist()]))
+        yield decoder.decode(b"".join(map(tokens.__getitem__, block)))
     yield decoder.decode(b"", final=True)
 
 
@@ -309,6 +328,7 @@ def decode(token_ids: Column, ranks_path: str) -> Column:
     return decoded(token_ids)
 
 
-def _blocks_of(packed: bytes) -> Iterator[np.ndarray]:
-    ids = np.frombuffer(packed, dtype="<u4")
-    return (ids[i : i + _BLOCK_TOKENS] for i in range(0, len(ids), _BLOCK_TOKENS))
+def _blocks_of(packed: bytes) -> Iterator[tuple[int, ...]]:
+    for start in range(0, len(packed), 4 * _BLOCK_TOKENS):
+        block = packed[start : start + 4 * _BLOCK_TOKENS]
+        yield struct.unpack(f"<{len(block) // 4}I", block)
