@@ -234,6 +234,11 @@ def category_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.category_sentiment_share(apps, built_sums(spark, data_dir, apps))
 
 
+def sentiment_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linked reviews and their positive share per app and month of arrival."""
+    return M.sentiment_trend_monthly(tables.review_arrivals(spark, data_dir), built_apps(spark, data_dir))
+
+
 # ---- history trends ----
 
 def month_bucket(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from marketlens.functions import duckdb_sql as D
 from marketlens.functions import price_numeric, rounded_mean
 from marketlens.operators.apps import install_tier
-from marketlens.operators.reviews import review_sums
+from marketlens.operators.reviews import clean_review_columns, drop_missing, review_sums
+from marketlens.sources.tables import REVIEW_COLUMNS
 
 
 def app_performance(apps: DataFrame) -> DataFrame:
@@ -155,6 +156,22 @@ def category_sentiment_share(apps: DataFrame, linked: DataFrame) -> DataFrame:
     )
 
 
+def sentiment_trend_monthly(arrivals: DataFrame, apps: DataFrame) -> DataFrame:
+    """Per app id and month of arrival: linked reviews and the share that is positive.
+
+    A review delivered several times counts once, in the month it first
+    arrived. Reviews are counted per name before they meet the apps.
+    """
+    first = arrivals.groupBy(*REVIEW_COLUMNS).agg(F.min("arrived_at").alias("_arrived"))
+    month = F.trunc(F.col("_arrived").cast("date"), "month").alias("Month")
+    counts = drop_missing(first.select(*clean_review_columns(), month)).groupBy("App", "Month").agg(
+        F.count(F.lit(1)).alias("Review_Rows"), F.count(F.when(F.col("Sentiment") == "Positive", 1)).alias("_positive")
+    )
+    return counts.join(apps.select("App", "App_id"), "App").select(
+        "App_id", "App", "Month", "Review_Rows", (F.col("_positive") / F.col("Review_Rows")).alias("Positive_Share")
+    )
+
+
 # ---- reference SQL (DuckDB) over the raw tables, stating the same results ----
 
 def _apps_cte() -> str:
@@ -208,6 +225,15 @@ SENTIMENT_BY_INSTALL_TIER_SQL = f"""WITH {_linked_cte()}, tiered AS (
   SELECT Install_Tier, count(DISTINCT App_id)::BIGINT AS Apps, count(*)::BIGINT AS Review_Rows,
     {D.rounded_mean('Sentiment_Polarity')} AS Average_Polarity,
     {D.rounded_mean('Sentiment_Subjectivity')} AS Average_Subjectivity FROM tiered GROUP BY Install_Tier"""
+SENTIMENT_TREND_MONTHLY_SQL = f"""WITH {_apps_cte()}, firsts AS (
+  SELECT {", ".join(REVIEW_COLUMNS)}, min(arrived_at) AS arrived FROM review_arrivals GROUP BY {", ".join(REVIEW_COLUMNS)}
+), scored AS (
+  SELECT {D.norm_name('app')} AS App, sentiment, date_trunc('month', arrived)::DATE AS Month,
+    {D.sentiment_score('sentiment_polarity')} AS p, {D.sentiment_score('sentiment_subjectivity')} AS s FROM firsts)
+  SELECT a.App_id, a.App, r.Month, count(*)::BIGINT AS Review_Rows,
+    count(*) FILTER (WHERE r.sentiment = 'Positive') / count(*) AS Positive_Share
+  FROM scored r JOIN apps_clean a ON r.App = a.App
+  WHERE p IS NOT NULL AND NOT isnan(p) AND s IS NOT NULL AND NOT isnan(s) GROUP BY 1, 2, 3"""
 CATEGORY_SENTIMENT_SHARE_SQL = f"""WITH {_linked_cte()}, pairs AS (
   SELECT a.Category, l.Sentiment, count(*)::BIGINT AS Review_Rows
   FROM reviews_linked l JOIN apps_clean a USING (App_id) GROUP BY 1, 2)

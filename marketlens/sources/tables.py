@@ -27,6 +27,9 @@ REVIEW_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in RE
 LISTING_UPDATE_SCHEMA = T.StructType(
     LISTING_SCHEMA.fields + [T.StructField("batch_date", T.DateType(), True)]
 )
+REVIEW_ARRIVAL_SCHEMA = T.StructType(
+    REVIEW_SCHEMA.fields + [T.StructField("arrived_at", T.TimestampNTZType(), True)]
+)
 HISTORY_SCHEMA = T.StructType([
     T.StructField("app", T.StringType(), True),
     T.StructField("last_updated", T.DateType(), True),
@@ -39,6 +42,7 @@ SCHEMAS = {
     "app_listings": LISTING_SCHEMA,
     "user_reviews": REVIEW_SCHEMA,
     "listing_updates": LISTING_UPDATE_SCHEMA,
+    "review_arrivals": REVIEW_ARRIVAL_SCHEMA,
     "app_history": HISTORY_SCHEMA,
 }
 
@@ -73,3 +77,8 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing re-scrapes of a data folder."""
     return read_table(spark, data_dir, "listing_updates")
+
+
+def review_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews of a data folder that were delivered month by month."""
+    return read_table(spark, data_dir, "review_arrivals")

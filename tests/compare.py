@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-SOURCE_TABLES = ["app_listings", "user_reviews", "app_history", "listing_updates"]
+SOURCE_TABLES = ["app_listings", "user_reviews", "app_history", "listing_updates", "review_arrivals"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
