@@ -42,14 +42,14 @@ def test_personal_data_spans(spark):
     # Made-up contact data; 4111111111111111 is the well-known test card number.
     texts = [
         "😀 ann@example.org, 300.1.1.1 10.0.0.255, 4111 1111 1111 1111 +1 (555) 010-9999",
-        None, "", "a" * 30_000 + "@", "4111111111111112 1.2.3 a@b +12", "a.b@c.d.e%x@y.z 1.2.3.4.5.6.7.8",
+        None, "", "a" * 30_000 + "@", "4111111111111112, 1.2.3 a@b +12", "a.b@c.d.e%x@y.z 1.2.3.4.5.6.7.8",
     ]
     found = {r["doc_id"]: [(sanitize.KINDS[s["kind"]], s["start"], s["end"]) for s in r["spans"]] for r in sanitize.find_personal_data(_docs(spark, texts)).collect()}
     text = texts[0]
     spot = lambda kind, value: (kind, text.index(value), text.index(value) + len(value))
     assert found[0] == [spot("email", "ann@example.org"), spot("ip", "10.0.0.255"), spot("card", "4111 1111 1111 1111"), spot("phone", "+1 (555) 010-9999")]
     assert found[1] == found[2] == found[3] == found[4] == []
-    assert found[5] == [("email", 0, 9), ("email", 9, 14), ("ip", 15, 22), ("ip", 23, 30)]
+    assert found[5] == [("email", 0, 9), ("email", 9, 15), ("ip", 16, 23), ("ip", 24, 31)]
 
 
 def test_words_that_reveal_an_entity_are_removed(spark):
