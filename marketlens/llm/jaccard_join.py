@@ -44,6 +44,8 @@ FREQUENT_ONE_IN = 2000
 #: Each set also has a bitmap of this many bits, where a shingle flips one bit.
 #: Bitmaps differ in at most as many bits as their sets differ in shingles.
 BITMAP = 1024
+#: Bits of a second bitmap, made only for sets that are to be verified.
+WIDE_BITMAP = 16_384
 
 _CHUNK_SHINGLES = 1 << 21
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -74,6 +76,12 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(mixed)
 
 
+def bitmap(found: np.ndarray, size: int) -> bytes:
+    """``size`` bits, of which each shingle flips one."""
+    flips = np.bincount((found >> np.uint64(40)) % size, minlength=size)
+    return np.packbits(flips.astype(np.uint8) & 1).tobytes()
+
+
 def _frequent(docs: DataFrame, text_col: str) -> tuple[np.ndarray, np.ndarray]:
     """Frequent shingles, sorted, and how often each was seen."""
 
@@ -113,8 +121,7 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 found = shingles(text.as_py())
                 sizes.append(len(found))
                 nodes.append(xxhash.xxh3_64_intdigest(found.tobytes()) if len(found) else None)
-                flips = np.bincount((found >> np.uint64(40)) % BITMAP, minlength=BITMAP)
-                bitmaps.append(np.packbits(flips.astype(np.uint8) & 1).tobytes())
+                bitmaps.append(bitmap(found, BITMAP))
                 if len(common):
                     at = np.minimum(np.searchsorted(common, found), len(common) - 1)
                     found = found[np.argsort(np.where(common[at] == found, weight[at], 0), kind="stable")]
@@ -168,6 +175,14 @@ def _differing_bits(one: Column, other: Column) -> Column:
     return counted(one, other)
 
 
+def _wide_bits(sets: Column) -> Column:
+    @F.pandas_udf("binary")
+    def widened(packed):
+        return packed.map(lambda one: bitmap(np.frombuffer(one, np.uint64), WIDE_BITMAP))
+
+    return widened(sets)
+
+
 def _shared_shingles(one: Column, other: Column) -> Column:
     @F.pandas_udf("long")
     def counted(ones, others):
@@ -205,14 +220,20 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     def of(table: DataFrame, end: str) -> DataFrame:
         return table.select(*[F.col(c).alias(end if c == "node" else f"{c}_{end}") for c in table.columns])
 
+    def close(pairs: DataFrame) -> DataFrame:
+        """Pairs whose bitmaps leave enough shingles to share: the suffix filter."""
+        differ = pairs.select("a", "b", "total", _differing_bits(F.col("bits_a"), F.col("bits_b")).alias("differ"))
+        return differ.where((100 + SIMILAR) * F.col("differ") <= (100 - SIMILAR) * F.col("total")).select("a", "b", "total")
+
     def verify(pairs: DataFrame) -> DataFrame:
         both = pairs.join(of(sketches, "a"), "a").join(of(sketches, "b"), "b")
-        both = both.select("a", "b", (F.col("n_a") + F.col("n_b")).alias("total"), _differing_bits(F.col("bits_a"), F.col("bits_b")).alias("differ"))
-        near = work.keep(both.where((100 + SIMILAR) * F.col("differ") <= (100 - SIMILAR) * F.col("total")).select("a", "b", "total"))
+        near = work.keep(close(both.withColumn("total", F.col("n_a") + F.col("n_b"))))
         if near.isEmpty():
             return near.select("a", "b")
         sets = work.keep(_full_sets(docs, text_col, near.select(F.explode(F.array("a", "b")).alias("node")).distinct()))
-        full = near.join(of(sets, "a"), "a").join(of(sets, "b"), "b")
+        wide = work.keep(sets.select("node", _wide_bits(F.col("shingles")).alias("bits")))
+        closer = work.keep(close(near.join(of(wide, "a"), "a").join(of(wide, "b"), "b")))
+        full = closer.join(of(sets, "a"), "a").join(of(sets, "b"), "b")
         overlap = full.select("a", "b", "total", _shared_shingles(F.col("shingles_a"), F.col("shingles_b")).alias("overlap"))
         return overlap.where((100 + SIMILAR) * F.col("overlap") >= SIMILAR * F.col("total")).select("a", "b")
 
