@@ -98,3 +98,26 @@ def test_repeated_lines(spark):
     left = {r["doc_id"]: r["text"] for r in drop_lines(docs, repeats).collect()}
     assert left == {1: " ".join(changed) + "\n42\n\n42", 2: "Other line.", 3: "last", 4: None, 5: ""}
     assert repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_similar_lines_of_any_length_are_found(spark):
+    # Made-up lines, each with a copy in which up to a fifth of the words is changed, left out or new.
+    pick = random.Random(5)
+    vocabulary = ["".join(pick.choices("abcdefghij", k=4)) for _ in range(300)]
+    lines = []
+    for n in [4, 5, 6, 8, 10, 13, 15, 20, 24, 30, 45, 90] * 6:
+        line = pick.choices(vocabulary, k=n)
+        copy = list(line)
+        for _ in range(pick.randint(1, max(1, n // 5))):
+            at = pick.randrange(len(copy))
+            copy[at : at + pick.randint(0, 1)] = pick.choices(vocabulary, k=pick.randint(0, 1))
+        lines += [line, copy]
+    group = list(range(len(lines)))
+    for i, one in enumerate(lines):
+        for j in range(i):
+            if edit_similarity(one, lines[j]) >= 0.8:
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    want = {(i, g) for i, g in enumerate(group) if g != i}
+    assert len(want) > 50
+    assert {(r["doc_id"], r["kept_doc"]) for r in repeated_lines(docs).collect()} == want
