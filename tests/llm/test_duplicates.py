@@ -121,3 +121,10 @@ def test_similar_lines_of_any_length_are_found(spark):
     want = {(i, g) for i, g in enumerate(group) if g != i}
     assert len(want) > 50
     assert {(r["doc_id"], r["kept_doc"]) for r in repeated_lines(docs).collect()} == want
+
+
+def test_lines_with_other_numbers_stay(spark):
+    # Made-up table rows and log lines.
+    texts = ["Total 12\nTotal 9875\nTotal: 12", "3 of 40 parts left\n17 of 58 parts left", "run 7 ended well after one hour and ten minutes\nrun 8 ended well after one hour and ten minutes"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {tuple(r) for r in repeated_lines(docs).collect()} == {(0, 2, 0, 0), (2, 1, 2, 0)}
