@@ -6,36 +6,72 @@ ways, and single spaces instead of punctuation and line breaks. The digest of
 an entire document and of each of its lines is then looked up among the digests
 of known licence texts and one-line notices by a hash join.
 
-Known texts lie in ``license_texts/``; any other table of ``license`` and
-``text`` can be used. Null and empty texts match nothing, rows are independent,
+Known texts lie in ``license_texts/``, named by licence and, after ``_``, by
+edition. They are also known without their title, without the advice that
+follows the terms, and with older addresses. Notices are put together from the
+usual openings and the short and long names of each licence. Any other table of
+``license`` and ``text`` can be used. Null and empty texts match nothing, rows are independent,
 and an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Licences recognised by their one-line notices, and their full names.
+#: Licences recognised by their one-line notices, and names of each.
 NAMES = {
-    "0BSD": "BSD Zero Clause License",
-    "AGPL-3.0": "GNU Affero General Public License, Version 3",
-    "Apache-2.0": "Apache License, Version 2.0",
-    "BSD-2-Clause": "BSD 2-Clause License",
-    "BSD-3-Clause": "BSD 3-Clause License",
-    "BSL-1.0": "Boost Software License, Version 1.0",
-    "CC0-1.0": "Creative Commons Zero v1.0 Universal",
-    "CC-BY-4.0": "Creative Commons Attribution 4.0 International License",
-    "GPL-2.0": "GNU General Public License, Version 2",
-    "GPL-3.0": "GNU General Public License, Version 3",
-    "ISC": "ISC License",
-    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1",
-    "MIT": "MIT License",
-    "MPL-2.0": "Mozilla Public License, Version 2.0",
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD", "BSD 0-Clause License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0 License", "Apache License v2", "Apache 2", "Apache v2"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License", "2-Clause BSD License", "BSD 2-Clause \"Simplified\" License", "FreeBSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License", "3-Clause BSD License", "Modified BSD License", "BSD 3-Clause \"New\" or \"Revised\" License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0", "Boost Software License"],
+    "CC0-1.0": ["Creative Commons Zero v1.0 Universal", "CC0 1.0 Universal", "CC0", "Creative Commons Zero", "CC0 1.0 Universal Public Domain Dedication"],
+    "ISC": ["ISC License"],
+    "MIT": ["MIT License", "Expat License"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "Mozilla Public License, v. 2.0", "MPL v2.0", "MPLv2"],
+}
+for _short, _long, _versions in [
+    ("GPL", "General Public License", ["2.0", "3.0"]),
+    ("LGPL", "Lesser General Public License", ["2.1", "3.0"]),
+    ("AGPL", "Affero General Public License", ["3.0"]),
+]:
+    for _version in _versions:
+        _named = [
+            f"{name}{mark}{number}"
+            for name in [f"GNU {_long}", f"GNU {_short}", _short]
+            for mark in [" version ", " v", " ", "v"]
+            for number in {_version, _version.removesuffix(".0")}
+        ]
+        _later = [f"{name}{more}" for name in _named for more in [" or later", " or any later version", " or (at your option) any later version", " only"]]
+        NAMES[f"{_short}-{_version}"] = _named + _later + [f"{_short}-{_version}-only", f"{_short}-{_version}-or-later"]
+for _code, _terms in {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    for _version, _area in {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic"}.items():
+        _spelled = {_terms, _terms.replace("NonCommercial", "Non-Commercial").replace("ShareAlike", "Share-Alike").replace("NoDerivatives", "NoDerivs")}
+        _named = [f"{terms} {_version}{area}" for terms in _spelled for area in ["", f" {_area}"]]
+        _named += [f"Creative Commons {name}" for name in _named] + [f"Creative Commons {_code} {_version}"]
+        NAMES[f"CC-{_code}-{_version}"] = _named + [f"{name} (CC {_code} {_version})" for name in _named]
+
+SUBJECTS = ["", *(f"{this} is " for this in ["This work", "This project", "This software", "This program", "This library", "This package", "This code", "This file", "This document", "This text", "This content", "This repository", "It"])]
+OPENINGS = ["licensed under", "released under", "distributed under", "published under", "available under", "made available under"]
+ARTICLES = ["", "the ", "a ", "the terms of the "]
+
+#: Addresses in licence texts that differ between printings.
+ADDRESSES = {
+    "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301": ["59 Temple Place, Suite 330, Boston, MA 02111-1307", "675 Mass Ave, Cambridge, MA 02139"],
+    "https://": ["http://"],
+    "http://": ["https://"],
 }
-NOTICES = ["Licensed under the {name}", "This project is licensed under the {name}", "Released under the {name}", "SPDX-License-Identifier: {id}"]
 
 #: Words written in more than one way, and the way they are compared.
 SPELLINGS = {
@@ -60,11 +96,29 @@ def canonical(text: Column) -> Column:
     return F.trim(text)
 
 
+def _printings(text: str) -> set[str]:
+    """A licence text as it is commonly copied."""
+    text = re.sub(r"[^\S\n]+", " ", text)
+    title, _, body = text.strip().partition("\n\n")
+    found = {text, body} if len(title) < 200 else {text}
+    for whole in list(found):
+        terms, end, _ = whole.partition("END OF TERMS AND CONDITIONS")
+        found |= {terms, terms + end}
+    for address, others in ADDRESSES.items():
+        found |= {one.replace(address, other) for one in found for other in others}
+    return found
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """Full licence texts and one-line notices as ``license`` and ``text``."""
-    rows = [(path.stem, path.read_text()) for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))]
-    rows += [(id_, notice.format(name=name, id=id_)) for id_, name in NAMES.items() for notice in NOTICES]
-    return spark.createDataFrame(rows, "license string, text string")
+    paths = sorted((Path(__file__).parent / "license_texts").glob("*.txt"))
+    texts = [(path.stem.split("_")[0], text) for path in paths for text in sorted(_printings(path.read_text()))]
+    names = {(id_, name) for id_, names in NAMES.items() for name in [id_, *names]}
+    names |= {(id_, f"{name} License") for id_, name in names if not name.endswith("License")}
+    starts = [(subject + opening + " " + article,) for subject in SUBJECTS for opening in OPENINGS for article in ARTICLES]
+    notices = spark.createDataFrame(sorted(names), "license string, name string").crossJoin(F.broadcast(spark.createDataFrame(starts, "start string")))
+    tags = [(id_, f"SPDX-License-Identifier: {name}") for id_, names in NAMES.items() for name in [id_, *names] if " " not in name]
+    return spark.createDataFrame(texts + tags, "license string, text string").unionByName(notices.select("license", F.concat("start", "name").alias("text")))
 
 
 def find_licenses(docs: DataFrame, known: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -75,4 +129,4 @@ def find_licenses(docs: DataFrame, known: DataFrame | None = None, id_col: str =
     whole = docs.select(doc_id, F.lit(None).cast("int").alias("line"), canonical(text).alias("text"))
     lines = docs.where(F.contains(text, F.lit("\n"))).select(doc_id, F.posexplode(F.split(text, "\n", -1)).alias("line", "text"))
     units = whole.unionByName(lines.withColumn("text", canonical(F.col("text")))).where("text != ''")
-    return units.withColumn("digest", F.sha2("text", 256)).join(digests, "digest").select("doc_id", "line", "license")
+    return units.withColumn("digest", F.sha2("text", 256)).join(F.broadcast(digests), "digest").select("doc_id", "line", "license")

@@ -1,6 +1,7 @@
 """Spans found in whole texts against plain patterns, on made-up secrets and personal data."""
 
 import re
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -71,3 +72,18 @@ def test_licenses(spark):
     found = {tuple(r) for r in license_scan.find_licenses(_docs(spark, texts)).collect()}
     assert {(0, None, "MIT"), (1, 1, "Apache-2.0")} <= found
     assert {doc for doc, _, _ in found} <= {0, 1, 5} and (5, None, "ISC") not in found
+
+
+def test_usual_notices_and_long_license_texts(spark):
+    notices = {
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "This software is released under the MIT license": "MIT",
+        "# This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1",
+    }
+    folder = Path(license_scan.__file__).parent / "license_texts"
+    gpl, apache = (folder / "GPL-2.0.txt").read_text(), (folder / "Apache-2.0.txt").read_text()
+    texts = ["\n".join(["text", *notices, "Licensed under nothing"]), gpl, apache[: apache.index("APPENDIX")], gpl.replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place, Suite 330, Boston, MA 02111-1307")]
+    found = sorted((r["doc_id"], r["line"], r["license"]) for r in license_scan.find_licenses(_docs(spark, texts)).where("doc_id = 0 or line is null").collect())
+    assert found == [*((0, i, name) for i, name in enumerate(notices.values(), 1)), (1, None, "GPL-2.0"), (2, None, "Apache-2.0"), (3, None, "GPL-2.0")]
