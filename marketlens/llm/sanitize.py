@@ -2,15 +2,16 @@
 
 Four patterns find e-mail and IP addresses, payment cards (with their check
 digit) and phone numbers. Each value found is a protected entity. The corpus
-then tells how strongly a word near an entity reveals it: the pointwise mutual
-information of the two, as a share of the information in the entity itself,
-is 1 for a word that occurs nowhere else and 0 for an everyday one. Words above
-``REMOVE_FROM`` are removed, those above ``GENERALISE_FROM`` are replaced by
-what kind of word they are. Copies of one passage count as one observation, and
-a word needs ``MIN_CONTEXTS`` of them.
+then tells how strongly a word in the same document reveals it: the pointwise
+mutual information of the two over documents, as a share of the information in
+the entity itself, is 1 for a word that occurs nowhere else and 0 for an
+everyday one. Words above ``REMOVE_FROM`` are removed, those above
+``GENERALISE_FROM`` are replaced by what kind of word they are, wherever they
+stand in a document that holds the entity.
 
-Everything runs as built-in expressions. Only words next to entities are paired
-with them, so pairs grow with the entities found; word counts cover every text.
+Everything runs as built-in expressions. Only words of documents with entities
+are paired with them, and entities that occur in the same documents are paired
+once, since their words score alike; word counts cover every text.
 
 Positions count code points, ends are exclusive. Matches of one kind don't
 overlap, the leftmost wins, and a match that fails its test still uses up its
@@ -20,13 +21,11 @@ repeated rows and ids give repeated results; an empty table gives an empty one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.workspace import Workspace
 
-CONTEXT_WORDS = 4
-MIN_CONTEXTS = 2
 GENERALISE_FROM = 0.6
 REMOVE_FROM = 0.9
 
@@ -44,7 +43,7 @@ PATTERNS = {
 _BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9]|)"
 _WORD = r"\p{L}{3,}"
 
-SPANS = "array<struct<start:int,kind:int,end:int,value:string,context:string,before:string,after:string>>"
+SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
 def _digits(value: Column) -> Column:
@@ -73,18 +72,18 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """Where a pattern occurs: array of ``start``, ``end``, ``value`` and the text ``before`` and ``after``."""
+    """Where a pattern occurs: array of ``start``, ``end`` and ``value``."""
     pieces, values = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     cut = F.filter(
-        F.arrays_zip(pieces.alias("before"), values.alias("value"), F.slice(pieces, F.lit(2), F.size(pieces)).alias("after")),
+        F.arrays_zip(pieces.alias("before"), values.alias("value")),
         lambda part: part["value"].isNotNull(),
     )
-    place = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
+    place = "array<struct<start:int,end:int,value:string>>"
 
     def add(done: Column, part: Column) -> Column:
         start = done["at"] + F.length(part["before"])
         end = start + F.length(part["value"])
-        here = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"), part["before"].alias("before"), part["after"].alias("after"))
+        here = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(here)).alias("found"))
 
     placed = F.aggregate(cut, F.struct(F.lit(0).alias("at"), F.array().cast(place).alias("found")), add, lambda done: done["found"])
@@ -93,44 +92,42 @@ def matches(text: Column, pattern: str) -> Column:
 
 def _spans_of(text: Column, kind: str) -> Column:
     def span(match: Column) -> Column:
-        before = F.substring_index(match["before"], " ", -CONTEXT_WORDS - 1)
-        after = F.substring_index(match["after"], " ", CONTEXT_WORDS + 1)
-        return F.struct(
-            match["start"].alias("start"),
-            F.lit(KINDS.index(kind)).alias("kind"),
-            match["end"].alias("end"),
-            match["value"].alias("value"),
-            F.concat(before, F.lit("\n"), after).alias("context"),
-            before.alias("before"),
-            after.alias("after"),
-        )
+        return F.struct(match["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), match["end"].alias("end"), match["value"].alias("value"))
 
     valid = F.filter(matches(text, PATTERNS[kind]), lambda match: _valid(kind, match["value"]))
     return F.transform(valid, span).cast(SPANS)
 
 
 def personal_data(text: Column) -> Column:
-    """Spans of the four base kinds, with a few words of context on each side."""
+    """Spans of the four base kinds with their values."""
     text = F.coalesce(text, F.lit(""))
     return F.array_sort(F.concat(*[_spans_of(text, kind) for kind in PATTERNS]))
 
 
-def revealing_words(entities: DataFrame, docs: DataFrame, text_col: str) -> DataFrame:
-    """``(value, word, disclosure)`` of words that give an entity away.
+def words_at(texts: DataFrame) -> DataFrame:
+    """``(row, word, start, end)`` of every word of the texts ``(row, rest)``."""
+    parts = F.arrays_zip(F.split("rest", _WORD, -1).alias("gap"), F.regexp_extract_all("rest", F.lit(_WORD), F.lit(0)).alias("word"))
+    parts = texts.select("row", F.posexplode(parts).alias("at", "part")).select("row", "at", "part.*").where("word is not null")
+    end = F.sum(F.length("gap") + F.length("word")).over(Window.partitionBy("row").orderBy("at")).cast("int")
+    return parts.select("row", F.lower("word").alias("word"), (end - F.length("word")).alias("start"), end.alias("end"))
 
-    ``entities`` has one row per entity found, with ``value`` and ``context``.
+
+def revealing_words(entities: DataFrame, words: DataFrame, docs: DataFrame, text_col: str) -> DataFrame:
+    """``(row, word, disclosure)`` of words that give away an entity of their document.
+
+    ``entities`` has ``row`` and ``value``, ``words`` has ``row`` and ``word``.
     """
-    total = docs.count()
-    contexts = entities.groupBy("value", "context").agg(F.count("*").alias("docs"))
-    known = contexts.groupBy("value").agg(F.sum("docs").alias("value_docs"), F.count("*").alias("n")).where(F.col("n") >= MIN_CONTEXTS)
-    near = contexts.select("value", "docs", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("context"), F.lit(_WORD), F.lit(0)))).alias("word"))
-    pairs = near.groupBy("value", "word").agg(F.sum("docs").alias("both"), F.count("*").alias("n")).where(F.col("n") >= MIN_CONTEXTS)
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower(text_col), r"[^\p{L}]+"))).alias("word")).groupBy("word").agg(F.count("*").alias("word_docs"))
-    scored = pairs.drop("n").join(known.drop("n"), "value").join(words, "word")
-    shared = F.log2(F.col("both") * F.lit(float(total)) / (F.col("value_docs") * F.col("word_docs")))
-    own = F.log2(F.lit(float(total)) / F.col("value_docs"))
+    total = float(docs.count())
+    held = entities.select("row", "value").distinct()
+    places = held.groupBy("value").agg(F.count("*").alias("value_docs"), F.bit_xor(F.xxhash64("row")).alias("places"))
+    held = held.join(places, "value").select("row", "places", "value_docs").distinct()
+    both = held.join(words.select("row", "word").distinct(), "row").groupBy("places", "value_docs", "word").agg(F.count("*").alias("both"))
+    counts = docs.select(F.explode(F.array_distinct(F.split(F.lower(text_col), r"[^\p{L}]+"))).alias("word")).groupBy("word").agg(F.count("*").alias("word_docs"))
+    shared = F.log2(F.col("both") * total / (F.col("value_docs") * F.col("word_docs")))
+    own = F.log2(total / F.col("value_docs"))
     disclosure = F.when(own > 0, F.least(shared / own, F.lit(1.0))).otherwise(0.0)
-    return scored.select("value", "word", disclosure.alias("disclosure")).where(F.col("disclosure") >= GENERALISE_FROM)
+    telling = both.join(counts, "word").withColumn("disclosure", disclosure).where(F.col("disclosure") >= GENERALISE_FROM)
+    return telling.join(held, ["places", "value_docs"]).groupBy("row", "word").agg(F.max("disclosure").alias("disclosure"))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -139,25 +136,16 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ``kind`` is an index into ``KINDS``.
     """
     work = Workspace(docs.sparkSession, "sanitize")
-    based = work.keep(docs.select(F.col(id_col).alias("doc_id"), personal_data(F.col(text_col)).alias("found"), F.monotonically_increasing_id().alias("row")))
-    entities = based.where(F.size("found") > 0).select("row", F.explode("found").alias("at")).select("row", "at.*").withColumn("value", F.lower("value"))
-    telling = work.keep(revealing_words(entities, docs, text_col))
-
-    sides = entities.select(
-        "row",
-        "value",
-        F.explode(
-            F.array(
-                F.struct((F.col("start") - F.length("before")).alias("from"), F.col("before").alias("side")),
-                F.struct(F.col("end").alias("from"), F.col("after").alias("side")),
-            )
-        ).alias("near"),
-    )
-    words = sides.select("row", "value", "near.from", F.explode(matches(F.col("near.side"), _WORD)).alias("at"))
-    words = words.select("row", "value", F.lower("at.value").alias("word"), (F.col("from") + F.col("at.start")).alias("start"), (F.col("from") + F.col("at.end")).alias("end"))
+    found = docs.select(F.col(id_col).alias("doc_id"), personal_data(F.col(text_col)).alias("found"), F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"))
+    # The text around the entities, each blanked out so that positions stay.
+    blanked = F.aggregate("found", F.col("text"), lambda text, s: F.overlay(text, F.repeat(F.lit(" "), s["end"] - s["start"]), s["start"] + 1, s["end"] - s["start"]))
+    based = work.keep(found.select("doc_id", "found", "row", F.when(F.size("found") > 0, blanked).alias("rest")))
+    entities = based.select("row", F.explode("found").alias("at")).select("row", F.lower("at.value").alias("value"))
+    words = work.keep(words_at(based.where("rest is not null")))
+    telling = revealing_words(entities, words, docs, text_col)
+
     kind = F.when(F.col("disclosure") >= REMOVE_FROM, KINDS.index("removed")).otherwise(KINDS.index("general"))
-    added = words.join(telling, ["value", "word"]).groupBy("row", "start", "end").agg(F.max(kind).alias("kind"))
-    added = added.groupBy("row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("added"))
+    added = words.join(telling, ["row", "word"]).groupBy("row").agg(F.collect_list(F.struct("start", kind.alias("kind"), "end")).alias("added"))
 
     plain = F.transform("found", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
     none = F.array().cast("array<struct<start:int,kind:int,end:int>>")

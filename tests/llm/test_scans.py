@@ -87,3 +87,13 @@ def test_usual_notices_and_long_license_texts(spark):
     texts = ["\n".join(["text", *notices, "Licensed under nothing"]), gpl, apache[: apache.index("APPENDIX")], gpl.replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place, Suite 330, Boston, MA 02111-1307")]
     found = sorted((r["doc_id"], r["line"], r["license"]) for r in license_scan.find_licenses(_docs(spark, texts)).where("doc_id = 0 or line is null").collect())
     assert found == [*((0, i, name) for i, name in enumerate(notices.values(), 1)), (1, None, "GPL-2.0"), (2, None, "Apache-2.0"), (3, None, "GPL-2.0")]
+
+
+def test_names_far_from_an_entity_seen_once_are_removed(spark):
+    # A made-up person whose address stands in one text only, some sentences away from the name.
+    fillers = [f"the weather in town number {i} was fine and the people were glad about it" for i in range(60)]
+    text = "Quixworth was fine. " + "the people were glad about the weather in town. " * 4 + "quix@example.org was glad. the town and Quixworth"
+    docs = _docs(spark, [*fillers, text])
+    spans = sanitize.find_personal_data(docs)
+    clean = {r["doc_id"]: r["clean"] for r in docs.join(spans, "doc_id").select("doc_id", sanitize.redact(F.col("text"), F.col("spans")).alias("clean")).collect()}
+    assert clean == {**dict(enumerate(fillers)), 60: text.replace("Quixworth", "").replace("quix@example.org", "[email]")}
