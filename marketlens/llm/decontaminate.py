@@ -30,6 +30,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.workspace import Workspace
+
 K1, B = 1.2, 0.75
 #: Share of an item's own BM25 score that a passage must reach.
 RETRIEVE = 0.7
@@ -242,5 +244,6 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
 def drop_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a test item."""
-    leaked = find_leaks(docs, items, id_col, text_col).select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(leaked, id_col, "left_anti")
+    rows = Workspace(docs.sparkSession, "leaks").keep_numbered(docs, "row_number")
+    leaked = find_leaks(rows, items, "row_number", text_col).select(F.col("doc_id").alias("row_number")).distinct()
+    return rows.join(leaked, "row_number", "left_anti").select(*docs.columns)

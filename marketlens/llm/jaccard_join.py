@@ -246,6 +246,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with only the smallest id of each group of similar documents."""
-    others = similar_documents(docs, id_col, text_col).where("component_id != id").select(F.col("id").alias(id_col))
-    return docs.join(others.distinct(), id_col, "left_anti")
+    """``docs`` with one row of each group of similar documents, that of the smallest id.
+
+    Rows are told apart by number, so null and repeated ids are safe; a null id comes last.
+    """
+    rows = Workspace(docs.sparkSession, "near-copies").keep_numbered(docs, "row_number")
+    groups = similar_documents(rows, "row_number", text_col).select(F.col("id").alias("row_number"), "component_id")
+    members = rows.select("row_number", F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), "row_number").alias("place")).join(groups, "row_number")
+    kept = members.groupBy("component_id").agg(F.min("place").alias("first")).select("first.row_number")
+    return rows.join(kept, "row_number", "left_semi").select(*docs.columns)

@@ -13,6 +13,7 @@ import uuid
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.sources.store import shared_dir
 
@@ -36,6 +37,10 @@ class Workspace:
         kept._workspace_path = path
         return kept
 
+    def keep_numbered(self, df: DataFrame, column: str) -> DataFrame:
+        """``keep`` with a number for each row that stays the same in every later read."""
+        return self.keep(df.withColumn(column, F.monotonically_increasing_id()))
+
     def drop(self, kept: DataFrame) -> None:
         """Remove a table returned by ``keep`` that no later step reads."""
         self._remove(kept._workspace_path)

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 from marketlens.llm.components import connected_components
+from marketlens.llm.decontaminate import drop_leaks
 from marketlens.llm.exact_dedup import drop_duplicates, mark_duplicates
 from marketlens.llm.jaccard_join import drop_near_duplicates, similar_documents
 from marketlens.llm.line_dedup import drop_lines, edit_similarity, repeated_lines
@@ -128,3 +129,12 @@ def test_lines_with_other_numbers_stay(spark):
     texts = ["Total 12\nTotal 9875\nTotal: 12", "3 of 40 parts left\n17 of 58 parts left", "run 7 ended well after one hour and ten minutes\nrun 8 ended well after one hour and ten minutes"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {tuple(r) for r in repeated_lines(docs).collect()} == {(0, 2, 0, 0), (2, 1, 2, 0)}
+
+
+def test_rows_with_null_and_repeated_ids_are_dropped_one_by_one(spark):
+    copy, clean = "one two three four five six seven eight nine ten", "some other text that is like nothing else in this table"
+    docs = spark.createDataFrame([(None, copy), (7, copy), (7, copy), (9, copy), (9, clean), (None, None)], "doc_id long, text string")
+    rows = Counter(tuple(r) for r in drop_near_duplicates(docs).collect())
+    assert rows == Counter([(7, copy), (9, clean), (None, None)])
+    items = spark.createDataFrame([(1, copy, "")], "item_id long, question string, answer string")
+    assert Counter(tuple(r) for r in drop_leaks(docs, items).collect()) == Counter([(9, clean), (None, None)])
