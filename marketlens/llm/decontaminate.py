@@ -7,14 +7,15 @@ give themselves. Postings lie in blocks with their highest impact, so a
 block-max WAND search skips items that cannot reach the threshold; a first pass
 over the whole document drops passages whose rare words cannot lift any item
 that far. A hit counts only if most word sequences of both the item's question
-and its answer stand in the passage.
+and its answer stand in the passage. Items under ``MIN_WORDS`` words would match
+by chance that way, so all their words must stand there in one piece.
 
 The index is broadcast in blocks of at most ``ITEMS_PER_BLOCK`` items, and every
 document is searched against every block, so neither side has to fit anywhere.
 
-Words are runs of letters and digits in lower case. Documents and items without
-text match nothing, nor do items under ``MIN_WORDS`` words, which would match by
-chance. Repeated documents or items each give their own rows; a null id stays
+Words are runs of letters and digits in lower case, and single characters in
+scripts written without spaces. Documents and items without text match nothing.
+Repeated documents or items each give their own rows; a null id stays
 null. Empty tables give an empty result.
 """
 
@@ -46,7 +47,9 @@ MIN_STRIDE = 64
 _END = 1 << 62
 _ROUNDING = 1e-9
 
-_words = re.compile(r"[^\W_]+").findall
+#: Letters of Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = "\u0e01-\u0e30\u0e32\u0e33\u0e40-\u0e46\u0e81-\u0eb0\u0ec0-\u0ec6\u1000-\u102a\u1780-\u17b3\u3041-\u3096\u30a1-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_words = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]").findall
 
 
 def words(text: str | None) -> list[str]:
@@ -63,7 +66,7 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, str, str]]):
         parts = [(item, words(question), words(answer)) for item, question, answer in items]
-        self.items = [part for part in parts if len(part[1]) + len(part[2]) >= MIN_WORDS]
+        self.items = [part for part in parts if part[1] or part[2]]
         texts = [question + answer for _, question, answer in self.items]
         self.stride = max([MIN_STRIDE, *map(len, texts)])
         seen: dict[str, list[int]] = {}
@@ -145,7 +148,7 @@ class ItemIndex:
     def leaks(self, text: str | None) -> dict[int, tuple[float, float, float]]:
         """Items found in a text: best score, question overlap and answer overlap."""
         of = words(text)
-        if len(of) < MIN_WORDS or not self.items:
+        if not of or not self.items:
             return {}
         known = self.vocabulary.get
         terms = np.array([known(word, -1) for word in of])
@@ -157,6 +160,10 @@ class ItemIndex:
             there = None
             for i, score in self.search(distinct[distinct >= 0].tolist()):
                 _, question, answer = self.items[i]
+                if len(question) + len(answer) < MIN_WORDS:
+                    if f" {' '.join(question + answer)} " in f" {' '.join(of[cut])} ":
+                        found[i] = max(found.get(i, (0.0, 0.0, 0.0)), (score, 1.0, 1.0))
+                    continue
                 there = there or (set(of[cut]), sequences(of[cut]))
                 shares = [_found(part, *there) for part in (question, answer)]
                 if min(shares) >= OVERLAP:

@@ -64,3 +64,11 @@ def test_pipeline_keeps_one_clean_copy(spark, tmp_path):
     spark.createDataFrame([(0, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     kept = {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert kept == {*range(2, 40), 40, 41}
+
+
+def test_short_items_are_found_in_one_piece():
+    index = D.ItemIndex([(1, "What is the capital of Peru?", "Lima"), (2, "日本の首都はどこですか。", "東京"), (3, "", "")])
+    hits = lambda text: {index.items[i][0] for i in index.leaks(text)}
+    assert hits("Quiz: what is the capital of Peru? Lima. Next one") == {1}
+    assert hits("Lima is what the capital of Peru is") == set()
+    assert hits("問題。日本の首都はどこですか。東京。次") == {2}
