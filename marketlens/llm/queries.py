@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import byte_bpe, decontaminate, exact_dedup, jaccard_join, license_scan, line_dedup, quality, sanitize, secret_scan
+from marketlens.llm import byte_bpe, decontaminate, exact_dedup, jaccard_join, license_scan, line_dedup, prefix_trie, quality, sanitize, secret_scan
 
 #: Rank file of the byte-level vocabulary, inside the tokenizer folder.
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -106,3 +106,12 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document or line that is a known licence text or notice."""
     return license_scan.find_licenses(documents(spark, data_dir))
+
+
+def trie_nodes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every shared beginning of conversations, with a digest of the ids that end there."""
+    nodes, ends = prefix_trie.build_trie(turns, conversations)
+    return nodes.join(prefix_trie.end_digests(ends), ["depth", "conv_id"], "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("sha256", F.sha2(F.lit(b""), 256)).alias("ends_sha256"),
+    )
