@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import byte_bpe, decontaminate, exact_dedup, jaccard_join, license_scan, line_dedup, prefix_trie, quality, sanitize, secret_scan
+from marketlens.llm import byte_bpe, decontaminate, exact_dedup, jaccard_join, license_scan, line_dedup, pivot_join, prefix_trie, quality, sanitize, secret_scan
 
 #: Rank file of the byte-level vocabulary, inside the tokenizer folder.
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -115,3 +115,10 @@ def trie_nodes(turns: DataFrame, conversations: DataFrame | None = None) -> Data
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
         F.coalesce("sha256", F.sha2(F.lit(b""), 256)).alias("ends_sha256"),
     )
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links of every vector, the group it belongs to, and whether it stands for the group."""
+    vectors = spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")
+    found = pivot_join.similar_vectors(vectors).withColumnRenamed("id", "vec_id")
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
