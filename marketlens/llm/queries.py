@@ -11,10 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import byte_bpe, decontaminate, exact_dedup, jaccard_join, license_scan, line_dedup, pivot_join, prefix_trie, quality, sanitize, secret_scan
+from marketlens.llm import byte_bpe, decontaminate, exact_dedup, jaccard_join, license_scan, line_dedup, pivot_join, prefix_trie, quality, sanitize, secret_scan, token_alignment
 
 #: Rank file of the byte-level vocabulary, inside the tokenizer folder.
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
+#: The two tokenizers whose tokens are aligned.
+ALIGNED = ["byte_bpe_50k.json", "piece_bpe_32k.model"]
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,3 +124,9 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")
     found = pivot_join.similar_vectors(vectors).withColumnRenamed("id", "vec_id")
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers group in every document, and how usual their links are."""
+    paths = [os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name) for name in ALIGNED]
+    return token_alignment.align(documents(spark, data_dir), *paths).withColumnRenamed("id", "doc_id")
