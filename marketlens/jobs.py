@@ -9,18 +9,23 @@ table read back; the others return their result lazily.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import approx as X
 from marketlens.operators import apps as A
 from marketlens.operators import clusters as C
+from marketlens.operators import feedback as B
 from marketlens.operators import marts as M
 from marketlens.operators import merge as G
 from marketlens.operators import quality as Q
 from marketlens.operators import reports as R
 from marketlens.operators import reviews as V
 from marketlens.operators import trends as T
+from marketlens.operators import versions as S
+from marketlens.plans import monthly
 from marketlens.plans import pipeline as P
 from marketlens.sources import jdbc, landing, tables
 from marketlens.sources.store import TableStore
@@ -239,6 +244,44 @@ def sentiment_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.sentiment_trend_monthly(tables.review_arrivals(spark, data_dir), built_apps(spark, data_dir))
 
 
+def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures for every combination of dashboard filters; written as ``kpi_cube``."""
+    return _store(spark, data_dir).replace(M.kpi_cube(built_values(spark, data_dir)), "kpi_cube")
+
+
+# ---- listings over time, and what reviews say about them ----
+
+def listing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each listing stayed the same; written as ``listing_versions``."""
+    result = S.listing_versions(tables.listings(spark, data_dir), tables.listing_updates(spark, data_dir))
+    return _store(spark, data_dir).replace(result, "listing_versions")
+
+
+def reviews_at_listing_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arriving reviews with the listing as it stood that day."""
+    return S.reviews_at_listing_state(
+        tables.review_arrivals(spark, data_dir), tables.listings(spark, data_dir), tables.listing_updates(spark, data_dir)
+    )
+
+
+def update_sentiment_effect(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Review sentiment just before and just after each app update."""
+    return B.update_sentiment_effect(
+        tables.review_arrivals(spark, data_dir), tables.listings(spark, data_dir), tables.listing_updates(spark, data_dir), days
+    )
+
+
+def complaint_terms(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The words that most set each category's negative reviews apart."""
+    return B.complaint_terms(built_reviews(spark, data_dir), built_values(spark, data_dir), k)
+
+
+def rating_sentiment_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apps whose store rating is out of line with their reviews."""
+    apps = built_apps(spark, data_dir)
+    return B.rating_sentiment_gap(M.app_feature_table(apps, built_sums(spark, data_dir, apps)))
+
+
 # ---- history trends ----
 
 def month_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -397,6 +440,23 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.dashboard_refresh(_store(spark, data_dir), tables.listings(spark, data_dir), tables.reviews(spark, data_dir))
 
 
+def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the batch month by month over the folder's deliveries; one row per delivery and category.
+
+    Each run starts a store of its own under ``monthly/``. A review belongs to
+    the first delivery whose month ends after its arrival.
+    """
+    store = _store(spark, data_dir).child(f"monthly/{uuid.uuid4().hex}")
+    updates, arrivals = tables.listing_updates(spark, data_dir), tables.review_arrivals(spark, data_dir)
+    monthly.start(store, built_apps(spark, data_dir), tables.reviews(spark, data_dir))
+    seen = F.lit(True)
+    for (batch_date,) in updates.select("batch_date").distinct().orderBy("batch_date").collect():
+        due = F.col("arrived_at") < F.add_months(F.trunc(F.lit(batch_date), "month"), 1).cast("timestamp_ntz")
+        monthly.refresh(store, batch_date, updates.where(F.col("batch_date") == F.lit(batch_date)), arrivals.where(due & seen))
+        seen = ~due
+    return monthly.snapshots(store)
+
+
 # ---- sinks ----
 
 def typed_table_load(spark: SparkSession, data_dir: str, url: str | None = None, properties: dict | None = None) -> DataFrame:

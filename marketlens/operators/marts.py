@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import duckdb_sql as D
-from marketlens.functions import price_numeric, rounded_mean
+from marketlens.functions import decimal_of, price_numeric, rounded_mean
 from marketlens.operators.apps import install_tier
 from marketlens.operators.reviews import clean_review_columns, drop_missing, review_sums
 from marketlens.sources.tables import REVIEW_COLUMNS
@@ -172,6 +172,32 @@ def sentiment_trend_monthly(arrivals: DataFrame, apps: DataFrame) -> DataFrame:
     )
 
 
+#: Dashboard filters that figures are precomputed for.
+CUBE_COLUMNS = ["Category", "Type", "Content_rating", "Install_Tier"]
+
+
+def kpi_cube(apps: DataFrame) -> DataFrame:
+    """The headline figures for every combination of dashboard filters, with all subtotals.
+
+    ``Grouped_By`` names the columns a row is grouped by, so a NULL label differs
+    from a subtotal. Apps are summed per finest combination first; the sixteen
+    groupings then work on these few rows.
+    """
+    rating = decimal_of(F.col("Rating"))
+    finest = apps.withColumn("Install_Tier", install_tier(F.col("Installs"))).groupBy(*CUBE_COLUMNS).agg(
+        F.count(F.lit(1)).alias("apps"), F.count(rating).alias("rated"), F.sum(rating).alias("rating"),
+        F.sum("Installs").alias("installs"), F.sum("Reviews").alias("reviews"),
+    )
+    cube = finest.cube(*CUBE_COLUMNS).agg(
+        F.concat_ws(",", *[F.when(F.grouping(c) == 0, c) for c in CUBE_COLUMNS]).alias("Grouped_By"),
+        F.sum("apps").alias("Total_Apps"),
+        F.round(F.sum("rating") / F.sum("rated"), 2).cast("double").alias("Average_Rating"),
+        F.sum("installs").alias("Total_Installs"),
+        F.sum("reviews").alias("Total_Reviews"),
+    )
+    return cube.where("Total_Apps > 0").select("Grouped_By", *CUBE_COLUMNS, "Total_Apps", "Average_Rating", "Total_Installs", "Total_Reviews")
+
+
 # ---- reference SQL (DuckDB) over the raw tables, stating the same results ----
 
 def _apps_cte() -> str:
@@ -264,3 +290,18 @@ def top_apps_per_category(apps: DataFrame, k: int = 10, salts: int = 32) -> Data
     rank = F.row_number().over(Window.partitionBy("Category").orderBy(*order))
     ranked = candidates.select("Category", rank.cast("int").alias("Rank"), "App_id", "App", "Installs", "Reviews")
     return ranked.where(F.col("Rank") <= k)
+
+
+def _kpi_cube_sql() -> str:
+    from itertools import combinations
+
+    def grouped(columns: tuple[str, ...]) -> str:
+        shown = ", ".join(c if c in columns else f"NULL::VARCHAR AS {c}" for c in CUBE_COLUMNS)
+        by = f"GROUP BY {', '.join(columns)}" if columns else "HAVING count(*) > 0"
+        return f"SELECT '{','.join(columns)}' AS Grouped_By, {shown}, count(*)::BIGINT AS Total_Apps, {_TREND_SQL} FROM tiered {by}"
+
+    sets = [columns for size in range(5) for columns in combinations(CUBE_COLUMNS, size)]
+    return f"WITH {_apps_cte()}, tiered AS (SELECT *, {_TIER_SQL} AS Install_Tier FROM apps_clean)\n" + "\nUNION ALL ".join(map(grouped, sets))
+
+
+KPI_CUBE_SQL = _kpi_cube_sql()
