@@ -18,6 +18,7 @@ from marketlens.operators import approx as X
 from marketlens.operators import apps as A
 from marketlens.operators import clusters as C
 from marketlens.operators import feedback as B
+from marketlens.operators import forecast
 from marketlens.operators import marts as M
 from marketlens.operators import merge as G
 from marketlens.operators import quality as Q
@@ -328,6 +329,12 @@ def category_install_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.category_install_growth(tables.history(spark, data_dir), built_apps(spark, data_dir))
 
 
+def install_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Installs per category forecast for the last three months and the next three; the series is stored."""
+    series = forecast.category_months(tables.history(spark, data_dir), built_apps(spark, data_dir))
+    return forecast.install_forecast(_store(spark, data_dir).replace(series, "category_months"))
+
+
 # ---- dashboard panels ----
 
 def _performance(spark, data_dir):

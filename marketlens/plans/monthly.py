@@ -35,7 +35,7 @@ from marketlens.streaming.reviews import row_digest, write_batch
 def start(store: TableStore, apps: DataFrame, reviews: DataFrame) -> None:
     """Store the clean app table and the reviews from before the first delivery."""
     start_log(apps, store, "apps")
-    _add_reviews(store, reviews, 0)
+    _add_reviews(store, reviews, table_after(store, "apps", 0), 0)
 
 
 def refresh(store: TableStore, batch_date: dt.date, updates: DataFrame, arrivals: DataFrame) -> None:
@@ -46,8 +46,9 @@ def refresh(store: TableStore, batch_date: dt.date, updates: DataFrame, arrivals
     """
     batch = batch_number(batch_date)
     merge_batch(updates, store, "apps", batch)
-    _add_reviews(store, arrivals, batch)
-    apps, sums = table_after(store, "apps", batch), _linked_sums(store, batch)
+    apps = store.replace(table_after(store, "apps", batch), f"apps_clean/{batch}")
+    _add_reviews(store, arrivals, apps, batch)
+    sums = store.replace(_linked_sums(store, apps, batch), f"linked_sums/{batch}")
     build_marts(store.child(f"marts/{batch}"), apps, sums)
     write_batch(category_snapshot(apps, sums).select(F.lit(batch_date).alias("Batch_Date"), "*"), store.path("snapshots"), batch)
 
@@ -60,7 +61,7 @@ def snapshots(store: TableStore) -> DataFrame:
 def clean_tables(store: TableStore, batch_date: dt.date) -> dict[str, DataFrame]:
     """The three clean tables as they stood after a delivery."""
     batch = batch_number(batch_date)
-    apps = table_after(store, "apps", batch)
+    apps = store.read(f"apps_clean/{batch}")
     # A name that lost ids when its listings were merged keeps the links of the id that stayed.
     linked = _up_to(store, "links", batch).join(apps.select("App_id", "App"), ["App_id", "App"], "left_semi")
     return {
@@ -88,7 +89,7 @@ def _up_to(store: TableStore, table: str, batch: int) -> DataFrame:
     return store.read(table).where(F.col("batch") <= batch)
 
 
-def _add_reviews(store: TableStore, raw: DataFrame, batch: int) -> None:
+def _add_reviews(store: TableStore, raw: DataFrame, apps: DataFrame, batch: int) -> None:
     """Store the reviews that no earlier delivery had, link them, and sum them."""
     new = raw.select(*REVIEW_COLUMNS, row_digest(REVIEW_COLUMNS).alias("raw_row")).dropDuplicates(["raw_row"])
     if batch:
@@ -96,20 +97,18 @@ def _add_reviews(store: TableStore, raw: DataFrame, batch: int) -> None:
     write_batch(new.select(*clean_review_columns(), "raw_row"), store.path("reviews"), batch)
     new = store.read(f"reviews/batch={batch}")
 
-    apps = table_after(store, "apps", batch)
     links = link_reviews(new, apps)
     if batch:
         before = table_after(store, "apps", batch - 1)
         first_listed = apps.join(before.select("App").distinct(), "App", "left_anti")
         links = links.unionByName(link_reviews(_up_to(store, "reviews", batch - 1), first_listed))
-    write_batch(links, store.path("links"), batch)
-    write_batch(review_sums(drop_missing(new), "App", "Sentiment"), store.path("sums"), batch)
+    store.replace_all({f"links/batch={batch}": links, f"sums/batch={batch}": review_sums(drop_missing(new), "App", "Sentiment")})
 
 
-def _linked_sums(store: TableStore, batch: int) -> DataFrame:
+def _linked_sums(store: TableStore, apps: DataFrame, batch: int) -> DataFrame:
     """Sums of all deliveries per app id, name and label."""
     sums = _up_to(store, "sums", batch).groupBy("App", "Sentiment").agg(*[F.sum(c).alias(c) for c in SUMS])
-    return sums.join(table_after(store, "apps", batch).select("App", "App_id"), "App")
+    return sums.join(apps.select("App", "App_id"), "App")
 
 
 # ---- reference SQL (DuckDB) over the raw tables, stating the same results ----

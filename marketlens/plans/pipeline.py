@@ -37,14 +37,13 @@ def build_clean_layer(store: TableStore, listings: DataFrame, reviews: DataFrame
 
 def build_marts(store: TableStore, apps: DataFrame, linked: DataFrame) -> dict[str, DataFrame]:
     """Write the five marts from the stored clean app and linked review tables."""
-    built = {
+    return store.replace_all({
         "app_performance": M.app_performance(apps),
         "user_sentiment": M.user_sentiment(linked),
         "sentiment_distribution": M.sentiment_distribution(linked),
         "category_analysis": M.category_analysis(apps),
         "market_trends": M.market_trends(apps),
-    }
-    return {name: store.replace(df, name) for name, df in built.items()}
+    })
 
 
 def _counts(store: TableStore, names) -> DataFrame:

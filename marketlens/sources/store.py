@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -89,6 +90,11 @@ class TableStore:
         writer.parquet(self.path(name))
         return self.read(name)
 
+    def replace_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """``replace`` for tables that don't depend on each other, written side by side."""
+        with ThreadPoolExecutor(max(1, len(tables))) as pool:
+            return dict(zip(tables, pool.map(lambda name: self.replace(tables[name], name), tables)))
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
