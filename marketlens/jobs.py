@@ -19,9 +19,11 @@ from marketlens.operators import apps as A
 from marketlens.operators import clusters as C
 from marketlens.operators import feedback as B
 from marketlens.operators import forecast
+from marketlens.operators import levels
 from marketlens.operators import marts as M
 from marketlens.operators import merge as G
 from marketlens.operators import quality as Q
+from marketlens.operators import repair
 from marketlens.operators import reports as R
 from marketlens.operators import reviews as V
 from marketlens.operators import trends as T
@@ -335,6 +337,17 @@ def install_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.install_forecast(_store(spark, data_dir).replace(series, "category_months"))
 
 
+def install_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which an app's installs moved to a lasting new level."""
+    return levels.install_level_shifts(tables.history(spark, data_dir))
+
+
+def trend_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published version of the monthly app totals; stored with a folder per publication."""
+    result = levels.trend_restatements(tables.history(spark, data_dir))
+    return _store(spark, data_dir).replace(result, "trend_restatements", ["Published"]).select(*result.columns)
+
+
 # ---- dashboard panels ----
 
 def _performance(spark, data_dir):
@@ -507,6 +520,12 @@ def upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- load checks ----
 
+def listing_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw listings with slid fields moved back and missing values filled; written as ``listings_repaired``."""
+    result = repair.repair_listings(tables.listings(spark, data_dir), tables.listing_updates(spark, data_dir))
+    return _store(spark, data_dir).replace(result, "listings_repaired")
+
+
 def _checked(spark: SparkSession, data_dir: str, tagged: DataFrame, name: str) -> DataFrame:
     """Write valid rows to ``<name>_checked`` and invalid ones to ``<name>_quarantine``; return both."""
     store = _store(spark, data_dir)
