@@ -66,6 +66,11 @@ def built_sums(spark: SparkSession, data_dir: str, apps: DataFrame | None = None
     return V.linked_sums(built_reviews(spark, data_dir), apps if apps is not None else built_apps(spark, data_dir))
 
 
+def built_name_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linked reviews summed per name and label, without numbering the apps (not written)."""
+    return V.named_sums(built_reviews(spark, data_dir), built_values(spark, data_dir))
+
+
 # ---- clean layer ----
 
 def clean_apps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +188,7 @@ def user_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write linked-review counts per app name and label."""
-    result = M.sentiment_distribution(built_sums(spark, data_dir))
+    result = M.sentiment_distribution(built_name_sums(spark, data_dir))
     return _store(spark, data_dir).replace(result, "sentiment_distribution")
 
 
@@ -417,7 +422,7 @@ def report_review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_app_sentiments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel: every app name and label with its review count."""
-    return R.report_app_sentiments(M.sentiment_distribution(built_sums(spark, data_dir)))
+    return R.report_app_sentiments(M.sentiment_distribution(built_name_sums(spark, data_dir)))
 
 
 def report_app_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -427,7 +432,7 @@ def report_app_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel: app names per sentiment label."""
-    return R.report_sentiment_share(M.sentiment_distribution(built_sums(spark, data_dir)))
+    return R.report_sentiment_share(M.sentiment_distribution(built_name_sums(spark, data_dir)))
 
 
 def report_polarity_subjectivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -602,6 +607,15 @@ def polarity_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store(spark, data_dir).replace(result, "polarity_predictions")
 
 
+def app_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apps grouped into market segments; their scaled figures are stored as ``segment_features``."""
+    from marketlens.operators import segments
+
+    store, apps = _store(spark, data_dir), built_apps(spark, data_dir)
+    features = M.app_feature_table(apps, built_sums(spark, data_dir, apps)).join(apps.select("App_id", "Price"), "App_id")
+    return segments.app_segments(store.replace(segments.segment_features(features), "segment_features"))
+
+
 def rating_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted ratings of held-out and unrated apps, from the app feature table."""
     from marketlens.operators import models

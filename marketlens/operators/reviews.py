@@ -116,6 +116,17 @@ def linked_sums(clean: DataFrame, apps: DataFrame) -> DataFrame:
     return sums.join(apps.select("App", "App_id"), "App").select("App_id", "App", "Sentiment", *SUMS)
 
 
+def named_sums(clean: DataFrame, apps: DataFrame) -> DataFrame:
+    """``linked_sums`` per name and label, for results that don't show ids.
+
+    A review counts once for every listing of its name, so only the number of
+    listings matters and ``apps`` needs no ids.
+    """
+    listed = apps.groupBy("App").agg(F.count(F.lit(1)).alias("Listings"))
+    sums = review_sums(drop_missing(clean), "App", "Sentiment").join(listed, "App")
+    return sums.select("App", "Sentiment", *[(F.col(c) * F.col("Listings")).alias(c) for c in SUMS])
+
+
 def flag_outliers(clean: DataFrame) -> DataFrame:
     """Flag scores outside [-1, 1] (polarity) or [0, 1] (subjectivity); missing is not an outlier."""
 
