@@ -3,13 +3,16 @@
 Iterative operators cut their lineage by writing each step as Parquet and
 reading it back, so a lost executor only costs the step under way. Tables live
 under ``spark.checkpoint.dir``, are dropped as soon as a later step replaces
-them, and the rest goes when the Python process ends.
+them, and the rest goes when the Python process ends, or before that at the end of
+a ``with released():`` block around its use.
 """
 
 from __future__ import annotations
 
 import atexit
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +21,19 @@ from pyspark.sql import functions as F
 from marketlens.sources.store import shared_dir
 
 
+#: Workspaces that still have tables.
+_open: list[Workspace] = []
+
+
+@contextmanager
+def released() -> Iterator[None]:
+    """Remove all tables of the workspaces opened inside, once what they lead to is stored."""
+    before = len(_open)
+    yield
+    while len(_open) > before:
+        _open.pop().clear()
+
+
 class Workspace:
     """A private folder of Parquet tables."""
 
@@ -25,7 +41,8 @@ class Workspace:
         self.spark = spark
         self.root = f"{shared_dir(spark)}/llm-{purpose}-{uuid.uuid4().hex}"
         self._made = 0
-        atexit.register(self._remove, self.root)
+        _open.append(self)
+        atexit.register(self.clear)
 
     def keep(self, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write ``df`` and return it read back."""
@@ -45,6 +62,10 @@ class Workspace:
         """Remove a table returned by ``keep`` that no later step reads."""
         self._remove(kept._workspace_path)
 
+    def clear(self) -> None:
+        """Remove all tables."""
+        self._remove(self.root)
+
     def _remove(self, path: str) -> None:
         if SparkContext._active_spark_context is None:
             return
