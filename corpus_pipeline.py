@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import byte_bpe, decontaminate, exact_dedup, jaccard_join, quality
 from marketlens.llm.queries import BYTE_VOCABULARY, benchmark_items, documents
-from marketlens.llm.workspace import Workspace
+from marketlens.llm.workspace import Workspace, released
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,6 +53,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     work = Workspace(spark, "pipeline")
     docs = documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = work.keep(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        with released():
+            kept = work.keep(stage(spark, docs, sf_dir))
+        if number:
+            work.drop(docs)
+        docs = kept
     return docs
