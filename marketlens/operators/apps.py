@@ -15,7 +15,7 @@ from marketlens.functions import (
     size_bytes,
     update_date,
 )
-from marketlens.operators.ids import dense_ids
+from marketlens.operators.ids import key_ids
 from marketlens.sources.tables import LISTING_COLUMNS
 
 # Clean listing columns, in table order.
@@ -73,7 +73,7 @@ def dedup_apps(listings: DataFrame, normalize_first: bool = False) -> DataFrame:
 
 def assign_app_id(deduped: DataFrame, ranges: int | None = None) -> DataFrame:
     """Add ``App_id`` 1..n in ascending byte order of the raw ``app`` (NULL last)."""
-    return dense_ids(deduped, [F.col("app").asc_nulls_last()], "App_id", 1, ranges)
+    return key_ids(deduped, "app", ranges=ranges)
 
 
 def standardize_columns(with_ids: DataFrame) -> DataFrame:
@@ -112,8 +112,8 @@ def clean_apps(
     """
     deduped = dedup_apps(listings, normalize_first)
     if normalize_first:
-        keyed = deduped.withColumn("_key", normalize_name(F.col("app")))
-        with_ids = dense_ids(keyed, [F.col("_key").asc_nulls_last()], "App_id", 1, ranges)
+        keyed = deduped.withColumn("_name", normalize_name(F.col("app")))
+        with_ids = key_ids(keyed, "_name", ranges=ranges)
     else:
         with_ids = assign_app_id(deduped, ranges)
     return with_ids.select("App_id", *typed_listing_columns(nan_as_null))

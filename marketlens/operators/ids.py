@@ -2,13 +2,12 @@
 
 A global ``row_number()`` over an unpartitioned window moves every row into
 one task. Instead the rows are range-partitioned on the key, each range is
-sorted and numbered inside its own partition (no further shuffle), and a
-tiny table of per-range offsets (one row per range, so its size is bounded
-by the partition count) is broadcast back.
-The ranges are materialised once with a reliable checkpoint, so the counts
-and the numbering see the same split even if the range sample would differ
-on a second evaluation. The ids depend only on the key order, never on the
-split.
+numbered by itself, and a tiny table of per-range offsets (one row per range, so
+its size is bounded by the partition count) is broadcast back.
+The ranges are stored once on shared storage, so the counts and the numbering
+see the same split even if the range sample would differ on a second evaluation;
+the files are removed when the program ends. The ids depend only on the key
+order, never on the split.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.sources.store import shared_dir
+from marketlens.sources.store import scratch_table
 
 
 def _range_count(df: DataFrame, ranges: int | None) -> int:
@@ -38,24 +37,20 @@ def dense_ids(
     to be reproducible. ``start`` may be a literal or a one-row column
     expression such as a scalar subquery result already joined in.
     """
-    shared_dir(df.sparkSession)
     n = _range_count(df, ranges)
-    bucketed = (
-        df.repartitionByRange(n, *order)
-        .withColumn("_range", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    bucketed = scratch_table(df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()))
     sizes = bucketed.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    # The checkpoint keeps one range per partition, so a local sort orders each
-    # range, and a row's position in its partition is its rank in the range:
-    # the partition index sits in the upper bits of monotonically_increasing_id.
-    ranked = bucketed.sortWithinPartitions(*order).withColumn(
-        "_position", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    )
+    position = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
     first = start if isinstance(start, Column) else F.lit(start)
-    numbered = ranked.join(F.broadcast(offsets), "_range").withColumn(
+    numbered = bucketed.withColumn("_position", position).join(F.broadcast(offsets), "_range").withColumn(
         id_col, (first + F.col("_offset") + F.col("_position")).cast("bigint")
     )
     return numbered.drop("_range", "_offset", "_position")
+
+
+def key_ids(df: DataFrame, key: str, id_col: str = "App_id", start: int = 1, ranges: int | None = None) -> DataFrame:
+    """``df`` with ids in byte order of its unique column ``key``, NULL last. Only the keys are stored and sorted."""
+    numbered = dense_ids(df.select(F.col(key).alias("_key")), [F.col("_key").asc_nulls_last()], id_col, start, ranges)
+    return df.join(numbered, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")

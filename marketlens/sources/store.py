@@ -10,11 +10,14 @@ The store lives on shared storage: by default under the session's
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import os
 import tempfile
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import SparkContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,6 +48,21 @@ def _ensure_checkpoint_dir(spark: SparkSession, configured: str) -> None:
         spark.sparkContext.setCheckpointDir(configured)
 
 
+def scratch_table(df: DataFrame) -> DataFrame:
+    """``df`` stored in the shared folder and read back; its files go when the program ends."""
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/scratch-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    atexit.register(_remove, spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    if SparkContext._active_spark_context is not None:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def source_key(data_dir: str) -> str:
     """A stable folder name for the tables derived from one source folder."""
     base = os.path.basename(data_dir.rstrip("/")) or "data"
