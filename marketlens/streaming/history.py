@@ -5,9 +5,8 @@ instant of the month following its ``last_updated`` month plus a lateness
 allowance (30 days by default). Late rows go to a side table; on-time rows
 are deduplicated and summed per (app, month).
 
-Deduplication keeps the row's ``loaded_at`` in its key under a watermark of the
-same allowance, so its state for old rows is dropped once the stream has moved
-past them; files may arrive out of order by as much. Totals are kept in Spark
+Rows are known again by a 32-byte digest in Spark's state, whatever the order in
+which files arrive, so every on-time row is counted. Totals are kept in Spark
 state per (app, month). Each micro-batch writes the totals that it changed into
 a folder of its own, and readers take the latest of each key, so nothing is
 overwritten in place. A month whose allowance has passed (the stream has seen an
@@ -21,7 +20,8 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import normalize_name
 from marketlens.sources.tables import HISTORY_COLUMNS, HISTORY_SCHEMA
-from marketlens.streaming.reviews import latest_rows, row_digest, write_batch
+from marketlens.streaming.reviews import current_rows, row_digest, write_batch, write_changes
+
 
 def history_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """History increments read as a stream from the Parquet files of ``source_dir``."""
@@ -63,7 +63,7 @@ def late_rows(stream: DataFrame, sink_dir: str, checkpoint_dir: str, lateness_da
 
 def read_totals(spark: SparkSession, table_dir: str, up_to: int | None = None) -> DataFrame:
     """Current totals per (App, Month), or as they were after micro-batch ``up_to``."""
-    return latest_rows(spark, table_dir, ["App", "Month"], up_to).drop("_seen")
+    return current_rows(spark, table_dir, ["App", "Month"], up_to).drop("_seen")
 
 
 def _add_totals(table_dir: str, lateness_days: int):
@@ -75,9 +75,11 @@ def _add_totals(table_dir: str, lateness_days: int):
 
     def add(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(batch, table_dir, batch_id)
-        arrivals = spark.read.parquet(table_dir).where(F.col("batch") <= batch_id)
-        seen = arrivals.agg(
+        write_changes(batch, table_dir, batch_id, ["App", "Month"])
+        arrivals, seen = f"{table_dir}_arrivals", F.max("_seen").alias("_seen")
+        write_batch(spark.read.parquet(f"{table_dir}/batch={batch_id}").agg(seen), arrivals, batch_id)
+        latest = spark.read.parquet(arrivals).where(F.col("batch") <= batch_id)
+        seen = latest.agg(
             F.max(F.when(F.col("batch") < batch_id, F.col("_seen"))).alias("before"), F.max("_seen").alias("now")
         ).first()
         deadline = F.to_timestamp(F.add_months(F.col("Month"), 1)) + F.make_dt_interval(F.lit(lateness_days))
@@ -98,9 +100,8 @@ def monthly_totals(stream: DataFrame, table_dir: str, checkpoint_dir: str, laten
     """
     on_time = stream.select(*HISTORY_COLUMNS).where(~is_late(lateness_days))
     distinct = (
-        on_time.withWatermark("loaded_at", f"{lateness_days} days")
-        .withColumn("_row", row_digest(HISTORY_COLUMNS))
-        .dropDuplicates(["_row", "loaded_at"])
+        on_time.withColumn("_row", row_digest(HISTORY_COLUMNS))
+        .dropDuplicates(["_row"])
     )
     totals = distinct.groupBy(
         normalize_name(F.col("app")).alias("App"), month_start(F.col("last_updated")).alias("Month")

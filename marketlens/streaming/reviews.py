@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.reviews import clean_review_columns, drop_missing
+from marketlens.sources.store import read_or_none
 from marketlens.sources.tables import REVIEW_COLUMNS, REVIEW_SCHEMA
 
 
@@ -68,9 +69,9 @@ def write_batch(batch: DataFrame, table_dir: str, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
 
 
-def latest_rows(spark: SparkSession, table_dir: str, keys: list[str], up_to: int | None = None) -> DataFrame:
+def latest_rows(spark: SparkSession, table_dir: str, keys: list[str], up_to: int | None = None, since: int = 0) -> DataFrame:
     """For each key the row of the latest micro-batch that changed it."""
-    rows = spark.read.parquet(table_dir)
+    rows = spark.read.parquet(table_dir).where(F.col("batch") >= since)
     if up_to is not None:
         rows = rows.where(F.col("batch") <= up_to)
     values = [c for c in rows.columns if c not in (*keys, "batch")]
@@ -78,9 +79,34 @@ def latest_rows(spark: SparkSession, table_dir: str, keys: list[str], up_to: int
     return latest.select(*keys, "_latest.*")
 
 
+#: Every so many micro-batches a folder holds the whole table, so readers never open more folders than that.
+WHOLE_EVERY = 64
+
+
+def write_changes(changes: DataFrame, table_dir: str, batch_id: int, keys: list[str]) -> None:
+    """Write the rows that a micro-batch changed; now and then with all others.
+
+    Folders before the last whole one are no longer read and may be deleted.
+    """
+    before = read_or_none(changes.sparkSession, table_dir) if batch_id % WHOLE_EVERY == 0 else None
+    if before is not None:
+        values = [c for c in changes.columns if c not in keys]
+        older = current_rows(changes.sparkSession, table_dir, keys, batch_id - 1).select(*changes.columns, F.lit(False).alias("changed"))
+        both = older.unionByName(changes.withColumn("changed", F.lit(True))).groupBy(*keys)
+        changes = both.agg(F.max_by(F.struct(*values), "changed").alias("row")).select(*keys, "row.*")
+    write_batch(changes, table_dir, batch_id)
+
+
+def current_rows(spark: SparkSession, table_dir: str, keys: list[str], up_to: int | None = None) -> DataFrame:
+    """A table kept by :func:`write_changes`, now or as it was after micro-batch ``up_to``."""
+    if up_to is None:
+        up_to = spark.read.parquet(table_dir).agg(F.max("batch")).first()[0] or 0
+    return latest_rows(spark, table_dir, keys, up_to, up_to - up_to % WHOLE_EVERY)
+
+
 def read_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The live counts: ``(App, Sentiment) -> Total_Sentiment``."""
-    return latest_rows(spark, table_dir, ["App", "Sentiment"])
+    return current_rows(spark, table_dir, ["App", "Sentiment"])
 
 
 def sentiment_counts(stream: DataFrame, apps: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
@@ -98,7 +124,7 @@ def sentiment_counts(stream: DataFrame, apps: DataFrame, table_dir: str, checkpo
 
     def add(batch: DataFrame, batch_id: int) -> None:
         linked = batch.join(ids, "App").select("App", "Sentiment", (F.col("Reviews") * F.col("Ids")).alias("Total_Sentiment"))
-        write_batch(linked, table_dir, batch_id)
+        write_changes(linked, table_dir, batch_id, ["App", "Sentiment"])
 
     query = (
         counts.writeStream.outputMode("update")

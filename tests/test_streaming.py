@@ -5,6 +5,7 @@ stream over the first files, stops, delivers the rest (plus a repeated
 delivery of one file) and restarts from the same checkpoint.
 """
 
+import datetime as dt
 import shutil
 import tempfile
 from collections import Counter
@@ -162,3 +163,25 @@ def test_closed_months_are_final_and_only_past_deadline(spark, data_root, scratc
     seen = h.agg(F.max("loaded_at")).first()[0]
     deadline = F.to_timestamp(F.add_months(F.col("Month"), 1)) + F.make_dt_interval(F.lit(30))
     assert closed.where(deadline >= F.lit(seen)).count() == 0
+
+
+def test_old_folders_are_merged(spark, scratch, monkeypatch):
+    monkeypatch.setattr(S, "WHOLE_EVERY", 4)
+    want = {}
+    for number in range(11):
+        rows = {(f"app {number % 5}", None): number, ("every", "Positive"): number}
+        want |= rows
+        changes = spark.createDataFrame([(*key, value) for key, value in rows.items()], "App string, Sentiment string, Total_Sentiment long")
+        for _ in range(2 if number in (4, 8) else 1):
+            S.write_changes(changes, f"{scratch}/counts", number, ["App", "Sentiment"])
+    for number in range(8):
+        shutil.rmtree(f"{scratch}/counts/batch={number}")
+    assert {(r[0], r[1]): r[2] for r in S.read_counts(spark, f"{scratch}/counts").collect()} == want
+
+
+def test_on_time_rows_count_in_any_order(spark, scratch):
+    rows = [("a", dt.date(2018, month, 5), 10, 1, dt.datetime(2018, month, 7)) for month in (9, 1, 5)]
+    for number, row in enumerate(rows):
+        spark.createDataFrame([row], tables.HISTORY_SCHEMA).write.parquet(f"{scratch}/in/{number}")
+        H.monthly_totals(H.history_stream(spark, f"{scratch}/in/*"), f"{scratch}/monthly", f"{scratch}/ck")
+    assert H.read_totals(spark, f"{scratch}/monthly").count() == 3
