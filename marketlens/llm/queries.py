@@ -87,7 +87,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Personal data in every document, and nearby words that reveal it."""
+    """Personal data in every document, and words that reveal it."""
     found = sanitize.find_personal_data(documents(spark, data_dir))
     named = F.transform("spans", lambda s: F.struct(F.element_at(F.array(*map(F.lit, sanitize.KINDS)), s["kind"] + 1).alias("kind"), s["start"], s["end"]))
     named = found.select("doc_id", named.alias("spans"))
