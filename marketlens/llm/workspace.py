@@ -10,6 +10,7 @@ a ``with released():`` block around its use.
 from __future__ import annotations
 
 import atexit
+import gc
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -27,11 +28,18 @@ _open: list[Workspace] = []
 
 @contextmanager
 def released() -> Iterator[None]:
-    """Remove all tables of the workspaces opened inside, once what they lead to is stored."""
+    """Remove all tables of the workspaces opened inside, once what they lead to is stored.
+
+    Shuffle files go too: Spark deletes them when nothing refers to their data
+    frames any more, which it only notices when Java collects garbage.
+    """
     before = len(_open)
     yield
     while len(_open) > before:
         _open.pop().clear()
+    gc.collect()
+    if (context := SparkContext._active_spark_context) is not None:
+        context._jvm.System.gc()
 
 
 class Workspace:
