@@ -251,6 +251,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
 def drop_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a test item."""
-    rows = Workspace(docs.sparkSession, "leaks").keep_numbered(docs, "row_number")
-    leaked = find_leaks(rows, items, "row_number", text_col).select(F.col("doc_id").alias("row_number")).distinct()
-    return rows.join(leaked, "row_number", "left_anti").select(*docs.columns)
+    rows = Workspace(docs.sparkSession, "leaks").keep_whole_rows(docs)
+    texts = rows.select("row_number", F.col(f"doc.`{text_col}`").alias("text"))
+    leaked = find_leaks(texts, items, "row_number", "text").select(F.col("doc_id").alias("row_number")).distinct()
+    return rows.join(leaked, "row_number", "left_anti").select("doc.*")

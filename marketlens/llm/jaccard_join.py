@@ -250,8 +250,10 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Rows are told apart by number, so null and repeated ids are safe; a null id comes last.
     """
-    rows = Workspace(docs.sparkSession, "near-copies").keep_numbered(docs, "row_number")
-    groups = similar_documents(rows, "row_number", text_col).select(F.col("id").alias("row_number"), "component_id")
-    members = rows.select("row_number", F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), "row_number").alias("place")).join(groups, "row_number")
+    rows = Workspace(docs.sparkSession, "near-copies").keep_whole_rows(docs)
+    doc_id, texts = F.col(f"doc.`{id_col}`"), rows.select("row_number", F.col(f"doc.`{text_col}`").alias("text"))
+    groups = similar_documents(texts, "row_number", "text").select(F.col("id").alias("row_number"), "component_id")
+    place = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), "row_number").alias("place")
+    members = rows.select("row_number", place).join(groups, "row_number")
     kept = members.groupBy("component_id").agg(F.min("place").alias("first")).select("first.row_number")
-    return rows.join(kept, "row_number", "left_semi").select(*docs.columns)
+    return rows.join(kept, "row_number", "left_semi").select("doc.*")

@@ -66,6 +66,10 @@ class Workspace:
         """``keep`` with a number for each row that stays the same in every later read."""
         return self.keep(df.withColumn(column, F.monotonically_increasing_id()))
 
+    def keep_whole_rows(self, df: DataFrame) -> DataFrame:
+        """``keep`` with each row as a struct ``doc`` beside its ``row_number``, so that no column name can clash."""
+        return self.keep_numbered(df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("doc")), "row_number")
+
     def drop(self, kept: DataFrame) -> None:
         """Remove a table returned by ``keep`` that no later step reads."""
         self._remove(kept._workspace_path)

@@ -138,3 +138,14 @@ def test_rows_with_null_and_repeated_ids_are_dropped_one_by_one(spark):
     assert rows == Counter([(7, copy), (9, clean), (None, None)])
     items = spark.createDataFrame([(1, copy, "")], "item_id long, question string, answer string")
     assert Counter(tuple(r) for r in drop_leaks(docs, items).collect()) == Counter([(9, clean), (None, None)])
+
+
+def test_dropping_keeps_columns_of_any_name(spark):
+    names = ["row_number", "gone_id", "gone_lines", "doc"]
+    text = " ".join(f"word{i}" for i in range(30))
+    docs = spark.createDataFrame([(1, text, 70, 1, 2, "a"), (2, text + " more", 71, 3, 4, "b"), (3, "other words", 72, 5, 6, "c")], ["doc_id", "text", *names])
+    items = spark.createDataFrame([], "item_id long, question string, answer string")
+    for left, ids in [(drop_near_duplicates(docs), [1, 3]), (drop_leaks(docs, items), [1, 2, 3]), (drop_lines(docs, repeated_lines(docs)), [1, 2, 3])]:
+        assert left.columns == docs.columns
+        rows = {r["doc_id"]: tuple(r[c] for c in names) for r in left.collect()}
+        assert rows == {r["doc_id"]: tuple(r[c] for c in names) for r in docs.collect() if r["doc_id"] in ids}
