@@ -3,8 +3,9 @@
 Similar items meet under shared keys. Comparing all pairs under a key would
 cost the square of a group's size, so items are first compared with a few
 pivots of each key. Links join items into components, and afterwards only pairs
-that lie in different components still matter: those are compared too, each
-once, until none is left. The components equal those of comparing all pairs.
+that lie in different components still matter. Further rounds compare those with
+fresh pivots, and the last step compares what is left, each pair once. The
+components equal those of comparing all pairs.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.workspace import Workspace
 
-#: Pivots that a large group shares out over its keys.
-PIVOTS = 8
+#: Pivots that a large group shares out over its keys, in each round.
+PIVOTS = (8,)
 
 
 def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
@@ -49,6 +50,7 @@ def link_by_keys(
     may_link: Callable[[Column, Column], Column],
     verify: Callable[[DataFrame], DataFrame],
     work: Workspace,
+    pivots: tuple[int, ...] = PIVOTS,
 ) -> DataFrame:
     """``(node, component)`` of all nodes linked with another one.
 
@@ -57,17 +59,29 @@ def link_by_keys(
     link; ``verify`` gets distinct pairs ``(a, b)``, a < b, and returns those
     that do. No pair is verified twice.
     """
-    pivot_hash = F.xxhash64("node", F.pmod(F.xxhash64("key"), F.lit(PIVOTS)))
-    pivots = postings.groupBy("key").agg(F.min_by(F.struct("node", "info"), pivot_hash).alias("pivot"))
-    met = postings.join(pivots, "key").where(
-        (F.col("node") != F.col("pivot.node")) & may_link(F.col("info"), F.col("pivot.info"))
-    )
-    tried = work.keep(_ordered(met, F.col("node"), F.col("pivot.node")))
-    links = work.keep(verify(tried))
-    groups = work.keep(connected_components(links, work))
+    tried = links = groups = None
+    for number, count in enumerate(pivots):
+        placed = _placed(postings, groups)
+        pivot_hash = F.xxhash64("node", F.pmod(F.xxhash64("key"), F.lit(count)), F.lit(number))
+        chosen = placed.groupBy("key").agg(F.min_by(F.struct("node", "info", "component"), pivot_hash).alias("pivot"))
+        met = placed.join(chosen, "key").where(
+            (F.col("component") != F.col("pivot.component")) & may_link(F.col("info"), F.col("pivot.info"))
+        )
+        pairs = _ordered(met, F.col("node"), F.col("pivot.node"))
+        pairs = work.keep(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
+        if pairs.isEmpty():
+            break
+        tried = pairs if tried is None else tried.unionByName(pairs)
+        more = work.keep(verify(pairs))
+        if groups is not None and more.isEmpty():
+            continue
+        links = more if links is None else links.unionByName(more)
+        groups = work.keep(connected_components(links, work))
+    if groups is None:
+        return postings.select("node", F.col("node").alias("component")).limit(0)
 
     # What is left: pairs under one key in different components.
-    placed = postings.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = _placed(postings, groups)
     parts = placed.groupBy("key", "component").count()
     main = parts.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
     placed = work.keep(placed.join(main.where("parts > 1").drop("parts"), "key"))
@@ -84,5 +98,12 @@ def link_by_keys(
     return connected_components(links.unionByName(more), work)
 
 
+def _placed(postings: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """``postings`` with the component that each node belongs to so far."""
+    if groups is None:
+        return postings.withColumn("component", F.col("node"))
+    return postings.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
 def _ordered(pairs: DataFrame, one: Column, other: Column) -> DataFrame:
     return pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()

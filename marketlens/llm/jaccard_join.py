@@ -10,7 +10,9 @@ order, frequent ones last, and two linked sets must share one of their first
 fifth. Pairs that meet there pass the length and positional filter while being
 joined and a suffix filter on small bitmaps of both sets; the rest are verified
 on the full sets, once per pair. Any global order gives the same links: the
-frequencies only keep common passages out of the prefixes.
+frequencies only keep common passages out of the prefixes. They come from a
+count sketch of fixed size over all documents, where shingles that share a slot
+count as frequent as all of them together.
 
 Documents without words or text have no shingles and link with nothing. Rows
 with one id count as separate documents; a null id can link but never names a
@@ -20,6 +22,7 @@ Only the id and text columns are read.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,9 +40,12 @@ SHINGLE_WORDS = 5
 #: Links need this percentage of the union.
 SIMILAR = 80
 
-#: A shingle counts as frequent when it occurs in one of this many documents;
-#: there are at most this many times the mean set size of them.
-FREQUENT_ONE_IN = 2000
+#: Slots of the sketch that counts in how many documents a shingle occurs.
+SKETCH_BITS = 22
+_SKETCH_PARTS = 64
+
+#: How many pivots a large group is compared with in each round.
+PIVOT_ROUNDS = (1, 2, 8)
 
 #: Each set also has a bitmap of this many bits, where a shingle flips one bit.
 #: Bitmaps differ in at most as many bits as their sets differ in shingles.
@@ -47,7 +53,7 @@ BITMAP = 1024
 #: Bits of a second bitmap, made only for sets that are to be verified.
 WIDE_BITMAP = 16_384
 
-_CHUNK_SHINGLES = 1 << 21
+_HELD_SHINGLES = 1 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -82,39 +88,61 @@ def bitmap(found: np.ndarray, size: int) -> bytes:
     return np.packbits(flips.astype(np.uint8) & 1).tobytes()
 
 
-def _frequent(docs: DataFrame, text_col: str) -> tuple[np.ndarray, np.ndarray]:
-    """Frequent shingles, sorted, and how often each was seen."""
+def _slots(found: np.ndarray) -> np.ndarray:
+    return (found >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+
 
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
-            found, counts = np.unique(np.concatenate(sets), return_counts=True)
-            often = counts >= max(3, len(sets) // FREQUENT_ONE_IN)
-            return pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(counts[often])], ["shingle", "seen"])
+def _frequencies(docs: DataFrame, text_col: str) -> np.ndarray:
+    """For each slot of the sketch, how many times documents hold one of its shingles.
+
+    Each task sends its counts one byte of the numbers at a time, so that small
+    counts take one byte; parts of the sketch are added up in separate tasks.
+    """
 
-        sets, held = [], 0
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, sets, held = np.zeros(1 << SKETCH_BITS, dtype=np.int64), [], 0
         for batch in batches:
             for text in batch.column(0):
-                sets.append(shingles(text.as_py()))
+                sets.append(_slots(shingles(text.as_py())))
                 held += len(sets[-1])
-                if held > _CHUNK_SHINGLES:
-                    yield counted(sets)
+                if held > _HELD_SHINGLES:
+                    np.add.at(counts, np.concatenate(sets), 1)
                     sets, held = [], 0
         if sets:
-            yield counted(sets)
+            np.add.at(counts, np.concatenate(sets), 1)
+        for part, of_part in enumerate(counts.reshape(_SKETCH_PARTS, -1)):
+            places = of_part.view(np.uint8).reshape(-1, 8).T
+            rows = [(part, place, values.tobytes()) for place, values in enumerate(places) if values.any()]
+            if rows:
+                yield _columns(rows)
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, place, values in zip(*[column.to_pylist() for column in batch.columns]):
+                more = np.frombuffer(values, np.uint8).astype(np.int64) << (8 * place)
+                sums[part] = sums[part] + more if part in sums else more
+        if sums:
+            yield _columns([(part, 0, np.minimum(total, 2**31 - 1).astype(np.int32).tobytes()) for part, total in sums.items()])
+
+    def _columns(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+        parts, places, values = zip(*rows)
+        return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(places, pa.int32()), pa.array(values, pa.binary())], ["part", "place", "counts"])
 
-    seen = docs.select(text_col).mapInArrow(repeated, "shingle long, seen long").groupBy("shingle").agg(F.sum("seen").alias("seen"))
-    rows = seen.where(F.col("seen") >= docs.count() / FREQUENT_ONE_IN).toArrow()
-    order = np.argsort(found := rows["shingle"].to_numpy().view(np.uint64))
-    return found[order], rows["seen"].to_numpy()[order]
+    schema = "part int, place int, counts binary"
+    sums = docs.select(text_col).mapInArrow(counted, schema).repartition("part").mapInArrow(added, schema)
+    sketch = np.zeros((_SKETCH_PARTS, (1 << SKETCH_BITS) // _SKETCH_PARTS), dtype=np.int32)
+    for row in sums.toLocalIterator():
+        sketch[row["part"]] = np.frombuffer(row["counts"], np.int32)
+    return sketch.reshape(-1)
 
 
 def _signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Per document: set digest ``node``, size ``n``, bitmaps, and the indexed prefix."""
-    frequent, seen = _frequent(docs, text_col)
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, seen))
+    shared = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, text_col))
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, weight = shared.value
+        frequency = shared.value
         for batch in batches:
             nodes, sizes, bitmaps, prefixes = [], [], [], []
             for text in batch.column(1):
@@ -122,9 +150,7 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 sizes.append(len(found))
                 nodes.append(xxhash.xxh3_64_intdigest(found.tobytes()) if len(found) else None)
                 bitmaps.append(bitmap(found, BITMAP))
-                if len(common):
-                    at = np.minimum(np.searchsorted(common, found), len(common) - 1)
-                    found = found[np.argsort(np.where(common[at] == found, weight[at], 0), kind="stable")]
+                found = found[np.argsort(frequency[_slots(found)], kind="stable")]
                 prefixes.append(found[: len(found) - (SIMILAR * len(found) + 99) // 100 + 1])
             offsets = np.cumsum([0, *map(len, prefixes)], dtype=np.int32)
             values = np.concatenate([*prefixes, np.empty(0, np.uint64)]).view(np.int64)
@@ -225,19 +251,24 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         differ = pairs.select("a", "b", "total", _differing_bits(F.col("bits_a"), F.col("bits_b")).alias("differ"))
         return differ.where((100 + SIMILAR) * F.col("differ") <= (100 - SIMILAR) * F.col("total")).select("a", "b", "total")
 
+    @functools.cache
+    def full_sets() -> tuple[DataFrame, DataFrame]:
+        """Sets and wide bitmaps of all documents that share a key, read once for all rounds."""
+        sets = work.keep(_full_sets(docs, text_col, postings.select("node").distinct()))
+        return sets, work.keep(sets.select("node", _wide_bits(F.col("shingles")).alias("bits")))
+
     def verify(pairs: DataFrame) -> DataFrame:
         both = pairs.join(of(sketches, "a"), "a").join(of(sketches, "b"), "b")
         near = work.keep(close(both.withColumn("total", F.col("n_a") + F.col("n_b"))))
         if near.isEmpty():
             return near.select("a", "b")
-        sets = work.keep(_full_sets(docs, text_col, near.select(F.explode(F.array("a", "b")).alias("node")).distinct()))
-        wide = work.keep(sets.select("node", _wide_bits(F.col("shingles")).alias("bits")))
+        sets, wide = full_sets()
         closer = work.keep(close(near.join(of(wide, "a"), "a").join(of(wide, "b"), "b")))
         full = closer.join(of(sets, "a"), "a").join(of(sets, "b"), "b")
         overlap = full.select("a", "b", "total", _shared_shingles(F.col("shingles_a"), F.col("shingles_b")).alias("overlap"))
         return overlap.where((100 + SIMILAR) * F.col("overlap") >= SIMILAR * F.col("total")).select("a", "b")
 
-    groups = link_by_keys(postings, may_link, verify, work)
+    groups = link_by_keys(postings, may_link, verify, work, PIVOT_ROUNDS)
     classes = signed.where("node is not null").groupBy("node").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
     grouped = classes.join(groups, "node", "left").where("copies > 1 or component is not null").withColumn("component", F.coalesce("component", "node"))
     firsts = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
