@@ -45,7 +45,7 @@ _COLUMNS = 64
 _NEW_ROW = array("i", bytes(4 * _COLUMNS))
 _BLOCK_TOKENS = 1 << 14
 _ROOT = 0
-_INNER_SPACE = re.compile(r"\s \s").search
+_INNER_SPACE = re.compile(r"\s (?:\s|\Z)").search
 _PIECE_BORDER = re.compile(r"(?<=\S) ").search
 
 

@@ -53,3 +53,11 @@ def test_columns_round_trip(spark):
     assert all(row["back"] == (row["text"] or "") for row in back)
     assert all(len(row["ids"]) == 0 for row in back if not row["text"])
     assert docs.limit(0).select(B.encode(F.col("text"), RANKS)).count() == 0
+
+
+@pytest.mark.parametrize("text", ["x  ", "x\n ", "  ", " ", "x ", "  x", "x  y "])
+def test_spaces_at_the_end_are_one_piece(text):
+    # Ranks made up for the test, with two spaces and a line break with a space as tokens.
+    ranks = {bytes([i]): i for i in range(256)} | {b"  ": 256, b"\n ": 257}
+    library = tiktoken.Encoding("made-up", pat_str=B.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    assert B.Encoder(ranks).encode(text) == _packed(library.encode_ordinary(text))
