@@ -12,6 +12,8 @@ by chance that way, so all their words must stand there in one piece.
 
 The index is broadcast in blocks of at most ``ITEMS_PER_BLOCK`` items, and every
 document is searched against every block, so neither side has to fit anywhere.
+Word weights and the length of passages come from all items, so the number of
+blocks changes no result.
 
 Words are runs of letters and digits in lower case, and single characters in
 scripts written without spaces. Documents and items without text match nothing.
@@ -25,8 +27,10 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,26 +65,42 @@ def sequences(of: list[str]) -> set[tuple[str, ...]]:
     return {tuple(of[i : i + width]) for i in range(len(of) - width + 1)} if width else set()
 
 
+class ItemStatistics(NamedTuple):
+    """What BM25 needs to know about all test items that have words."""
+
+    count: int
+    mean_words: float
+    longest: int
+    #: How many items hold each word.
+    holding: dict[str, int]
+
+
 class ItemIndex:
-    """BM25 index of test items, each item's impacts scaled to sum to 1."""
+    """BM25 index of test items, each item's impacts scaled to sum to 1.
+
+    ``of_all`` describes all items where these are only some of them.
+    """
 
-    def __init__(self, items: list[tuple[int, str, str]]):
+    def __init__(self, items: list[tuple[int, str, str]], of_all: ItemStatistics | None = None):
         parts = [(item, words(question), words(answer)) for item, question, answer in items]
         self.items = [part for part in parts if part[1] or part[2]]
         texts = [question + answer for _, question, answer in self.items]
-        self.stride = max([MIN_STRIDE, *map(len, texts)])
         seen: dict[str, list[int]] = {}
         for i, text in enumerate(texts):
             for word in set(text):
                 seen.setdefault(word, []).append(i)
-        mean = sum(map(len, texts)) / max(1, len(texts))
+        if of_all is None:
+            lengths = [len(text) for text in texts]
+            of_all = ItemStatistics(len(texts), sum(lengths) / max(1, len(texts)), max(lengths, default=0), {word: len(own) for word, own in seen.items()})
+        self.stride = max(MIN_STRIDE, of_all.longest)
         impacts: dict[str, list[float]] = {word: [] for word in seen}
         for text in texts:
             own = {}
             for word in set(text):
-                idf = np.log(1 + (len(texts) - len(seen[word]) + 0.5) / (len(seen[word]) + 0.5))
+                holding = of_all.holding[word]
+                idf = np.log(1 + (of_all.count - holding + 0.5) / (holding + 0.5))
                 times = text.count(word)
-                own[word] = idf * times * (K1 + 1) / (times + K1 * (1 - B + B * len(text) / mean))
+                own[word] = idf * times * (K1 + 1) / (times + K1 * (1 - B + B * len(text) / of_all.mean_words))
             total = sum(own.values())
             for word, impact in own.items():
                 impacts[word].append(impact / total)
@@ -217,6 +237,14 @@ def question_and_answer(text: Column) -> tuple[Column, Column]:
     return F.substring(text, F.lit(1), F.length(text) - F.length(answer)), answer
 
 
+def _words_of(text: Column) -> Column:
+    @F.pandas_udf("array<string>")
+    def split(texts: pd.Series) -> pd.Series:
+        return texts.map(words)
+
+    return split(F.coalesce(text, F.lit("")))
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, item_id, score, question_overlap, answer_overlap)`` of every leak.
 
@@ -225,11 +253,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     spark = docs.sparkSession
     blocks = -(-items.count() // ITEMS_PER_BLOCK)
     block = F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(max(1, blocks)))
+    held = items.select(block.alias("block"), F.concat(_words_of(F.col("question")), _words_of(F.col("answer"))).alias("words")).where(F.size("words") > 0)
+    count, mean, longest = held.agg(F.count("*"), F.avg(F.size("words")), F.max(F.size("words"))).first()
+    by_word = held.select("block", F.explode(F.array_distinct("words")).alias("word"))
+    holding = by_word.groupBy("word").agg(F.count("*").alias("items"), F.collect_set("block").alias("blocks"))
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
     found = []
     for i in range(blocks):
         rows = items.where(block == i).select(F.col("item_id").cast("long"), "question", "answer").collect()
-        index = spark.sparkContext.broadcast(ItemIndex([tuple(row) for row in rows]))
+        known = dict(holding.where(F.array_contains("blocks", i)).select("word", "items").collect())
+        index = spark.sparkContext.broadcast(ItemIndex([tuple(row) for row in rows], ItemStatistics(count, mean or 0.0, longest or 0, known)))
 
         def searched(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:

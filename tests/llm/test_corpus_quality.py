@@ -38,6 +38,20 @@ def test_leaks(spark):
     assert D.find_leaks(docs, test_items.limit(0)).count() == 0 == D.find_leaks(docs.limit(0), test_items).count()
 
 
+def test_blocks_of_items_score_as_one_index(spark, monkeypatch):
+    items = _sentences(60, 6)
+    pick = random.Random(7)
+    # Copies with some words replaced, close to the threshold.
+    texts = [" ".join(word if pick.random() > share else "other" for word in item.split()) for item in items for share in (0.05, 0.1, 0.15)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = spark.createDataFrame([(i, text, "") for i, text in enumerate(items)], "item_id long, question string, answer string")
+    found = []
+    for size in (D.ITEMS_PER_BLOCK, 20):
+        monkeypatch.setattr(D, "ITEMS_PER_BLOCK", size)
+        found.append({(r["doc_id"], r["item_id"]): round(r["score"], 9) for r in D.find_leaks(docs, rows).collect()})
+    assert found[0] == found[1] and len(found[0]) > 30
+
+
 def test_quality_agrees_with_held_out_labels(spark, data_root):
     folder = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
