@@ -8,8 +8,9 @@ of known licence texts and one-line notices by a hash join.
 
 Known texts lie in ``license_texts/``, named by licence and, after ``_``, by
 edition. They are also known without their title, without the advice that
-follows the terms, and with older addresses. Notices are put together from the
-usual openings and the short and long names of each licence. Any other table of
+follows the terms, and with older addresses. Notices are known by the short and
+long names of each licence, as all usual openings of a notice are compared as
+one. Any other table of
 ``license`` and ``text`` can be used. Null and empty texts match nothing, rows are independent,
 and an empty table gives an empty result.
 """
@@ -62,9 +63,15 @@ for _code, _terms in {
         _named += [f"Creative Commons {name}" for name in _named] + [f"Creative Commons {_code} {_version}"]
         NAMES[f"CC-{_code}-{_version}"] = _named + [f"{name} (CC {_code} {_version})" for name in _named]
 
-SUBJECTS = ["", *(f"{this} is " for this in ["This work", "This project", "This software", "This program", "This library", "This package", "This code", "This file", "This document", "This text", "This content", "This repository", "It"])]
-OPENINGS = ["licensed under", "released under", "distributed under", "published under", "available under", "made available under"]
-ARTICLES = ["", "the ", "a ", "the terms of the "]
+#: Ways to open a notice, in canonical form; all are compared as ``OPENING``.
+SUBJECTS = ["this work", "this project", "this software", "this program", "this library", "this package", "this code", "this file", "this document", "this text", "this content", "this repository", "it"]
+VERBS = ["licensed", "released", "distributed", "published", "available", "made available"]
+ARTICLES = ["the terms of the", "the", "a"]
+OPENING = "licensed under"
+_OPENINGS = rf"^(?:(?:{'|'.join(SUBJECTS)}) is )?(?:{'|'.join(VERBS)}) under (?:(?:{'|'.join(ARTICLES)}) )?"
+
+#: Digests are broadcast up to this many (about 10 MB).
+BROADCAST_DIGESTS = 100_000
 
 #: Addresses in licence texts that differ between printings.
 ADDRESSES = {
@@ -93,7 +100,7 @@ def canonical(text: Column) -> Column:
     text = F.concat(F.lit(" "), F.regexp_replace(text, r"[^\p{L}\p{N}]++", " "), F.lit(" "))
     for variant, usual in SPELLINGS.items():
         text = F.replace(text, F.lit(f" {variant} "), F.lit(f" {usual} "))
-    return F.trim(text)
+    return F.regexp_replace(F.trim(text), _OPENINGS, f"{OPENING} ")
 
 
 def _printings(text: str) -> set[str]:
@@ -115,18 +122,19 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     texts = [(path.stem.split("_")[0], text) for path in paths for text in sorted(_printings(path.read_text()))]
     names = {(id_, name) for id_, names in NAMES.items() for name in [id_, *names]}
     names |= {(id_, f"{name} License") for id_, name in names if not name.endswith("License")}
-    starts = [(subject + opening + " " + article,) for subject in SUBJECTS for opening in OPENINGS for article in ARTICLES]
-    notices = spark.createDataFrame(sorted(names), "license string, name string").crossJoin(F.broadcast(spark.createDataFrame(starts, "start string")))
+    notices = [(id_, f"{OPENING} {name}") for id_, name in sorted(names)]
     tags = [(id_, f"SPDX-License-Identifier: {name}") for id_, names in NAMES.items() for name in [id_, *names] if " " not in name]
-    return spark.createDataFrame(texts + tags, "license string, text string").unionByName(notices.select("license", F.concat("start", "name").alias("text")))
+    return spark.createDataFrame(texts + tags + notices, "license string, text string")
 
 
 def find_licenses(docs: DataFrame, known: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, line, license)`` of each match; ``line`` is null where the whole text is the licence."""
     known = known_licenses(docs.sparkSession) if known is None else known
     digests = known.select("license", F.sha2(canonical(F.col("text")), 256).alias("digest")).where(canonical(F.col("text")) != "").distinct()
+    if digests.limit(BROADCAST_DIGESTS + 1).count() <= BROADCAST_DIGESTS:
+        digests = F.broadcast(digests)
     doc_id, text = F.col(id_col).alias("doc_id"), F.col(text_col)
     whole = docs.select(doc_id, F.lit(None).cast("int").alias("line"), canonical(text).alias("text"))
     lines = docs.where(F.contains(text, F.lit("\n"))).select(doc_id, F.posexplode(F.split(text, "\n", -1)).alias("line", "text"))
     units = whole.unionByName(lines.withColumn("text", canonical(F.col("text")))).where("text != ''")
-    return units.withColumn("digest", F.sha2("text", 256)).join(F.broadcast(digests), "digest").select("doc_id", "line", "license")
+    return units.withColumn("digest", F.sha2("text", 256)).join(digests, "digest").select("doc_id", "line", "license")
