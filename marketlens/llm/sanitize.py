@@ -5,7 +5,10 @@ digit) and phone numbers. Each value found is a protected entity. The corpus
 then tells how strongly a word in the same document reveals it: the pointwise
 mutual information of the two over documents, as a share of the information in
 the entity itself, is 1 for a word that occurs nowhere else and 0 for an
-everyday one. Words above ``REMOVE_FROM`` are removed, those above
+everyday one. A rare word meets some entity by chance, so one text is no
+evidence: a word that they share ``n`` different texts with keeps ``(n - 1) / n``
+of its score. Names, words with a capital letter inside a sentence, keep all of
+it, since they can give a person away in a single text. Words above ``REMOVE_FROM`` are removed, those above
 ``GENERALISE_FROM`` are replaced by what kind of word they are, wherever they
 stand in a document that holds the entity.
 
@@ -21,6 +24,8 @@ repeated rows and ids give repeated results; an empty table gives an empty one.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,9 +48,6 @@ PATTERNS = {
 _BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9]|)"
 _WORD = r"\p{L}{3,}"
 
-SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
-
-
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -71,61 +73,55 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Where a pattern occurs: array of ``start``, ``end`` and ``value``."""
-    pieces, values = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    cut = F.filter(
-        F.arrays_zip(pieces.alias("before"), values.alias("value")),
-        lambda part: part["value"].isNotNull(),
-    )
-    place = "array<struct<start:int,end:int,value:string>>"
-
-    def add(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["before"])
-        end = start + F.length(part["value"])
-        here = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(here)).alias("found"))
-
-    placed = F.aggregate(cut, F.struct(F.lit(0).alias("at"), F.array().cast(place).alias("found")), add, lambda done: done["found"])
-    return F.when(text.rlike(pattern), placed).otherwise(F.array().cast(place))
-
-
-def _spans_of(text: Column, kind: str) -> Column:
-    def span(match: Column) -> Column:
-        return F.struct(match["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), match["end"].alias("end"), match["value"].alias("value"))
+def occurrences(texts: DataFrame, patterns: list[str]) -> DataFrame:
+    """``(row, kind, at, gap, value, start, end)`` of every match in the texts ``(row, text)``.
 
-    valid = F.filter(matches(text, PATTERNS[kind]), lambda match: _valid(kind, match["value"]))
-    return F.transform(valid, span).cast(SPANS)
-
-
-def personal_data(text: Column) -> Column:
-    """Spans of the four base kinds with their values."""
-    text = F.coalesce(text, F.lit(""))
-    return F.array_sort(F.concat(*[_spans_of(text, kind) for kind in PATTERNS]))
-
-
-def words_at(texts: DataFrame) -> DataFrame:
-    """``(row, word, start, end)`` of every word of the texts ``(row, rest)``."""
-    parts = F.arrays_zip(F.split("rest", _WORD, -1).alias("gap"), F.regexp_extract_all("rest", F.lit(_WORD), F.lit(0)).alias("word"))
-    parts = texts.select("row", F.posexplode(parts).alias("at", "part")).select("row", "at", "part.*").where("word is not null")
-    end = F.sum(F.length("gap") + F.length("word")).over(Window.partitionBy("row").orderBy("at")).cast("int")
-    return parts.select("row", F.lower("word").alias("word"), (end - F.length("word")).alias("start"), end.alias("end"))
+    ``kind`` is the pattern's index, ``at`` numbers its matches in a text, and
+    ``gap`` is the text since the match before. Takes time in proportion to the text.
+    """
+    text = F.col("text")
+    cuts = [
+        F.when(text.rlike(pattern), F.struct(F.lit(kind).alias("kind"), F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("values")))
+        for kind, pattern in enumerate(patterns)
+    ]
+    cut = texts.select("row", F.explode(F.array_compact(F.array(*cuts))).alias("cut")).select("row", "cut.*")
+    parts = cut.select("row", "kind", F.posexplode(F.arrays_zip(F.col("gaps").alias("gap"), F.col("values").alias("value"))).alias("at", "part"))
+    parts = parts.select("row", "kind", "at", "part.*").where("value is not null")
+    end = F.sum(F.length("gap") + F.length("value")).over(Window.partitionBy("row", "kind").orderBy("at")).cast("int")
+    return parts.withColumn("end", end).withColumn("start", F.col("end") - F.length("value"))
+
+
+def words_outside(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """``(row, word, named, start, end)`` of every word that no span of ``found`` touches."""
+    named = F.col("value").rlike(r"^\p{Lu}") & (F.col("at") > 0) & ~F.col("gap").rlike(r"[.!?:\n]")
+    words = occurrences(texts, [_WORD]).select("row", F.lower("value").alias("word"), named.alias("named"), "start", "end")
+    spans = found.select("row", F.lit(None).cast("string").alias("word"), F.lit(False).alias("named"), "start", "end")
+    in_order = Window.partitionBy("row").orderBy("start", F.col("word").isNotNull())
+    covered = F.coalesce(F.max(F.when(F.col("word").isNull(), F.col("end"))).over(in_order), F.lit(0))
+    following = F.coalesce(F.lead("start").over(in_order), F.col("end"))
+    placed = words.unionByName(spans).withColumn("covered", covered).withColumn("following", following)
+    return placed.where("word is not null and covered <= start and following >= end").drop("covered", "following")
 
 
 def revealing_words(entities: DataFrame, words: DataFrame, docs: DataFrame, text_col: str) -> DataFrame:
     """``(row, word, disclosure)`` of words that give away an entity of their document.
 
-    ``entities`` has ``row`` and ``value``, ``words`` has ``row`` and ``word``.
+    ``entities`` has ``row``, ``value`` and the hash ``same`` that equal texts share;
+    ``words`` has ``row``, ``word`` and ``named``.
     """
     total = float(docs.count())
-    held = entities.select("row", "value").distinct()
+    held = entities.select("row", "same", "value").distinct()
     places = held.groupBy("value").agg(F.count("*").alias("value_docs"), F.bit_xor(F.xxhash64("row")).alias("places"))
-    held = held.join(places, "value").select("row", "places", "value_docs").distinct()
-    both = held.join(words.select("row", "word").distinct(), "row").groupBy("places", "value_docs", "word").agg(F.count("*").alias("both"))
+    held = held.join(places, "value").select("row", "same", "places", "value_docs").distinct()
+    met = held.join(words.groupBy("row", "word").agg(F.max("named").alias("named")), "row")
+    texts = met.groupBy("places", "value_docs", "word", "same").agg(F.count("*").alias("both"), F.max("named").alias("named"))
+    both = texts.groupBy("places", "value_docs", "word").agg(F.sum("both").alias("both"), F.count("*").alias("texts"), F.max("named").alias("named"))
+    both = both.where("named or texts > 1")
     counts = docs.select(F.explode(F.array_distinct(F.split(F.lower(text_col), r"[^\p{L}]+"))).alias("word")).groupBy("word").agg(F.count("*").alias("word_docs"))
     shared = F.log2(F.col("both") * total / (F.col("value_docs") * F.col("word_docs")))
     own = F.log2(total / F.col("value_docs"))
-    disclosure = F.when(own > 0, F.least(shared / own, F.lit(1.0))).otherwise(0.0)
+    evidence = F.when(F.col("named"), 1.0).otherwise((F.col("texts") - 1) / F.col("texts"))
+    disclosure = F.when(own > 0, F.least(shared / own, F.lit(1.0)) * evidence).otherwise(0.0)
     telling = both.join(counts, "word").withColumn("disclosure", disclosure).where(F.col("disclosure") >= GENERALISE_FROM)
     return telling.join(held, ["places", "value_docs"]).groupBy("row", "word").agg(F.max("disclosure").alias("disclosure"))
 
@@ -136,20 +132,22 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ``kind`` is an index into ``KINDS``.
     """
     work = Workspace(docs.sparkSession, "sanitize")
-    found = docs.select(F.col(id_col).alias("doc_id"), personal_data(F.col(text_col)).alias("found"), F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"))
-    # The text around the entities, each blanked out so that positions stay.
-    blanked = F.aggregate("found", F.col("text"), lambda text, s: F.overlay(text, F.repeat(F.lit(" "), s["end"] - s["start"]), s["start"] + 1, s["end"] - s["start"]))
-    based = work.keep(found.select("doc_id", "found", "row", F.when(F.size("found") > 0, blanked).alias("rest")))
-    entities = based.select("row", F.explode("found").alias("at")).select("row", F.lower("at.value").alias("value"))
-    words = work.keep(words_at(based.where("rest is not null")))
+    text = F.col(text_col)
+    promising = reduce(Column.__or__, [text.rlike(pattern) for pattern in PATTERNS.values()])
+    rows = work.keep_numbered(docs.select(F.col(id_col).alias("doc_id"), F.when(promising, text).alias("text")), "row")
+    texts = rows.where("text is not null").select("row", "text")
+    valid = reduce(Column.__or__, [(F.col("kind") == i) & _valid(kind, F.col("value")) for i, kind in enumerate(PATTERNS)])
+    found = work.keep(occurrences(texts, list(PATTERNS.values())).where(valid).select("row", "start", "kind", "end", "value"))
+    affected = texts.join(found.select("row").distinct(), "row", "left_semi")
+    words = work.keep(words_outside(affected, found))
+    entities = found.select("row", F.lower("value").alias("value")).join(affected.select("row", F.xxhash64("text").alias("same")), "row")
     telling = revealing_words(entities, words, docs, text_col)
 
     kind = F.when(F.col("disclosure") >= REMOVE_FROM, KINDS.index("removed")).otherwise(KINDS.index("general"))
-    added = words.join(telling, ["row", "word"]).groupBy("row").agg(F.collect_list(F.struct("start", kind.alias("kind"), "end")).alias("added"))
-
-    plain = F.transform("found", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
+    added = words.join(telling, ["row", "word"]).select("row", "start", kind.alias("kind"), "end")
+    spans = found.drop("value").unionByName(added).groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("spans"))
     none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
-    return based.join(added, "row", "left").select("doc_id", F.array_sort(F.concat(plain, F.coalesce("added", none))).alias("spans"))
+    return rows.select("doc_id", "row").join(spans, "row", "left").select("doc_id", F.coalesce("spans", none).alias("spans"))
 
 
 def redact(text: Column, spans: Column) -> Column:

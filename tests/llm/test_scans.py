@@ -97,3 +97,21 @@ def test_names_far_from_an_entity_seen_once_are_removed(spark):
     spans = sanitize.find_personal_data(docs)
     clean = {r["doc_id"]: r["clean"] for r in docs.join(spans, "doc_id").select("doc_id", sanitize.redact(F.col("text"), F.col("spans")).alias("clean")).collect()}
     assert clean == {**dict(enumerate(fillers)), 60: text.replace("Quixworth", "").replace("quix@example.org", "[email]")}
+
+
+def test_words_met_once_stay_and_long_lists_of_addresses_finish(spark):
+    # Made-up addresses; the invented words are rare but name nobody.
+    rare = " ".join(f"zor{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(200))
+    log = " ".join(f"user{i}@example.org" for i in range(100_000))
+    found = {r["doc_id"]: r["spans"] for r in sanitize.find_personal_data(_docs(spark, [f"{rare} ann@example.org", log, "éann@example.org"] + ["plain"] * 20)).collect()}
+    assert [s["kind"] for s in found[0]] == [0]
+    assert len(found[1]) == 100_000 and found[1][-1]["end"] == len(log)
+    assert [tuple(s) for s in found[2]] == [(1, 0, 16)]
+
+
+def test_another_table_of_licenses(spark, monkeypatch):
+    known = spark.createDataFrame([("own", "Distributed under our own terms"), ("none", "")], "license string, text string")
+    docs = _docs(spark, ["It is released under the our own terms.", "our own terms"])
+    for limit in (license_scan.BROADCAST_DIGESTS, 0):
+        monkeypatch.setattr(license_scan, "BROADCAST_DIGESTS", limit)
+        assert [tuple(r) for r in license_scan.find_licenses(docs, known).collect()] == [(0, None, "own")]
