@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -50,6 +51,8 @@ PIVOT_ROUNDS = (1, 2, 8)
 #: Each set also has a bitmap of this many bits, where a shingle flips one bit.
 #: Bitmaps differ in at most as many bits as their sets differ in shingles.
 BITMAP = 1024
+#: The bitmap is also folded into this many 64-bit numbers, compared while joining.
+FOLDED = 4
 #: Bits of a second bitmap, made only for sets that are to be verified.
 WIDE_BITMAP = 16_384
 
@@ -160,13 +163,14 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                     pa.array([None if node is None else node - (1 << 63) for node in nodes], pa.int64()),
                     pa.array(sizes, pa.int64()),
                     pa.array(bitmaps, pa.binary()),
+                    pa.array([np.bitwise_xor.reduce(np.frombuffer(bits, np.int64).reshape(-1, FOLDED)) for bits in bitmaps], pa.list_(pa.int64())),
                     pa.ListArray.from_arrays(offsets, values),
                 ],
-                ["id", "node", "n", "bits", "prefix"],
+                ["id", "node", "n", "bits", "folded", "prefix"],
             )
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col))
-    return rows.mapInArrow(signed, "id long, node long, n long, bits binary, prefix array<long>")
+    return rows.mapInArrow(signed, "id long, node long, n long, bits binary, folded array<long>, prefix array<long>")
 
 
 def _full_sets(docs: DataFrame, text_col: str, wanted: DataFrame) -> DataFrame:
@@ -233,15 +237,18 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     indexed = signed.select("node", "n", F.posexplode("prefix").alias("at", "key"))
     indexed = indexed.select("key", "node", F.shiftleft("n", 32).bitwiseOR(F.col("at")).alias("place"))
     repeated_keys = indexed.groupBy("key").count().where("count > 1").select("key")
-    place = F.struct(F.shiftright("place", 32).alias("n"), F.col("place").bitwiseAND(0xFFFFFFFF).alias("at"))
+    place = F.struct(F.shiftright("place", 32).alias("n"), F.col("place").bitwiseAND(0xFFFFFFFF).alias("at"), "folded")
     postings = indexed.join(repeated_keys, "key").groupBy("key", "node").agg(F.first("place").alias("place"))
-    postings = work.keep(postings.select("key", "node", place.alias("info")))
-    sketches = signed.select("node", "n", "bits").dropDuplicates(["node"])
+    sketches = signed.select("node", "n", "bits", "folded").dropDuplicates(["node"])
+    postings = work.keep(postings.join(sketches.select("node", "folded"), "node").select("key", "node", place.alias("info")))
+    sketches = sketches.drop("folded")
 
     def may_link(x: Column, y: Column) -> Column:
         # The first shingle that two sets share bounds how many they can share.
         left = F.least(x["n"] - x["at"], y["n"] - y["at"])
-        return (100 + SIMILAR) * left >= SIMILAR * (x["n"] + y["n"])
+        total = x["n"] + y["n"]
+        differ = reduce(Column.__add__, [F.bit_count(x["folded"][i].bitwiseXOR(y["folded"][i])) for i in range(FOLDED)])
+        return ((100 + SIMILAR) * left >= SIMILAR * total) & ((100 + SIMILAR) * differ <= (100 - SIMILAR) * total)
 
     def of(table: DataFrame, end: str) -> DataFrame:
         return table.select(*[F.col(c).alias(end if c == "node" else f"{c}_{end}") for c in table.columns])
