@@ -4,8 +4,11 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens import jobs
+from marketlens.operators import apps, merge
+from marketlens.sources.tables import LISTING_COLUMNS
 
 # Lazy jobs only: they return a plan without writing anything.
 LAZY_JOBS = [
@@ -47,3 +50,9 @@ def test_trending_month_filter_reaches_the_scan(spark, data_root):
 
     pruned = _plan(trends.trending_apps(tables.history(spark, f"{data_root}/sf0.01")))
     assert "PushedFilters: [IsNotNull(last_updated), LessThan(last_updated," in pruned
+
+
+def test_listing_merge_broadcasts_no_table(spark):
+    rows = spark.range(3).select(*[F.col("id").cast("string").alias(c) for c in LISTING_COLUMNS])
+    merged = merge.upsert_listings(apps.clean_apps(rows), rows.withColumn("batch_date", F.lit("2018-09-01").cast("date")))
+    assert "Broadcast" not in _plan(merged)
