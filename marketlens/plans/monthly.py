@@ -14,6 +14,9 @@ delivery writes only what it brings:
 A delivery reads only the folders before its own and replaces only its own. So one
 that stopped half-way is simply run again, a repeated one changes nothing, and each
 leaves what a rebuild from everything delivered by then would give.
+
+Tables that grow with the apps or reviews meet in merge joins, so none is broadcast
+again for every delivery.
 """
 
 from __future__ import annotations
@@ -63,7 +66,7 @@ def clean_tables(store: TableStore, batch_date: dt.date) -> dict[str, DataFrame]
     batch = batch_number(batch_date)
     apps = store.read(f"apps_clean/{batch}")
     # A name that lost ids when its listings were merged keeps the links of the id that stayed.
-    linked = _up_to(store, "links", batch).join(apps.select("App_id", "App"), ["App_id", "App"], "left_semi")
+    linked = _up_to(store, "links", batch).join(apps.select("App_id", "App").hint("merge"), ["App_id", "App"], "left_semi")
     return {
         "apps_clean": apps,
         "reviews_clean": _up_to(store, "reviews", batch).select(*CLEAN_REVIEW_COLUMNS),
@@ -76,10 +79,10 @@ def category_snapshot(apps: DataFrame, sums: DataFrame) -> DataFrame:
     per_app = sums.groupBy("App_id").agg(
         F.sum("Review_Rows").alias("rows"), F.sum(F.when(F.col("Sentiment") == "Positive", F.col("Review_Rows"))).alias("positive")
     )
-    reviews = apps.select("App_id", "Category").join(per_app, "App_id").groupBy(F.col("Category").alias("reviewed"))
+    reviews = apps.select("App_id", "Category").join(per_app.hint("merge"), "App_id").groupBy(F.col("Category").alias("reviewed"))
     reviews = reviews.agg(F.sum("rows").alias("rows"), F.coalesce(F.sum("positive"), F.lit(0)).alias("positive"))
     categories = M.category_analysis(apps)
-    return categories.join(reviews, F.col("Category").eqNullSafe(F.col("reviewed")), "left").select(
+    return categories.join(reviews.hint("merge"), F.col("Category").eqNullSafe(F.col("reviewed")), "left").select(
         "Category", "Total_Apps", "Average_Rating", "Average_Price",
         F.coalesce("rows", F.lit(0)).alias("Review_Rows"), (F.col("positive") / F.col("rows")).alias("Positive_Share"),
     )
@@ -93,14 +96,14 @@ def _add_reviews(store: TableStore, raw: DataFrame, apps: DataFrame, batch: int)
     """Store the reviews that no earlier delivery had, link them, and sum them."""
     new = raw.select(*REVIEW_COLUMNS, row_digest(REVIEW_COLUMNS).alias("raw_row")).dropDuplicates(["raw_row"])
     if batch:
-        new = new.join(_up_to(store, "reviews", batch - 1).select("raw_row"), "raw_row", "left_anti")
+        new = new.join(_up_to(store, "reviews", batch - 1).select("raw_row").hint("merge"), "raw_row", "left_anti")
     write_batch(new.select(*clean_review_columns(), "raw_row"), store.path("reviews"), batch)
     new = store.read(f"reviews/batch={batch}")
 
     links = link_reviews(new, apps)
     if batch:
         before = table_after(store, "apps", batch - 1)
-        first_listed = apps.join(before.select("App").distinct(), "App", "left_anti")
+        first_listed = apps.join(before.select("App").distinct().hint("merge"), "App", "left_anti")
         links = links.unionByName(link_reviews(_up_to(store, "reviews", batch - 1), first_listed))
     store.replace_all({f"links/batch={batch}": links, f"sums/batch={batch}": review_sums(drop_missing(new), "App", "Sentiment")})
 
@@ -108,7 +111,7 @@ def _add_reviews(store: TableStore, raw: DataFrame, apps: DataFrame, batch: int)
 def _linked_sums(store: TableStore, apps: DataFrame, batch: int) -> DataFrame:
     """Sums of all deliveries per app id, name and label."""
     sums = _up_to(store, "sums", batch).groupBy("App", "Sentiment").agg(*[F.sum(c).alias(c) for c in SUMS])
-    return sums.join(apps.select("App", "App_id"), "App")
+    return sums.join(apps.select("App", "App_id").hint("merge"), "App")
 
 
 # ---- reference SQL (DuckDB) over the raw tables, stating the same results ----

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens import jobs
-from marketlens.operators import apps, merge
-from marketlens.sources.tables import LISTING_COLUMNS
+from marketlens.operators import apps, merge, reviews
+from marketlens.plans import monthly
+from marketlens.sources.tables import LISTING_COLUMNS, REVIEW_COLUMNS
 
 # Lazy jobs only: they return a plan without writing anything.
 LAZY_JOBS = [
@@ -56,3 +57,11 @@ def test_listing_merge_broadcasts_no_table(spark):
     rows = spark.range(3).select(*[F.col("id").cast("string").alias(c) for c in LISTING_COLUMNS])
     merged = merge.upsert_listings(apps.clean_apps(rows), rows.withColumn("batch_date", F.lit("2018-09-01").cast("date")))
     assert "Broadcast" not in _plan(merged)
+
+
+def test_monthly_tables_are_not_broadcast(spark):
+    listed = apps.clean_apps(spark.range(3).select(*[F.col("id").cast("string").alias(c) for c in LISTING_COLUMNS]))
+    written = reviews.clean_reviews(spark.range(3).select(*[F.col("id").cast("string").alias(c) for c in REVIEW_COLUMNS]))
+    sums = spark.range(3).selectExpr("id AS App_id", "'Positive' AS Sentiment", "1L AS Review_Rows")
+    for df in [reviews.link_reviews(written, listed), monthly.category_snapshot(listed, sums)]:
+        assert "Broadcast" not in _plan(df)
