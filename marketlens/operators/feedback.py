@@ -10,6 +10,7 @@ from marketlens.functions import normalize_name, update_date
 from marketlens.functions.numeric import decimal_of
 from marketlens.operators.reviews import drop_missing
 from marketlens.operators.versions import FIRST_ARRIVALS_CTE, first_arrivals
+from marketlens.sources.store import scratch_table
 
 
 def update_sentiment_effect(arrivals: DataFrame, listings: DataFrame, updates: DataFrame, days: int = 30) -> DataFrame:
@@ -57,23 +58,24 @@ def complaint_terms(clean: DataFrame, apps: DataFrame, k: int = 20) -> DataFrame
     """The ``k`` words of each category that most set negative reviews apart from the others.
 
     A word's score is the share of negative reviews that contain it minus the
-    share of the others. Words are counted per app name before names meet their
-    categories, where a name with several ids counts for each. All scores of a
-    category have the same denominator, so whole numbers decide the ranking.
+    share of the others. Reviews meet the categories of their app name as texts, where
+    a name with several ids counts for each, and are only then taken apart, so their
+    words are summed per category before they are moved. An empty word in every
+    review counts the reviews in the same pass. All scores of a category have the same
+    denominator, so whole numbers decide the ranking.
     """
     negative = (F.col("Sentiment") == "Negative").cast("long")
     text = F.lower("Translated_Review")
     said = drop_missing(clean).where((F.trim(text) != "nan") & F.col("Sentiment").isin(LABELS))
-    said = said.select("App", negative.alias("negative"), F.array_distinct(F.regexp_extract_all(text, F.lit(r"([\p{L}\p{Nd}]+)"))).alias("words"))
     ids = apps.groupBy("App", "Category").agg(F.count(F.lit(1)).alias("ids"))
-
-    def per_category(rows: DataFrame, *keys: str) -> DataFrame:
-        names = rows.groupBy("App", *keys).agg(F.sum("negative").alias("bad"), F.sum(1 - F.col("negative")).alias("other"))
-        joined = names.join(ids, "App").groupBy("Category", *keys)
-        return joined.agg(*[F.sum(F.col(c) * F.col("ids")).alias(c) for c in ["bad", "other"]])
-
-    words = per_category(said.select("App", "negative", F.explode("words").alias("Word")), "Word")
-    totals = per_category(said).select(F.col("Category").alias("of"), F.col("bad").alias("all_bad"), F.col("other").alias("all_other"))
+    placed = said.select("App", "Translated_Review", negative.alias("negative")).join(ids, "App")
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"([\p{L}\p{Nd}]+)")))
+    each = placed.select("Category", "negative", "ids", F.explode(F.concat(F.array(F.lit("")), words)).alias("Word"))
+    counts = scratch_table(each.groupBy("Category", "Word").agg(
+        F.sum(F.col("negative") * F.col("ids")).alias("bad"), F.sum((1 - F.col("negative")) * F.col("ids")).alias("other")
+    ))
+    words = counts.where("Word != ''")
+    totals = counts.where("Word = ''").select(F.col("Category").alias("of"), F.col("bad").alias("all_bad"), F.col("other").alias("all_other"))
     scored = words.join(totals, F.col("Category").eqNullSafe(F.col("of")))
 
     def times(count: str, total: str) -> Column:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens import jobs
-from marketlens.operators import apps, merge, reviews
+from marketlens.operators import apps, feedback, merge, reviews
 from marketlens.plans import monthly
 from marketlens.sources.tables import LISTING_COLUMNS, REVIEW_COLUMNS
 
@@ -65,3 +65,9 @@ def test_monthly_tables_are_not_broadcast(spark):
     sums = spark.range(3).selectExpr("id AS App_id", "'Positive' AS Sentiment", "1L AS Review_Rows")
     for df in [reviews.link_reviews(written, listed), monthly.category_snapshot(listed, sums)]:
         assert "Broadcast" not in _plan(df)
+
+
+def test_complaint_words_are_counted_once(spark):
+    listed = apps.app_values(spark.range(3).select(*[F.col("id").cast("string").alias(c) for c in LISTING_COLUMNS]))
+    written = reviews.clean_reviews(spark.range(3).select(*[F.col("id").cast("string").alias(c) for c in REVIEW_COLUMNS]))
+    assert "regexp_extract_all" not in _plan(feedback.complaint_terms(written, listed))
