@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens import jobs
-from marketlens.operators import apps, feedback, merge, reviews
+from marketlens.operators import apps, feedback, merge, models, reviews
 from marketlens.plans import monthly
 from marketlens.sources.tables import LISTING_COLUMNS, REVIEW_COLUMNS
 
@@ -71,3 +71,14 @@ def test_complaint_words_are_counted_once(spark):
     listed = apps.app_values(spark.range(3).select(*[F.col("id").cast("string").alias(c) for c in LISTING_COLUMNS]))
     written = reviews.clean_reviews(spark.range(3).select(*[F.col("id").cast("string").alias(c) for c in REVIEW_COLUMNS]))
     assert "regexp_extract_all" not in _plan(feedback.complaint_terms(written, listed))
+
+
+def _made_up_reviews(spark):
+    label = "element_at(array('Positive', 'Negative', 'Neutral'), CAST(id % 3 + 1 AS INT))"
+    return spark.range(60).selectExpr(
+        f"concat('text ', id, ' ', {label}) AS translated_review", f"{label} AS sentiment", "CAST(id % 3 - 1 AS string) AS sentiment_polarity"
+    )
+
+
+def test_polarity_is_predicted_from_stored_terms(spark):
+    assert "Exchange" not in _plan(models.polarity_regression(_made_up_reviews(spark), iterations=1))
