@@ -82,3 +82,7 @@ def _made_up_reviews(spark):
 
 def test_polarity_is_predicted_from_stored_terms(spark):
     assert "Exchange" not in _plan(models.polarity_regression(_made_up_reviews(spark), iterations=1))
+
+
+def test_labels_are_predicted_from_stored_terms(spark):
+    assert "Exchange" not in _plan(models.sentiment_label_model(_made_up_reviews(spark), iterations=1))
