@@ -86,3 +86,10 @@ def test_polarity_is_predicted_from_stored_terms(spark):
 
 def test_labels_are_predicted_from_stored_terms(spark):
     assert "Exchange" not in _plan(models.sentiment_label_model(_made_up_reviews(spark), iterations=1))
+
+
+def test_ratings_are_predicted_from_stored_features(spark):
+    numbers = ["Installs", "Reviews", "Review_Rows", "Average_Polarity", "Average_Subjectivity", "Positive_Share"]
+    features = spark.range(40).groupBy(F.col("id").alias("App_id")).agg(F.expr("CAST(max(id) % 5 + 1 AS double)").alias("Rating"))
+    features = features.select("*", F.lit("GAME").alias("Category"), F.lit("low").alias("Install_Tier"), *[F.col("App_id").alias(c) for c in numbers])
+    assert "Exchange" not in _plan(models.rating_imputation(features, trees=1))
