@@ -1,14 +1,18 @@
 """Exact, near and line duplicates against brute force on small made-up texts."""
 
 import random
+import time
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
+from marketlens.llm import line_dedup
 from marketlens.llm.components import connected_components
 from marketlens.llm.decontaminate import drop_leaks
 from marketlens.llm.exact_dedup import drop_duplicates, mark_duplicates
 from marketlens.llm.jaccard_join import drop_near_duplicates, similar_documents
 from marketlens.llm.line_dedup import drop_lines, edit_similarity, repeated_lines
-from marketlens.llm.workspace import Workspace
+from marketlens.llm.workspace import Workspace, released
 
 
 def _texts():
@@ -124,6 +128,31 @@ def test_similar_lines_of_any_length_are_found(spark):
     assert {(r["doc_id"], r["kept_doc"]) for r in repeated_lines(docs).collect()} == want
 
 
+def test_only_lines_that_can_be_similar_keep_keys(spark):
+    # Made-up lines: the first two differ in one word, the third only shares a rare word pair with them.
+    line = [f"{chr(97 + i)}word" for i in range(20)]
+    texts = [" ".join(line), " ".join([*line[:-1], "last"]), "aword bword " + " ".join(f"{chr(97 + i)}other" for i in range(18))]
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+    found = line_dedup._postings(docs, "text").collect()
+    keys = Counter(r["key"] for r in found)
+    assert len({r["node"] for r in found}) == 2 and set(keys.values()) == {2} and len(keys) <= 2
+
+
+def test_shuffle_files_go_once_their_result_is_stored(spark):
+    def shuffled() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffled()
+    with released():
+        Workspace(spark, "test").keep(spark.range(1000).groupBy((F.col("id") % 7).alias("rest")).count())
+    for _ in range(50):
+        if not (left := shuffled() - before):
+            break
+        time.sleep(0.1)
+    assert not left
+
+
 def test_lines_with_other_numbers_stay(spark):
     # Made-up table rows and log lines.
     texts = ["Total 12\nTotal 9875\nTotal: 12", "3 of 40 parts left\n17 of 58 parts left", "run 7 ended well after one hour and ten minutes\nrun 8 ended well after one hour and ten minutes"]
