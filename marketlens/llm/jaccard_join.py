@@ -56,33 +56,38 @@ FOLDED = 4
 #: Bits of a second bitmap, made only for sets that are to be verified.
 WIDE_BITMAP = 16_384
 
-_HELD_SHINGLES = 1 << 20
+_HELD_SHINGLES = 1 << 18
+#: Texts or pairs that a task works on at once.
+_ROWS = 1000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 200_000:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_word_hashes = _WordHashes()
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; sorts ``values`` in place."""
+    values.sort()
+    return values[np.insert(values[1:] != values[:-1], 0, True)]
 
 
 def shingles(text: str | None) -> np.ndarray:
     """The sorted 64-bit hashes of a text's distinct shingles."""
     words = text.encode("utf-8").lower().split() if text else []
-    hashes = np.array([_word_hashes[word] for word in words], dtype=np.uint64)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     width = min(SHINGLE_WORDS, len(hashes))
     if not width:
         return hashes
     count = len(hashes) - width + 1
     mixed = hashes[:count] + np.uint64(width)
     for i in range(1, width):
-        mixed = mixed * _MIX + hashes[i : i + count]
-    return np.unique(mixed)
+        mixed *= _MIX
+        mixed += hashes[i : i + count]
+    return _distinct(mixed)
+
+
+def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that a task holds the sets of few texts."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, _ROWS):
+            yield batch.slice(start, _ROWS)
 
 
 def bitmap(found: np.ndarray, size: int) -> bytes:
@@ -103,7 +108,7 @@ def _frequencies(docs: DataFrame, text_col: str) -> np.ndarray:
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, sets, held = np.zeros(1 << SKETCH_BITS, dtype=np.int64), [], 0
+        counts, sets, held = np.zeros(1 << SKETCH_BITS, dtype=np.uint32), [], 0
         for batch in batches:
             for text in batch.column(0):
                 sets.append(_slots(shingles(text.as_py())))
@@ -114,7 +119,7 @@ def _frequencies(docs: DataFrame, text_col: str) -> np.ndarray:
         if sets:
             np.add.at(counts, np.concatenate(sets), 1)
         for part, of_part in enumerate(counts.reshape(_SKETCH_PARTS, -1)):
-            places = of_part.view(np.uint8).reshape(-1, 8).T
+            places = of_part.view(np.uint8).reshape(-1, 4).T
             rows = [(part, place, values.tobytes()) for place, values in enumerate(places) if values.any()]
             if rows:
                 yield _columns(rows)
@@ -146,7 +151,7 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = shared.value
-        for batch in batches:
+        for batch in _few_rows(batches):
             nodes, sizes, bitmaps, prefixes = [], [], [], []
             for text in batch.column(1):
                 found = shingles(text.as_py())
@@ -182,7 +187,7 @@ def _full_sets(docs: DataFrame, text_col: str, wanted: DataFrame) -> DataFrame:
 
     def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done = set()
-        for batch in batches:
+        for batch in _few_rows(batches):
             nodes, sets = [], []
             for text in batch.column(0):
                 found = shingles(text.as_py())
@@ -199,8 +204,12 @@ def _full_sets(docs: DataFrame, text_col: str, wanted: DataFrame) -> DataFrame:
 def _differing_bits(one: Column, other: Column) -> Column:
     @F.pandas_udf("long")
     def counted(ones, others):
-        x, y = (np.frombuffer(b"".join(side), np.uint64).reshape(len(side), -1) for side in (ones, others))
-        return pd.Series(np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64))
+        counts = [np.empty(0, np.int64)]
+        for start in range(0, len(ones), _ROWS):
+            some = slice(start, start + _ROWS)
+            x, y = (np.frombuffer(b"".join(side.iloc[some]), np.uint64).reshape(len(side.iloc[some]), -1) for side in (ones, others))
+            counts.append(np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64))
+        return pd.Series(np.concatenate(counts))
 
     return counted(one, other)
 

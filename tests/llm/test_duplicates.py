@@ -2,6 +2,7 @@
 
 import random
 import time
+import tracemalloc
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from marketlens.llm import line_dedup
 from marketlens.llm.components import connected_components
 from marketlens.llm.decontaminate import drop_leaks
 from marketlens.llm.exact_dedup import drop_duplicates, mark_duplicates
-from marketlens.llm.jaccard_join import drop_near_duplicates, similar_documents
+from marketlens.llm.jaccard_join import drop_near_duplicates, shingles, similar_documents
 from marketlens.llm.line_dedup import drop_lines, edit_similarity, repeated_lines
 from marketlens.llm.workspace import Workspace, released
 
@@ -71,6 +72,16 @@ def test_similar_groups_equal_brute_force(spark):
     assert {r["doc_id"] for r in left.collect()} == set(group.values())
 
 
+def test_hashed_words_are_not_kept():
+    shingles("first")
+    tracemalloc.start()
+    try:
+        assert len(shingles(" ".join(map(str, range(50_000))))) == 49_996
+        assert tracemalloc.get_traced_memory()[0] < 1_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_similar_documents_of_empty_and_odd_tables(spark):
     schema = "doc_id long, text string"
     assert similar_documents(spark.createDataFrame([], schema)).count() == 0
