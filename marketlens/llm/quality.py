@@ -22,6 +22,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -171,9 +172,9 @@ def score(text: str | None, weights: np.ndarray, bias: float) -> float:
 
 
 def _voted(text: Column) -> Column:
-    @F.pandas_udf("string")
-    def voted(texts: pd.Series) -> pd.Series:
-        return texts.map(votes)
+    @F.arrow_udf("string")
+    def voted(texts: pa.Array) -> pa.Array:
+        return pa.array([votes(text.as_py()) for text in texts], pa.string())
 
     return voted(F.coalesce(text, F.lit("")))
 
@@ -196,9 +197,9 @@ def quality_scores(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
     weights, bias = train(texts, rows["label"].to_numpy())
     model = docs.sparkSession.sparkContext.broadcast((weights.astype(np.float32), bias))
 
-    @F.pandas_udf("double")
-    def scored(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: score(text, *model.value))
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
+        return pa.array([score(text.as_py(), *model.value) for text in texts], pa.float64())
 
     return scored(text)
 
