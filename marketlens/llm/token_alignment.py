@@ -78,7 +78,7 @@ class ByteTokens:
     def encode(self, text: str) -> np.ndarray:
         if _LONG_GAP.search(text):
             return np.array(self._whole.encode(text, add_special_tokens=False).ids, dtype=np.int32)
-        return np.array(self._fast.encode_ordinary(text), dtype=np.int32)
+        return self._fast.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
 
 
 class PieceTokens:
@@ -152,7 +152,8 @@ class Groups(NamedTuple):
         merged = np.empty(len(self.a) + len(self.b), dtype=np.int64)
         merged[place_a] = self.a * 3 + np.diff(self.group_a, append=self.count).astype(bool)
         merged[place_b] = self.b * 3 + 2 * np.diff(self.group_b, append=self.count).astype(bool)
-        return b"".join(map(_written.__getitem__, merged.tolist()))[:-1]
+        characters = _written(int(merged.max()).bit_length())[merged].view(np.uint8)
+        return characters[characters != 0].tobytes()[:-1]
 
     def row(self, row: int, long: bool, place: int) -> tuple:
         """What is kept of the groups; those of a long text also as text, for its digest."""
@@ -162,15 +163,14 @@ class Groups(NamedTuple):
         return (row, long, place, len(self.a), len(self.b), self.count, int(times.sum()), pairs, times, digest, text if long else None)
 
 
-class _Written(dict):
-    """An id and what follows it: ``,`` inside a side, ``|`` between the sides, ``;`` after the group."""
+@cache
+def _written(bits: int) -> np.ndarray:
+    """For each code below ``1 << bits``, an id and what follows it, filled up with zero bytes.
 
-    def __missing__(self, code: int) -> bytes:
-        value = self[code] = b"%d%c" % (code // 3, b",|;"[code % 3])
-        return value
-
-
-_written = _Written()
+    A code is three times the id, plus 0 for ``,`` inside a side, 1 for ``|``
+    between the sides or 2 for ``;`` after the group.
+    """
+    return np.array([b"%d%c" % (code // 3, b",|;"[code % 3]) for code in range(1 << bits)])
 
 
 def cut(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray) -> tuple[Groups, int]:

@@ -3,14 +3,16 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import accumulate, product
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer, decoders
 
-from marketlens.llm.token_alignment import align
+from marketlens.llm.token_alignment import Groups, align
 
 DIR = os.environ["TOKENIZER_DIR"]
 PATHS = [f"{DIR}/byte_bpe_50k.json", f"{DIR}/piece_bpe_32k.model"]
@@ -82,3 +84,15 @@ def test_alignment_equals_plain_definition(spark, chunk):
 
 def test_no_texts(spark):
     assert align(spark.createDataFrame([], "doc_id long, text string"), *PATHS).count() == 0
+
+
+def test_groups_are_written_without_an_object_per_token():
+    ids, group = np.arange(20_000, dtype=np.int32), np.arange(20_000)
+    groups = Groups(ids, ids, group, group, len(ids))
+    assert groups.text() == ";".join(f"{i}|{i}" for i in range(20_000)).encode()
+    tracemalloc.start()
+    try:
+        groups.text()
+        assert tracemalloc.get_traced_memory()[1] < 60 * 2 * len(ids)
+    finally:
+        tracemalloc.stop()
