@@ -14,6 +14,10 @@ frequencies only keep common passages out of the prefixes. They come from a
 count sketch of fixed size over all documents, where shingles that share a slot
 count as frequent as all of them together.
 
+Prefixes are indexed once per class and one slice of the shingles after another,
+and full sets are made only for the pairs to be verified, so that few of either
+lie on disk at a time.
+
 Documents without words or text have no shingles and link with nothing. Rows
 with one id count as separate documents; a null id can link but never names a
 group, except one that has no other id. An empty table gives an empty result.
@@ -22,7 +26,6 @@ Only the id and text columns are read.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 from functools import reduce
 
@@ -34,8 +37,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import link_by_keys
-from marketlens.llm.node_filter import broadcast_nodes, may_contain
-from marketlens.llm.workspace import Workspace
+from marketlens.llm.node_filter import broadcast_nodes, may_contain_each
+from marketlens.llm.workspace import Workspace, free_shuffles
 
 SHINGLE_WORDS = 5
 #: Links need this percentage of the union.
@@ -45,6 +48,9 @@ SIMILAR = 80
 SKETCH_BITS = 22
 _SKETCH_PARTS = 64
 
+#: The prefixes are indexed in so many slices.
+SLICES = 2
+
 #: How many pivots a large group is compared with in each round.
 PIVOT_ROUNDS = (1, 2, 8)
 
@@ -90,6 +96,11 @@ def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, _ROWS)
 
 
+def _text_hashes(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each whole text; null counts as empty."""
+    return np.fromiter((xxhash.xxh3_64_intdigest(text.as_buffer() or b"") for text in texts), np.uint64, len(texts)).view(np.int64)
+
+
 def bitmap(found: np.ndarray, size: int) -> bytes:
     """``size`` bits, of which each shingle flips one."""
     flips = np.bincount((found >> np.uint64(40)) % size, minlength=size)
@@ -146,7 +157,7 @@ def _frequencies(docs: DataFrame, text_col: str) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Per document: set digest ``node``, size ``n``, bitmaps, and the indexed prefix."""
+    """Per document: a hash of its text, set digest ``node``, size ``n``, bitmaps, and the indexed prefix."""
     shared = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, text_col))
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,23 +176,24 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
+                    pa.array(_text_hashes(batch.column(1))),
                     pa.array([None if node is None else node - (1 << 63) for node in nodes], pa.int64()),
                     pa.array(sizes, pa.int64()),
                     pa.array(bitmaps, pa.binary()),
                     pa.array([np.bitwise_xor.reduce(np.frombuffer(bits, np.int64).reshape(-1, FOLDED)) for bits in bitmaps], pa.list_(pa.int64())),
                     pa.ListArray.from_arrays(offsets, values),
                 ],
-                ["id", "node", "n", "bits", "folded", "prefix"],
+                ["id", "text", "node", "n", "bits", "folded", "prefix"],
             )
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col))
-    return rows.mapInArrow(signed, "id long, node long, n long, bits binary, folded array<long>, prefix array<long>")
+    return rows.mapInArrow(signed, "id long, text long, node long, n long, bits binary, folded array<long>, prefix array<long>")
 
 
 def _full_sets(docs: DataFrame, text_col: str, wanted: DataFrame) -> DataFrame:
-    """``(node, shingles)`` of the wanted nodes and few others.
+    """``(node, shingles)`` of the documents whose text hash is a ``node`` of ``wanted``, and few others.
 
-    Documents are picked while they are read, so only their sets are shuffled.
+    Documents are picked while they are read, so only their sets are made and shuffled.
     """
     shared = broadcast_nodes(wanted)
 
@@ -189,12 +201,13 @@ def _full_sets(docs: DataFrame, text_col: str, wanted: DataFrame) -> DataFrame:
         done = set()
         for batch in _few_rows(batches):
             nodes, sets = [], []
-            for text in batch.column(0):
-                found = shingles(text.as_py())
-                node = xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63)
-                if len(found) and node not in done and may_contain(shared.value, node):
-                    done.add(node)
-                    nodes.append(node)
+            hashes = _text_hashes(batch.column(0))
+            for at in np.flatnonzero(may_contain_each(shared.value, hashes)).tolist():
+                if (text := int(hashes[at])) in done:
+                    continue
+                done.add(text)
+                if len(found := shingles(batch.column(0)[at].as_py())):
+                    nodes.append(xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63))
                     sets.append(found.tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.binary())], ["node", "shingles"])
 
@@ -234,6 +247,27 @@ def _shared_shingles(one: Column, other: Column) -> Column:
     return counted(one, other)
 
 
+def _postings(classes: DataFrame, work: Workspace) -> DataFrame:
+    """``(key, node, info)`` for each shingle that the prefixes of several classes hold."""
+    place = F.struct(F.shiftright("place", 32).alias("n"), F.col("place").bitwiseAND(0xFFFFFFFF).alias("at"), "folded")
+
+    def found(part: int) -> DataFrame:
+        # Sizes and positions travel as one number, since most rows here are only counted and dropped.
+        indexed = classes.select("node", "n", F.posexplode("prefix").alias("at", "key")).where(F.pmod("key", F.lit(SLICES)) == part)
+        indexed = indexed.select("key", "node", F.shiftleft("n", 32).bitwiseOR(F.col("at")).alias("place"))
+        repeated = indexed.groupBy("key").count().where("count > 1").select("key")
+        return indexed.join(repeated, "key").join(classes.select("node", "folded"), "node").select("key", "node", place.alias("info"))
+
+    slices = []
+    for part in range(SLICES):
+        slices.append(work.keep(found(part)))
+        free_shuffles()
+    postings = work.keep(reduce(DataFrame.unionByName, slices))
+    for one in slices:
+        work.drop(one)
+    return postings
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: ``id``, ``n_shingles`` and ``component_id``.
 
@@ -242,15 +276,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     work = Workspace(docs.sparkSession, "jaccard")
     signed = work.keep(_signatures(docs, id_col, text_col))
 
-    # Sizes and positions travel as one number, since most rows here are only counted and dropped.
-    indexed = signed.select("node", "n", F.posexplode("prefix").alias("at", "key"))
-    indexed = indexed.select("key", "node", F.shiftleft("n", 32).bitwiseOR(F.col("at")).alias("place"))
-    repeated_keys = indexed.groupBy("key").count().where("count > 1").select("key")
-    place = F.struct(F.shiftright("place", 32).alias("n"), F.col("place").bitwiseAND(0xFFFFFFFF).alias("at"), "folded")
-    postings = indexed.join(repeated_keys, "key").groupBy("key", "node").agg(F.first("place").alias("place"))
-    sketches = signed.select("node", "n", "bits", "folded").dropDuplicates(["node"])
-    postings = work.keep(postings.join(sketches.select("node", "folded"), "node").select("key", "node", place.alias("info")))
-    sketches = sketches.drop("folded")
+    rows = work.keep(signed.select("id", "node", "n"))
+    classes = work.keep(signed.drop("id").where("node is not null").dropDuplicates(["node"]))
+    work.drop(signed)
+    free_shuffles()
+    postings = _postings(classes, work)
+    sketches = work.keep(classes.select("node", "n", "bits", "text"))
+    work.drop(classes)
+    texts, sketches = sketches.select("node", "text"), sketches.drop("text")
 
     def may_link(x: Column, y: Column) -> Column:
         # The first shingle that two sets share bounds how many they can share.
@@ -267,29 +300,34 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         differ = pairs.select("a", "b", "total", _differing_bits(F.col("bits_a"), F.col("bits_b")).alias("differ"))
         return differ.where((100 + SIMILAR) * F.col("differ") <= (100 - SIMILAR) * F.col("total")).select("a", "b", "total")
 
-    @functools.cache
-    def full_sets() -> tuple[DataFrame, DataFrame]:
-        """Sets and wide bitmaps of all documents that share a key, read once for all rounds."""
-        sets = work.keep(_full_sets(docs, text_col, postings.select("node").distinct()))
-        return sets, work.keep(sets.select("node", _wide_bits(F.col("shingles")).alias("bits")))
+    spent: list[DataFrame] = []
+
+    def kept(table: DataFrame) -> DataFrame:
+        """A table for one round; the links found with it are stored before the next one begins."""
+        spent.append(work.keep(table))
+        return spent[-1]
 
     def verify(pairs: DataFrame) -> DataFrame:
+        while spent:
+            work.drop(spent.pop())
         both = pairs.join(of(sketches, "a"), "a").join(of(sketches, "b"), "b")
-        near = work.keep(close(both.withColumn("total", F.col("n_a") + F.col("n_b"))))
+        near = kept(close(both.withColumn("total", F.col("n_a") + F.col("n_b"))))
         if near.isEmpty():
             return near.select("a", "b")
-        sets, wide = full_sets()
-        closer = work.keep(close(near.join(of(wide, "a"), "a").join(of(wide, "b"), "b")))
+        ends = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        sets = kept(_full_sets(docs, text_col, texts.join(ends, "node", "left_semi").select(F.col("text").alias("node"))))
+        wide = kept(sets.select("node", _wide_bits(F.col("shingles")).alias("bits")))
+        closer = kept(close(near.join(of(wide, "a"), "a").join(of(wide, "b"), "b")))
         full = closer.join(of(sets, "a"), "a").join(of(sets, "b"), "b")
         overlap = full.select("a", "b", "total", _shared_shingles(F.col("shingles_a"), F.col("shingles_b")).alias("overlap"))
         return overlap.where((100 + SIMILAR) * F.col("overlap") >= SIMILAR * F.col("total")).select("a", "b")
 
     groups = link_by_keys(postings, may_link, verify, work, PIVOT_ROUNDS)
-    classes = signed.where("node is not null").groupBy("node").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+    classes = rows.where("node is not null").groupBy("node").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
     grouped = classes.join(groups, "node", "left").where("copies > 1 or component is not null").withColumn("component", F.coalesce("component", "node"))
     firsts = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     members = work.keep(grouped.join(firsts, "component").select("node", "component_id"))
-    return signed.join(members, "node", "left").select("id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+    return rows.join(members, "node", "left").select("id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -72,6 +72,30 @@ def test_similar_groups_equal_brute_force(spark):
     assert {r["doc_id"] for r in left.collect()} == set(group.values())
 
 
+def _stored(monkeypatch):
+    """The tables that operators store from now on, each as a list of its rows."""
+    tables, keep = [], Workspace.keep
+
+    def noted(self, df, *args, **options):
+        kept = keep(self, df, *args, **options)
+        tables.append(kept.collect())
+        return kept
+
+    monkeypatch.setattr(Workspace, "keep", noted)
+    return tables
+
+
+def test_full_sets_are_stored_only_for_close_pairs(spark, monkeypatch):
+    # Made-up texts: two near copies, and others that share no more than a passage with one another.
+    passage = " ".join(f"shared{i}" for i in range(8))
+    near = " ".join(f"near{i}" for i in range(60))
+    texts = [near, near + " more", *[passage + " " + " ".join(f"own{n}x{i}" for i in range(40)) for n in range(20)]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tables = _stored(monkeypatch)
+    assert {r["id"]: r["component_id"] for r in similar_documents(docs).collect()} == {i: i if i != 1 else 0 for i in range(22)}
+    assert sum("shingles" in row for table in tables for row in table) == 2
+
+
 def test_hashed_words_are_not_kept():
     shingles("first")
     tracemalloc.start()
