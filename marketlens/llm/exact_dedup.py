@@ -67,6 +67,6 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each group of equal texts, with the columns of ``docs``."""
-    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("whole")
-    marked = mark_duplicates(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"), whole), "id", "body")
-    return marked.where("kept").select("whole.*")
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("others")
+    marked = mark_duplicates(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"), others), "id", "body")
+    return marked.where("kept").select(*[F.col("body" if c == text_col else f"others.`{c}`").alias(c) for c in docs.columns])

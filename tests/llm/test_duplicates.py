@@ -96,6 +96,13 @@ def test_full_sets_are_stored_only_for_close_pairs(spark, monkeypatch):
     assert sum("shingles" in row for table in tables for row in table) == 2
 
 
+def test_exact_dedup_stores_a_text_once(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "x" * 100 + "end", "a")], "doc_id long, text string, source string")
+    tables = _stored(monkeypatch)
+    assert [tuple(r) for r in drop_duplicates(docs).collect()] == [(1, "x" * 100 + "end", "a")]
+    assert [str(row).count("end'") for table in tables for row in table] == [1]
+
+
 def test_hashed_words_are_not_kept():
     shingles("first")
     tracemalloc.start()
