stream_listing_upserts: move only ids and names while merging

Symptom: Merging a batch of re-scraped listings shuffled the whole app table several times, with all its columns.
Evidence: Over sf0.1 with ten batch dates, a run in local mode wrote 54.8 MB of shuffle data and read 80.8 MB, from its event log; most stages sorted whole app rows by id, three times per batch.
Fix: A merge reads only the ids and names of the table and stores those of the updated names, so later steps work on rows in proportion to the batch. Nothing is broadcast. A removed id keeps only its name in the log.
Effect: at 1 GB of input CPU 1523 -> 992 s, shuffle 5.61 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.54 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 201 -> 117 MB; at 6 GB of input CPU 4278 -> 2173 s, shuffle 32.82 -> 8.30 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 2.92 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 570 -> 470 MB; with hot keys, at 1 GB of input CPU 1407 -> 1021 s, shuffle 5.56 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.54 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 201 -> 117 MB.

@@ -50,10 +50,15 @@ def table_after(store: TableStore, table: str, batch: int | None = None) -> Data
     return latest.where("NOT Removed").select(*CLEAN_COLUMNS)
 
 
+def names_after(store: TableStore, table: str, batch: int) -> DataFrame:
+    """Only ``App_id`` and ``App`` of :func:`table_after`, without moving the other columns."""
+    latest = latest_rows(store.spark, store.path(table), ["App_id"], batch, values=["App", "Removed"])
+    return latest.where("NOT Removed").select("App_id", "App")
+
+
 def merge_batch(updates: DataFrame, store: TableStore, table: str, batch: int) -> None:
     """Merge one batch date's re-scrapes; merging them again replaces the same folder."""
-    before = table_after(store, table, batch - 1)
-    write_batch(listing_changes(before, updates), store.path(table), batch)
+    write_batch(listing_changes(names_after(store, table, batch - 1), updates), store.path(table), batch)
 
 
 def apply_updates(stream: DataFrame, store: TableStore, start: DataFrame, checkpoint_dir: str, table: str = "apps_clean") -> DataFrame:

@@ -69,12 +69,14 @@ def write_batch(batch: DataFrame, table_dir: str, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
 
 
-def latest_rows(spark: SparkSession, table_dir: str, keys: list[str], up_to: int | None = None, since: int = 0) -> DataFrame:
-    """For each key the row of the latest micro-batch that changed it."""
+def latest_rows(
+    spark: SparkSession, table_dir: str, keys: list[str], up_to: int | None = None, since: int = 0, values: list[str] | None = None
+) -> DataFrame:
+    """For each key the row of the latest micro-batch that changed it, or only some of its ``values``."""
     rows = spark.read.parquet(table_dir).where(F.col("batch") >= since)
     if up_to is not None:
         rows = rows.where(F.col("batch") <= up_to)
-    values = [c for c in rows.columns if c not in (*keys, "batch")]
+    values = values or [c for c in rows.columns if c not in (*keys, "batch")]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_latest"))
     return latest.select(*keys, "_latest.*")
 

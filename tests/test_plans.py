@@ -59,6 +59,14 @@ def test_listing_merge_broadcasts_no_table(spark):
     assert "Broadcast" not in _plan(merged)
 
 
+def test_listing_merge_needs_only_ids_and_names(spark):
+    listed = spark.createDataFrame([(1, "a"), (2, "b"), (3, "b"), (5, None)], "App_id long, App string")
+    names = spark.createDataFrame([("B ",), ("b",), ("new",), (None,)], "app string")
+    updates = names.select("app", *[F.lit("1").alias(c) for c in LISTING_COLUMNS if c != "app"], F.lit("2018-09-01").cast("date").alias("batch_date"))
+    changes = merge.listing_changes(listed, updates).select("App_id", "App", "Category", "Removed")
+    assert {tuple(r) for r in changes.collect()} == {(2, "b", "1", False), (3, "b", None, True), (6, "new", "1", False), (7, None, "1", False)}
+
+
 def test_monthly_tables_are_not_broadcast(spark):
     listed = apps.clean_apps(spark.range(3).select(*[F.col("id").cast("string").alias(c) for c in LISTING_COLUMNS]))
     written = reviews.clean_reviews(spark.range(3).select(*[F.col("id").cast("string").alias(c) for c in REVIEW_COLUMNS]))
