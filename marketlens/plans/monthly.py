@@ -8,6 +8,8 @@ delivery writes only what it brings:
   which later deliveries know them again;
 - ``links``: those reviews with the ids of their apps, and earlier reviews whose
   app is listed only now;
+- ``unlisted``: its scored reviews whose app is not listed yet. Later deliveries
+  look only there for reviews to link, as a listed name stays listed;
 - ``sums``: its scored reviews counted and summed per name and label. Sums of
   different deliveries add up, so the marts never read a review twice.
 
@@ -31,14 +33,14 @@ from marketlens.operators.reviews import CLEAN_REVIEW_COLUMNS, SUMS, clean_revie
 from marketlens.plans.pipeline import build_marts
 from marketlens.sources.store import TableStore
 from marketlens.sources.tables import REVIEW_COLUMNS
-from marketlens.streaming.listings import batch_number, merge_batch, start_log, table_after
+from marketlens.streaming.listings import batch_number, merge_batch, names_after, start_log, table_after
 from marketlens.streaming.reviews import row_digest, write_batch
 
 
 def start(store: TableStore, apps: DataFrame, reviews: DataFrame) -> None:
     """Store the clean app table and the reviews from before the first delivery."""
     start_log(apps, store, "apps")
-    _add_reviews(store, reviews, table_after(store, "apps", 0), 0)
+    _add_reviews(store, reviews, names_after(store, "apps", 0), 0)
 
 
 def refresh(store: TableStore, batch_date: dt.date, updates: DataFrame, arrivals: DataFrame) -> None:
@@ -102,10 +104,15 @@ def _add_reviews(store: TableStore, raw: DataFrame, apps: DataFrame, batch: int)
 
     links = link_reviews(new, apps)
     if batch:
-        before = table_after(store, "apps", batch - 1)
+        before = names_after(store, "apps", batch - 1)
         first_listed = apps.join(before.select("App").distinct().hint("merge"), "App", "left_anti")
-        links = links.unionByName(link_reviews(_up_to(store, "reviews", batch - 1), first_listed))
-    store.replace_all({f"links/batch={batch}": links, f"sums/batch={batch}": review_sums(drop_missing(new), "App", "Sentiment")})
+        links = links.unionByName(link_reviews(_up_to(store, "unlisted", batch - 1), first_listed))
+    scored = drop_missing(new).select(*CLEAN_REVIEW_COLUMNS)
+    store.replace_all({
+        f"links/batch={batch}": links,
+        f"unlisted/batch={batch}": scored.join(apps.select("App").hint("merge"), "App", "left_anti"),
+        f"sums/batch={batch}": review_sums(scored, "App", "Sentiment"),
+    })
 
 
 def _linked_sums(store: TableStore, apps: DataFrame, batch: int) -> DataFrame:
